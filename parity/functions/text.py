@@ -67,7 +67,7 @@ def parse_us_date(c: str | Column) -> Column:
     """Parse ``M/d/yyyy`` text into a date; impossible dates give NULL."""
     c = col_of(c)
     shaped = c.rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    return F.when(shaped, F.try_to_date(c, F.lit(US_DATE)))
+    return F.when(shaped, F.try_to_date(c, US_DATE))
 
 
 def date_is_valid(c: str | Column) -> Column:
