@@ -25,10 +25,12 @@ def xml_scan(spark: SparkSession, path: str, row_tag: str = "Policy", schema=POL
              **options) -> DataFrame:
     """One row per ``row_tag`` element (at any depth), projected to ``schema``.
 
-    Spark reads one XML file per task, so parallelism comes from the number
-    of files.
+    Files are found at any depth under ``path`` (folder names are not read
+    as partition columns). Spark reads one XML file per task, so
+    parallelism comes from the number of files.
     """
-    return spark.read.format("xml").option("rowTag", row_tag).schema(schema).options(**options).load(path)
+    reader = spark.read.format("xml").option("rowTag", row_tag).option("recursiveFileLookup", True)
+    return reader.schema(schema).options(**options).load(path)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -56,19 +58,23 @@ def load_pair(spark: SparkSession, source_spec: tuple[str, str], target_spec: tu
 
 
 class DatasetLocator:
-    """Maps a dataset name and format to a path: ``<root of format>/<name>``.
+    """Maps a dataset name and format to a path.
 
     A suite names datasets rather than paths; the locator says where each
-    format's copies live (for Parquet, ``<root>/<name>.parquet``).
+    format's copies live: an explicit ``paths[(format, name)]``, else
+    ``<root of format>/<name>`` (for Parquet, ``<root>/<name>.parquet``).
     """
 
-    def __init__(self, roots: dict[str, str]):
+    def __init__(self, roots: dict[str, str], paths: dict[tuple[str, str], str] | None = None):
         self.roots = {k.lower(): v.rstrip("/") for k, v in roots.items()}
+        self.paths = {(f.lower(), n): p for (f, n), p in (paths or {}).items()}
 
     def path(self, fmt: str | None, name: str) -> str:
         kind = (fmt or "").strip().lower()
         if kind not in FORMATS:
             raise ValueError(f"unknown format {fmt!r}; expected one of {', '.join(FORMATS)}")
+        if (kind, name) in self.paths:
+            return self.paths[(kind, name)]
         if kind not in self.roots:
             raise ValueError(f"no {kind} copies are available")
         root = self.roots[kind]
