@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parity.functions.text import (clean_text, fold_text, group_label, micros_between, nfc,
                                    parse_amount, parse_us_date)
@@ -435,3 +436,107 @@ def policy_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         schema_equality_check(catalog),
         aligned_compare_check(s, t, "policy"),
     ])
+
+
+# ---------------------------------------------------- validation and sampling
+
+# Contract sheet declaring the target's column types.
+TARGET_CONTRACT_SHEET = "TC08_policy_tgt_contract"
+
+
+def contract_cast_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Source lines whose text cannot take the target's declared types.
+
+    Passed rows and quarantined rows are written in one pass to
+    ``out_path`` (by ``verdict``); the quarantined rows are returned.
+    """
+    from parity.operators.quarantine import quarantine
+    from parity.operators.schemas import contract_table
+    from parity.plans.tables import work_dir
+    cells = read_table(spark, tables_dir, "contract_cells").where(F.col("sheet") == TARGET_CONTRACT_SHEET)
+    # A contract sheet is control data: one short row per declared column.
+    rows = [(r["column_name"], r["declared_type"], r["base_type"])
+            for r in contract_table(cells).collect()]
+    out_path = out_path or work_dir(spark, "quarantine")
+    bad = quarantine(read_table(spark, tables_dir, SOURCE), rows, out_path)
+    return bad.select("pol_number", "line_no", "bad_columns")
+
+
+def sampled_mismatch_rate(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
+    """Share of normalized source lines with no equal target line, estimated from a sample."""
+    from parity.operators.sampling import sampled_mismatch_rate as estimate
+    s, t = normalized_pair(spark, tables_dir)
+    return estimate(s, t, seed=seed)
+
+
+def bucket_fingerprint_diff(spark: SparkSession, tables_dir: str, buckets: int = 1024) -> DataFrame:
+    """Key buckets (``line_no mod 1024``) whose normalized rows differ between sides.
+
+    Each side is folded to (count, two 64-bit hash sums) per bucket in one
+    aggregation; only buckets, never rows, are compared.
+    """
+    from parity.functions.hashing import row_hashes
+    s, t = normalized_pair(spark, tables_dir)
+    h1, h2 = row_hashes(NORMALIZED_COLUMNS)
+    bucket = F.pmod(F.col("line_no"), F.lit(buckets)).cast("int")
+
+    def tagged(df: DataFrame, is_src: bool) -> DataFrame:
+        return df.select(bucket.alias("bucket"), h1.cast("decimal(20,0)").alias("h1"),
+                         h2.cast("decimal(20,0)").alias("h2"), F.lit(is_src).alias("src"))
+    both = tagged(s, True).unionByName(tagged(t, False))
+    src = F.col("src")
+    by = both.groupBy("bucket").agg(
+        F.count_if(src).cast("bigint").alias("source_rows"), F.count_if(~src).cast("bigint").alias("target_rows"),
+        F.sum(F.when(src, F.col("h1"))).alias("s1"), F.sum(F.when(~src, F.col("h1"))).alias("t1"),
+        F.sum(F.when(src, F.col("h2"))).alias("s2"), F.sum(F.when(~src, F.col("h2"))).alias("t2"))
+    counts_differ = F.col("source_rows") != F.col("target_rows")
+    content_differs = ~F.col("s1").eqNullSafe(F.col("t1")) | ~F.col("s2").eqNullSafe(F.col("t2"))
+    return by.where(counts_differ | content_differs).select(
+        "bucket", "source_rows", "target_rows",
+        F.when(counts_differ, "count").otherwise("content").alias("reason"))
+
+
+def candidate_key_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal column sets (up to three columns) identifying policy_tgt rows."""
+    from parity.operators.keys import candidate_keys
+    return candidate_keys(read_table(spark, tables_dir, TARGET), max_size=3)
+
+
+def column_mapping_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed source-to-target column correspondences of both pairs, from values."""
+    from parity.operators.mapping import column_mapping
+    from parity.plans import survey
+    ps, pt = load(spark, tables_dir)
+    ss, st = survey.load(spark, tables_dir)
+    return column_mapping(spark, ps, pt, "policy").unionByName(column_mapping(spark, ss, st, "survey"))
+
+
+def _change_kind(name: str) -> Column:
+    s, t = F.col("s_row")[name], F.col("t_row")[name]
+    if name == "premium":
+        d = F.abs(t - s)
+        kind = (F.when(s.isNull(), "set").when(t.isNull(), "cleared").when(d <= F.lit(0.01), "cent")
+                .when(d <= F.lit(1.00), "unit").otherwise("large"))
+    elif name == "status":
+        kind = F.concat(F.coalesce(s, F.lit("NULL")), F.lit("->"), F.coalesce(t, F.lit("NULL")))
+    else:
+        kind = (F.when(s.isNull(), "set").when(t.isNull(), "cleared")
+                .when(F.lower(s.cast("string")) == F.lower(t.cast("string")), "case").otherwise("value"))
+    return F.when(~s.eqNullSafe(t), F.concat(F.lit(name + ":"), kind))
+
+
+def mismatch_cause_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed policy lines grouped by their pattern of differing columns and
+    kinds of change (for example ``premium:cent`` or ``status:Active->Lapsed``)."""
+    changed = keyed_comparison(spark, tables_dir).where(F.col("outcome") == "changed")
+    cause = F.array_compact(F.array(*[_change_kind(c) for c in sorted(COMPARED_COLUMNS)]))
+    tagged = changed.select("pol_number", "line_no", "changed_columns", cause.alias("parts"))
+    by = tagged.groupBy(F.array_join("parts", ", ").alias("cause")).agg(
+        F.first("changed_columns").alias("changed_columns"),
+        F.count(F.lit(1)).cast("bigint").alias("keys"),
+        F.min(F.struct("pol_number", "line_no")).alias("example"))
+    # One row per distinct cause: a small frame, so an unpartitioned window is bounded.
+    total = F.sum("keys").over(Window.partitionBy())
+    return by.select("cause", "changed_columns", "keys", (F.col("keys") / total).alias("share"),
+                     F.col("example.pol_number").alias("example_pol_number"),
+                     F.col("example.line_no").alias("example_line_no"))
