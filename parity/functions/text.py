@@ -21,7 +21,10 @@ def col_of(c: str | Column) -> Column:
 def nfc(c: str | Column) -> Column:
     """Unicode normalization form C of a string column; NULL stays NULL."""
     c = col_of(c)
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    # The composer never sees NULL, even if Spark evaluates it eagerly as a
+    # shared subexpression; NULL input still yields NULL below.
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.coalesce(c, F.lit("")),
+                         F.lit(False))
     return F.when(c.rlike(_NON_ASCII), composed).otherwise(c)
 
 

@@ -147,8 +147,8 @@ def matching_pair_counts(source: DataFrame, target: DataFrame, keys: list[str],
     those unequal even then (real). NULL equals NULL.
 
     Pairs are never materialized: each side is aggregated to counts per
-    ``(key, value)`` and per ``(key, folded value)``; pair counts are sums of
-    count products over equi-joins of those aggregates.
+    ``(key, value, folded value)``; pair counts are sums of count products
+    over one equi-join of those aggregates on the folded value.
     """
     def long(df):
         return df.select(*keys, F.explode(F.array(*[
@@ -156,24 +156,23 @@ def matching_pair_counts(source: DataFrame, target: DataFrame, keys: list[str],
         ])).alias("kv")).select(*keys, "kv.column_name", "kv.raw")
 
     s, t = long(source), long(target)
-    s = s.withColumn("norm", fold(F.col("raw")))
-    t = t.withColumn("norm", fold(F.col("raw")))
-
-    def pair_sum(level: str) -> DataFrame:
-        sa = s.groupBy("column_name", *keys, level).agg(F.count(F.lit(1)).alias("cs"))
-        ta = t.groupBy("column_name", *keys, level).agg(F.count(F.lit(1)).alias("ct"))
-        cond = [sa["column_name"] == ta["column_name"]] + [sa[k] == ta[k] for k in keys] \
-            + [sa[level].eqNullSafe(ta[level])]
-        j = sa.join(ta, cond, "inner")
-        return j.groupBy(sa["column_name"]).agg(F.sum(F.col("cs") * F.col("ct")).alias(level + "_eq"))
+    sa = s.groupBy("column_name", *keys, "raw", fold(F.col("raw")).alias("norm")).agg(F.count(F.lit(1)).alias("cs"))
+    ta = t.groupBy("column_name", *keys, "raw", fold(F.col("raw")).alias("norm")).agg(F.count(F.lit(1)).alias("ct"))
+    # One join on the folded value: every joined pair is equal after folding,
+    # and equal as stored when the raw values agree too.
+    cond = [sa["column_name"] == ta["column_name"]] + [sa[k] == ta[k] for k in keys] \
+        + [sa["norm"].eqNullSafe(ta["norm"])]
+    pairs = F.col("cs") * F.col("ct")
+    sums = sa.join(ta, cond, "inner").groupBy(sa["column_name"]).agg(
+        F.sum(F.when(sa["raw"].eqNullSafe(ta["raw"]), pairs).otherwise(0)).alias("raw_eq"),
+        F.sum(pairs).alias("norm_eq"))
 
     sk = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("cs"))
     tk = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("ct"))
     total = sk.join(tk, keys, "inner").agg(F.coalesce(F.sum(F.col("cs") * F.col("ct")), F.lit(0)).alias("total"))
     spark = source.sparkSession
     names = spark.createDataFrame([(c,) for c in values], "column_name string")
-    out = F.broadcast(names).join(pair_sum("raw"), "column_name", "left") \
-        .join(pair_sum("norm"), "column_name", "left")
+    out = F.broadcast(names).join(sums, "column_name", "left")
     out = attach_scalar(out, total, "total")
     raw_eq = F.coalesce(F.col("raw_eq"), F.lit(0))
     norm_eq = F.coalesce(F.col("norm_eq"), F.lit(0))

@@ -58,16 +58,24 @@ def column_profile(df: DataFrame, side: str) -> DataFrame:
     """Per column: exact distinct non-NULL values, minimum and maximum as text.
 
     Minimum and maximum follow the column's own order (binary UTF-8 for
-    strings) and are rendered after aggregation.
+    strings) and come from one plain aggregate pass. Distinct counts come
+    from the values unpivoted to ``(column, text)`` pairs and deduplicated
+    by one shuffle (map-side first), instead of one distinct aggregate per
+    column; the text form of a value is unique per type, so counts agree.
     """
-    one = df.agg(*[F.struct(F.count_distinct(_q(f.name)).cast("bigint").alias("d"),
-                            _as_text(F.min(_q(f.name)), f.dataType).alias("lo"),
-                            _as_text(F.max(_q(f.name)), f.dataType).alias("hi")).alias(f"__{i}")
-                   for i, f in enumerate(df.schema.fields)])
-    per = {f.name: F.col(f"__{i}") for i, f in enumerate(df.schema.fields)}
-    long = _unpivot_struct(one, [], per)
-    return long.select(F.lit(side).alias("side"), "column_name", F.col("p.d").alias("distinct_values"),
-                       F.col("p.lo").alias("min_value"), F.col("p.hi").alias("max_value"))
+    fields = df.schema.fields
+    bounds = df.agg(*[F.struct(_as_text(F.min(_q(f.name)), f.dataType).alias("lo"),
+                               _as_text(F.max(_q(f.name)), f.dataType).alias("hi")).alias(f"__{i}")
+                      for i, f in enumerate(fields)])
+    bounds = _unpivot_struct(bounds, [], {f.name: F.col(f"__{i}") for i, f in enumerate(fields)})
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _q(f.name).cast("string").alias("v"))
+                      for f in fields])
+    distinct = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values")))
+    out = bounds.join(distinct, "column_name", "left")
+    return out.select(F.lit(side).alias("side"), "column_name",
+                      F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+                      F.col("p.lo").alias("min_value"), F.col("p.hi").alias("max_value"))
 
 
 def text_length_profile(df: DataFrame, side: str, columns: list[str]) -> DataFrame:

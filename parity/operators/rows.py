@@ -19,15 +19,16 @@ from pyspark.sql.types import DataType, NumericType, StringType
 from parity.results import zero_verdict
 
 _SIGN = "__parity_sign"
-_SURPLUS = "__parity_surplus"
+_SURPLUS = SURPLUS = "__parity_surplus"
 _CHUNK = "__parity_chunk"
 
 # Surplus copies of one distinct row that a single task may emit in place.
 REPLICATION_CHUNK = 100_000
 
 
-def _signed_counts(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Per distinct row of the source's column names: ``surplus = m - n``."""
+def signed_counts(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per distinct row (under the source's column names): ``__parity_surplus = m - n``,
+    the source copies minus the target copies."""
     cols = source.columns
     target = target.toDF(*cols)
     stacked = source.withColumn(_SIGN, F.lit(1)).unionByName(target.withColumn(_SIGN, F.lit(-1)))
@@ -37,7 +38,7 @@ def _signed_counts(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def bag_difference_size(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row ``n``: the number of rows of ``source`` minus ``target`` as bags."""
-    counts = _signed_counts(source, target)
+    counts = signed_counts(source, target)
     return counts.agg(F.coalesce(F.sum(F.greatest(F.col(_SURPLUS), F.lit(0))), F.lit(0))
                       .cast("bigint").alias("n"))
 
@@ -76,7 +77,7 @@ def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     out ``max(m - n, 0)`` times under the source's names. NULL equals NULL.
     Rows only in the target do not matter; swap the arguments for them.
     """
-    counts = _signed_counts(source, target)
+    counts = signed_counts(source, target)
     return replicate(counts.where(F.col(_SURPLUS) > 0), _SURPLUS)
 
 

@@ -299,12 +299,14 @@ def near_match_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidate is chosen by a ``min`` over (negated similarity, differing
     columns) and each missing copy gets its row back by replication.
     """
+    from parity.operators.rows import SURPLUS, signed_counts
     s, t = normalized_pair(spark, tables_dir)
-    missing = missing_rows(s, t)
-    surplus = missing_rows(t, s)
     cols = NORMALIZED_COLUMNS
-    m = missing.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    c = surplus.select(*cols).distinct()
+    # One signed aggregate gives both directions: missing rows (surplus > 0,
+    # with their copies) and the distinct surplus target rows (surplus < 0).
+    counts = signed_counts(s, t)
+    m = counts.where(F.col(SURPLUS) > 0).select(*cols, F.col(SURPLUS).alias("copies"))
+    c = counts.where(F.col(SURPLUS) < 0).select(*cols)
     m_al = m.select(*[F.col(x).alias("m_" + x) for x in cols], "copies")
     c_al = c.select(*[F.col(x).alias("c_" + x) for x in cols])
     j = m_al.join(c_al, (F.col("m_pol_number") == F.col("c_pol_number")) & (F.col("m_line_no") == F.col("c_line_no")))

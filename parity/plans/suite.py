@@ -18,6 +18,8 @@ and optional SQL, run as one validation job.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,7 +121,7 @@ def _pair_catalog(spark: SparkSession, name: str, s: DataFrame, t: DataFrame) ->
     return schemas.schema_catalog(spark, {name: (s, t)})
 
 
-def case_checks(spark: SparkSession, case, locator: DatasetLocator, cells: DataFrame) -> DataFrame:
+def case_checks(spark: SparkSession, case, locator, cells: DataFrame) -> DataFrame:
     """The (lazy) check rows of one runnable case."""
     name, action, sql = case["case_name"], case["action"], case["sql"]
     if action == "Schema":
@@ -154,7 +156,7 @@ class SuiteRun:
     verdicts: DataFrame
 
 
-def _run_one(spark: SparkSession, case, locator: DatasetLocator, cells: DataFrame) -> list[tuple]:
+def _run_one(spark: SparkSession, case, locator, cells: DataFrame) -> list[tuple]:
     """Materialize one case's check rows; any failure becomes ERROR rows."""
     names = check_names(case["action"], case["sql"])
     if case["disposition"] != "RUN":
@@ -178,14 +180,47 @@ def _verdict(case, checks: list[tuple]) -> tuple:
     return (case["row_no"], case["case_name"], case["action"], worst, "; ".join(parts))
 
 
-def run_cases(spark: SparkSession, cases: list, locator: DatasetLocator, cells: DataFrame
-              ) -> list[tuple[tuple, list[tuple]]]:
-    """Run the given typed cases one by one; returns (verdict, check rows) per case."""
-    out = []
-    for case in cases:
-        checks = _run_one(spark, case, locator, cells)
-        out.append((_verdict(case, checks), checks))
-    return out
+class SideCache:
+    """Loads each ``(format, path)`` once per run and shares the DataFrame.
+
+    Reading a CSV side infers its schema with a scan; cases naming the same
+    side reuse one DataFrame instead of inferring again.
+    """
+
+    def __init__(self, locator: DatasetLocator):
+        self.locator = locator
+        self._frames: dict[tuple[str, str], DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def load(self, spark: SparkSession, fmt: str | None, name: str | None) -> DataFrame:
+        key = ((fmt or "").strip().lower(), name or "")
+        with self._lock:
+            if key not in self._frames:
+                self._frames[key] = self.locator.load(spark, fmt, name)
+            return self._frames[key]
+
+
+# Cases run at the same time; each submits its own Spark jobs.
+CONCURRENT_CASES = 4
+
+
+def run_cases(spark: SparkSession, cases: list, locator: DatasetLocator, cells: DataFrame,
+              concurrency: int = CONCURRENT_CASES) -> list[tuple[tuple, list[tuple]]]:
+    """Run typed cases, several at a time; returns (verdict, check rows) per case, in order.
+
+    Each case is materialized on its own thread, so a failing case cannot
+    fail another, and Spark interleaves the cases' jobs on the cluster.
+    """
+    sides = locator if isinstance(locator, SideCache) else SideCache(locator)
+
+    def one(case):
+        checks = _run_one(spark, case, sides, cells)
+        return _verdict(case, checks), checks
+
+    if concurrency <= 1 or len(cases) <= 1:
+        return [one(c) for c in cases]
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        return list(pool.map(one, cases))
 
 
 def run_suite(spark: SparkSession, suite: DataFrame, locator: DatasetLocator, cells: DataFrame) -> SuiteRun:
@@ -246,8 +281,9 @@ def resume_suite(spark: SparkSession, suite: DataFrame, locator: DatasetLocator,
     # Stored case numbers of one run: bounded by the suite's size.
     done = {r["row_no"] for r in stored.select("row_no").distinct().collect()}
     cases = [c for c in select_cases(suite).orderBy("row_no").collect() if c["row_no"] not in done]
+    sides = SideCache(locator)
     for case in cases:
-        verdict, _ = run_cases(spark, [case], locator, cells)[0]
+        verdict, _ = run_cases(spark, [case], sides, cells)[0]
         write_results(spark.createDataFrame([verdict], VERDICT_SCHEMA), path, run_id, ["row_no"])
     return read_results(spark, path, STORED_VERDICT_SCHEMA, run_id).select(
         "run_id", "row_no", "case_name", "action", "status", "detail")
