@@ -85,6 +85,19 @@ def int32_is_valid(c: str | Column) -> Column:
     return c.isNull() | as_long.between(-(2 ** 31), 2 ** 31 - 1)
 
 
+def interval_micros(iv: Column) -> Column:
+    """Length of a day-time interval in microseconds (negative when negative)."""
+    return (F.extract(F.lit("DAY"), iv).cast("bigint") * 86_400_000_000
+            + F.extract(F.lit("HOUR"), iv).cast("bigint") * 3_600_000_000
+            + F.extract(F.lit("MINUTE"), iv).cast("bigint") * 60_000_000
+            + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("bigint"))
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in microseconds, for timestamps with or without zone."""
-    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+    """``end - start`` in microseconds.
+
+    Both values must have the same type. Subtracting gives an interval, so
+    for timestamps without zone nothing passes through the session time
+    zone (no daylight-saving shifts).
+    """
+    return interval_micros(col_of(end) - col_of(start))

@@ -1,33 +1,57 @@
 """Keyed comparisons: classify every key of a pair and compare its latest rows.
 
-Each side is first reduced to one row per key without windows or joins:
-
-1. ``groupBy(keys, version)`` keeps the smallest and largest compared-row
-   struct of each version (map-side partial aggregation folds hot keys);
-2. ``groupBy(keys)`` keeps, with ``max_by``, the pair of the greatest version.
-
-When the smallest and largest struct differ, the rows of the latest version
-disagree and the key is *ambiguous*. The reduced sides have one row per key,
-so the full outer join that classifies keys is free of key skew.
+Each side is first reduced to one row per key by a single aggregation
+without windows or joins: the largest and the smallest compared-row struct
+among the rows of the key's latest version (see :func:`reduce_latest`).
+When they differ, the latest rows disagree and the key is *ambiguous*. The
+reduced sides have one row per key and stay partitioned by it, so the full
+outer join that classifies keys needs no further shuffle and has no skew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 from pyspark.sql.window import Window
 
 OUTCOMES = ["missing", "extra", "changed", "same", "ambiguous"]
 
 
+def _descending(df: DataFrame, version: str) -> Column | None:
+    """An expression that sorts ``version`` in reverse, or None for other types."""
+    t = df.schema[version].dataType
+    if isinstance(t, (TimestampType, TimestampNTZType, DateType)):
+        # (epoch - version) is an interval that orders in reverse; no time zone involved.
+        kind = "timestamp" if isinstance(t, TimestampType) else "timestamp_ntz"
+        v = F.col(version).cast("timestamp_ntz") if isinstance(t, DateType) else F.col(version)
+        return F.lit("1970-01-01 00:00:00").cast(kind) - v
+    if isinstance(t, NumericType):
+        return F.lit(0) - F.col(version)
+    return None
+
+
 def reduce_latest(df: DataFrame, keys: list[str], compared: list[str], version: str) -> DataFrame:
     """One row per key: ``keys, row`` (struct of compared columns of the
-    latest version) and ``ambiguous`` (the latest rows disagree)."""
+    latest version) and ``ambiguous`` (the latest rows disagree).
+
+    One aggregation: ``max(struct(version, row))`` is the largest row of the
+    latest version and ``min(struct(-version, row))`` the smallest; they
+    differ exactly when the latest rows disagree. Both are partial
+    aggregates, so a hot key is folded map-side, and the result stays
+    partitioned by key for the join that follows.
+    """
     row = F.struct(*[F.col(c) for c in compared])
-    per_version = df.groupBy(*keys, version).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    latest = per_version.groupBy(*keys).agg(F.max_by(F.struct("lo", "hi"), F.col(version)).alias("r"))
-    return latest.select(*keys, F.col("r.lo").alias("row"),
-                         (~F.col("r.lo").eqNullSafe(F.col("r.hi"))).alias("ambiguous"))
+    desc = _descending(df, version)
+    if desc is None:
+        per_version = df.groupBy(*keys, version).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+        latest = per_version.groupBy(*keys).agg(F.max_by(F.struct("lo", "hi"), F.col(version)).alias("r"))
+        return latest.select(*keys, F.col("r.lo").alias("row"),
+                             (~F.col("r.lo").eqNullSafe(F.col("r.hi"))).alias("ambiguous"))
+    best = df.groupBy(*keys).agg(F.max(F.struct(F.col(version).alias("v"), row.alias("r"))).alias("hi"),
+                                 F.min(F.struct(desc.alias("v"), row.alias("r"))).alias("lo"))
+    return best.select(*keys, F.col("lo.r").alias("row"),
+                       (~F.col("lo.r").eqNullSafe(F.col("hi.r"))).alias("ambiguous"))
 
 
 def keyed_comparison(source: DataFrame, target: DataFrame, keys: list[str], compared: list[str],

@@ -359,9 +359,9 @@ def cosmetic_diff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_version_order() -> list[Column]:
     """Sort order picking a key's current row: newest change, newest extract,
     then the other columns ascending with NULLs first."""
-    newest = F.lit(0) - micros_between(F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"), "updated_at")
-    newest_extract = F.lit(0) - micros_between(F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"), "extracted_at")
-    return [newest, newest_extract]
+    # (epoch - time) is an interval ordering newest first, free of time zones.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return [epoch - F.col("updated_at"), epoch - F.col("extracted_at")]
 
 
 def latest_version_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
