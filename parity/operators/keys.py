@@ -13,6 +13,8 @@ list of sets, so the generated code stays small however many sets there are.
 2. Verification, level by level, skipping supersets of keys found: a set is
    a key when no 128-bit set hash occurs twice. Two different value
    tuples share a 128-bit hash with probability about ``n^2 / 2^128``.
+   Each failed set yields two rows that agree on it; every candidate whose
+   columns all agree on such a pair is dropped before the next level.
 """
 
 from __future__ import annotations
@@ -45,6 +47,27 @@ def _set_hashes(hashes: str, sets: list[tuple[int, ...]], width: int, out: str)
     return F.expr(f"transform({literal}, (s, i) -> named_struct('set_id', i, '{out}', xxhash64({parts})))")
 
 
+def _agree_sets(spark, per_set: DataFrame, failed: list) -> list[frozenset[int]]:
+    """Columns (1-based) on which two rows of each failed set's collision agree.
+
+    Every set inside such an agree set has the same two rows agreeing on it,
+    so it cannot be a key: an exact pruning rule. The two rows are the
+    smallest and largest full-row hash vectors among the colliding rows;
+    they differ because the table has no repeated rows.
+    """
+    hits = F.broadcast(spark.createDataFrame([(r["set_id"], r["a"], r["b"]) for r in failed],
+                                             "set_id int, a bigint, b bigint"))
+    pairs = (per_set.join(hits, ["set_id", "a", "b"], "left_semi")
+             .groupBy("set_id").agg(F.min(F.struct("h1", "h2")).alias("lo"),
+                                    F.max(F.struct("h1", "h2")).alias("hi")))
+    out = []
+    for r in pairs.collect():
+        lo, hi = r["lo"], r["hi"]
+        out.append(frozenset(i + 1 for i in range(len(lo["h1"]))
+                             if lo["h1"][i] == hi["h1"][i] and lo["h2"][i] == hi["h2"][i]))
+    return out
+
+
 def candidate_keys(df: DataFrame, max_size: int = 3, rsd: float = 0.05, margin: float = 0.3) -> DataFrame:
     """Minimal keys with at most ``max_size`` columns: ``columns`` (sorted), ``size``."""
     spark = df.sparkSession
@@ -64,16 +87,25 @@ def candidate_keys(df: DataFrame, max_size: int = 3, rsd: float = 0.05, margin:
     survivors = [s for i, s in enumerate(sets) if est.get(i, 0) >= (1 - margin) * n]
 
     keys: list[tuple[int, ...]] = []
+    agree_sets: list[frozenset[int]] = []
     for size in range(1, max_size + 1):
-        level = [s for s in survivors if len(s) == size and not any(set(k) <= set(s) for k in keys)]
+        level = [st for st in survivors if len(st) == size
+                 and not any(set(k) <= set(st) for k in keys)
+                 and not any(set(st) <= a for a in agree_sets)]
         if not level:
             continue
-        pairs = hashed.select(F.arrays_zip(_set_hashes("h1", level, max_size, "a"),
-                                           _set_hashes("h2", level, max_size, "b")).alias("z"))
-        pairs = pairs.select(F.inline("z")).select(F.col("0.set_id").alias("set_id"),
-                                                   F.col("0.a").alias("a"), F.col("1.b").alias("b"))
-        clashes = pairs.groupBy("set_id", "a", "b").count().where(F.col("count") > 1).select("set_id").distinct()
-        bad = {r["set_id"] for r in clashes.collect()}
-        keys += [s for i, s in enumerate(level) if i not in bad]
+        per_set = hashed.select("h1", "h2", F.arrays_zip(_set_hashes("h1", level, max_size, "a"),
+                                                         _set_hashes("h2", level, max_size, "b")).alias("z"))
+        per_set = per_set.select("h1", "h2", F.inline("z")).select(
+            "h1", "h2", F.col("0.set_id").alias("set_id"), F.col("0.a").alias("a"), F.col("1.b").alias("b"))
+        clashes = (per_set.groupBy("set_id", "a", "b").count().where(F.col("count") > 1)
+                   .groupBy("set_id").agg(F.min(F.struct("a", "b")).alias("c"))
+                   .select("set_id", "c.a", "c.b"))
+        # One colliding hash per failed set: bounded by the number of candidate sets.
+        failed = clashes.collect()
+        bad = {r["set_id"] for r in failed}
+        keys += [st for i, st in enumerate(level) if i not in bad]
+        if failed and size < max_size:
+            agree_sets += _agree_sets(spark, per_set, failed)
     rows = [(sorted(cols[i - 1] for i in k), len(k)) for k in keys]
     return spark.createDataFrame(rows, "columns array<string>, size int") if rows else empty

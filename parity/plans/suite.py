@@ -272,19 +272,25 @@ def resume_suite(spark: SparkSession, suite: DataFrame, locator: DatasetLocator,
                  path: str, run_id: str) -> DataFrame:
     """Finish run ``run_id`` whose per-case verdicts are stored at ``path``.
 
-    Cases already stored for the run are skipped; each remaining case is run
-    and written as its own ``(run_id, row_no)`` partition, so a case is
-    stored whole or not at all and a rerun replaces it exactly. Returns the
-    stored verdicts of the run.
+    Cases already stored for the run are skipped; the remaining cases run
+    several at a time and each is written, as soon as it finishes, as its own
+    ``(run_id, row_no)`` partition, so a case is stored whole or not at all
+    and a rerun replaces it exactly. Returns the stored verdicts of the run.
     """
     stored = read_results(spark, path, STORED_VERDICT_SCHEMA, run_id)
     # Stored case numbers of one run: bounded by the suite's size.
     done = {r["row_no"] for r in stored.select("row_no").distinct().collect()}
     cases = [c for c in select_cases(suite).orderBy("row_no").collect() if c["row_no"] not in done]
     sides = SideCache(locator)
-    for case in cases:
-        verdict, _ = run_cases(spark, [case], sides, cells)[0]
-        write_results(spark.createDataFrame([verdict], VERDICT_SCHEMA), path, run_id, ["row_no"])
+    store = threading.Lock()
+
+    def run_and_store(case) -> None:
+        verdict, _ = run_cases(spark, [case], sides, cells, concurrency=1)[0]
+        with store:
+            write_results(spark.createDataFrame([verdict], VERDICT_SCHEMA), path, run_id, ["row_no"])
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_CASES) as pool:
+        list(pool.map(run_and_store, cases))
     return read_results(spark, path, STORED_VERDICT_SCHEMA, run_id).select(
         "run_id", "row_no", "case_name", "action", "status", "detail")
 

@@ -216,3 +216,29 @@ def test_latest_per_key_tie_rules(spark):
                                "k string, u bigint, e bigint, v string")
     out = {r.k: r.v for r in keyed.latest_per_key(df, ["k"], [-F.col("u"), -F.col("e")]).collect()}
     assert out == {"a": None, "b": "q"}
+
+
+def test_candidate_keys_match_brute_force(spark):
+    from itertools import combinations
+
+    from parity.operators.keys import candidate_keys
+    data = [(i % 3, i // 3, f"x{i % 5}", None if i % 4 else "n", i * 7 % 11) for i in range(12)]
+    cols = ["a", "b", "c", "d", "e"]
+    df = spark.createDataFrame(data, "a int, b int, c string, d string, e int")
+
+    def is_key(idx):
+        seen = [tuple(r[i] for i in idx) for r in data]
+        return len(set(seen)) == len(seen)
+    want = []
+    for k in (1, 2, 3):
+        for idx in combinations(range(5), k):
+            if is_key(idx) and not any(set(w) <= set(idx) for w in want):
+                want.append(idx)
+    got = sorted(tuple(r.columns) for r in candidate_keys(df).collect())
+    assert got == sorted(tuple(sorted(cols[i] for i in w)) for w in want)
+
+
+def test_candidate_keys_empty_with_repeated_rows(spark):
+    from parity.operators.keys import candidate_keys
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "x int, y string")
+    assert candidate_keys(df).count() == 0
