@@ -28,7 +28,7 @@ def null_profile(df: DataFrame, dataset: str, side: str) -> DataFrame:
     for f in df.schema.fields:
         c = _q(f.name)
         if isinstance(f.dataType, StringType):
-            blanks = F.count_if(F.trim(c) == "")
+            blanks = F.count_if(c.rlike(r"^\s*$"))
             na = F.count_if(F.trim(c) == "NA")
         else:
             blanks = na = F.lit(0)

@@ -256,6 +256,10 @@ def contract_width_check(contract: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def contract_coverage_report(contract: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Target columns whose exact name the contract does not declare."""
+    """Per contract, the target's columns whose exact name it does not declare.
+
+    Targets without a contract are left out.
+    """
     targets = _targets(catalog).select("dataset", "column_name", "ordinal", "data_type")
+    targets = targets.join(contract.select("dataset").distinct(), "dataset", "left_semi")
     return targets.join(contract.select("dataset", "column_name"), ["dataset", "column_name"], "left_anti")

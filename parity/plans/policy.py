@@ -542,3 +542,10 @@ def mismatch_cause_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by.select("cause", "changed_columns", "keys", (F.col("keys") / total).alias("share"),
                      F.col("example.pol_number").alias("example_pol_number"),
                      F.col("example.line_no").alias("example_line_no"))
+
+
+def policy_surplus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized target lines the source lacks, as bags: extra and double-loaded
+    lines (the reverse of :func:`normalized_row_diff`)."""
+    s, t = normalized_pair(spark, tables_dir)
+    return missing_rows(t, s)

@@ -425,3 +425,7 @@ SELECT CAST(row_number() OVER (ORDER BY pol_number NULLS FIRST, line_no NULLS FI
 FROM d ORDER BY rank LIMIT 20
 """
 
+
+POLICY_SURPLUS_ROWS_SQL = "WITH " + _NORMALIZED + """
+SELECT * FROM nt EXCEPT ALL SELECT * FROM ns
+"""

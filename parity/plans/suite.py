@@ -354,3 +354,33 @@ def schema_contract_verdicts(spark: SparkSession, suite: DataFrame, locator: Dat
     frames = [schema_contract_verdict(spark, name, target, cells)
               for name, target in contract_targets(spark, suite, locator).items()]
     return union_all(frames) if frames else spark.createDataFrame([], RESULT_SCHEMA)
+
+
+# Header texts accepted for each suite column, in either naming style.
+SUITE_HEADERS = {
+    "testcase_name": ["testcase_name", "TestcaseName"],
+    "action": ["action", "Action"],
+    "source_format": ["source_format", "SourceFormat"],
+    "source_path": ["source_path", "SourceFilePath"],
+    "target_format": ["target_format", "TargetFormat"],
+    "target_path": ["target_path", "TargetFilePath"],
+    "sql_text": ["sql_text", "SQL"],
+}
+
+
+def suite_from_sheet_rows(sheet_rows: DataFrame, sheet: str = "Sheet1") -> DataFrame:
+    """The suite table from workbook rows (see ``sources.workbooks``).
+
+    The run flag is the first cell of each row whatever its header; other
+    fields are found by header text. Row 1 is the header.
+    """
+    rows_ = sheet_rows.where((F.col("sheet") == sheet) & (F.col("row_no") > 1))
+    fields = [F.coalesce(*[F.col("record")[h] for h in heads]).alias(name) for name, heads in SUITE_HEADERS.items()]
+    return rows_.select(F.col("row_no").cast("bigint").alias("row_no"),
+                        F.get(F.col("cells"), 0).alias("run_flag"), *fields)
+
+
+def contract_cells_from_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Contract cells from workbook rows: column A is the name, column B the type."""
+    return sheet_rows.select("sheet", F.col("row_no").cast("bigint").alias("row_no"),
+                             F.get(F.col("cells"), 0).alias("cell_a"), F.get(F.col("cells"), 1).alias("cell_b"))

@@ -21,6 +21,7 @@ CASES = [
     (policy.rollup_measure_reconcile, ref.ROLLUP_MEASURE_RECONCILE_SQL),
     (policy.text_length_profile, ref.TEXT_LENGTH_PROFILE_SQL),
     (policy.normalized_row_diff, ref.NORMALIZED_ROW_DIFF_SQL),
+    (policy.policy_surplus_rows, ref.POLICY_SURPLUS_ROWS_SQL),
     (policy.keyed_row_diff, ref.KEYED_ROW_DIFF_SQL),
     (policy.latest_version_compare, ref.LATEST_VERSION_COMPARE_SQL),
     (policy.incremental_window_reconcile, ref.INCREMENTAL_WINDOW_RECONCILE_SQL),
