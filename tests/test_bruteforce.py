@@ -3,9 +3,8 @@ the same tables (regular and odd)."""
 
 from __future__ import annotations
 
-
+import datetime
 import re
-
 import xml.etree.ElementTree as ET
 from collections import Counter, defaultdict
 from decimal import Decimal
