@@ -68,7 +68,7 @@ def _xlsx(path, sheets):
                         f'<Relationship Id="rId{i + 1}" Target="worksheets/s{i + 1}.xml" Type="w"/>'
                         for i in range(len(sheets))) + "</Relationships>")
         zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t xml:space="preserve"> 007 {{2}}</t></si>'
-                                            f'<si><r><t>rich</t></r><r><t> text</t></r></si></sst>')
+                                            f'<si><r><t>rich</t></r><r><t> text</t></r><rPh sb="0" eb="1"><t>guide</t></rPh></si></sst>')
         for i, body in enumerate(sheets.values()):
             zf.writestr(f"xl/worksheets/s{i + 1}.xml", f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData></worksheet>')
 
