@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parity.functions.columns import q
+
 # Salt that derives the second hash function from the first.
 SECOND_HASH_SALT = "parity-fingerprint-2"
 
@@ -21,8 +23,8 @@ SECOND_HASH_SALT = "parity-fingerprint-2"
 def _null_aware_args(cols: list[str]) -> list[Column]:
     args: list[Column] = []
     for c in cols:
-        args.append(F.col(c))
-        args.append(F.col(c).isNull())
+        args.append(q(c))
+        args.append(q(c).isNull())
     return args
 
 

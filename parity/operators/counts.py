@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parity.functions.columns import q
 from parity.functions.sqlbind import bind_sql
 from parity.results import ERROR, count_verdict, fixed_verdict, paired_values
 
@@ -41,7 +42,7 @@ def duplicate_groups(df: DataFrame, keys: list[str] | None = None, sql: str | No
     if sql is not None:
         return bind_sql(spark or df.sparkSession, sql, table=df)
     keys = keys if keys is not None else df.columns
-    return (df.groupBy(*[F.col(k) for k in keys])
+    return (df.groupBy(*[q(k) for k in keys])
             .agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1))
 

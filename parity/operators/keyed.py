@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 from pyspark.sql.window import Window
 
+from parity.functions.columns import q
+
 OUTCOMES = ["missing", "extra", "changed", "same", "ambiguous"]
 
 
@@ -41,16 +43,16 @@ def reduce_latest(df: DataFrame, keys: list[str], compared: list[str], version:
     aggregates, so a hot key is folded map-side, and the result stays
     partitioned by key for the join that follows.
     """
-    row = F.struct(*[F.col(c) for c in compared])
+    row = F.struct(*[q(c) for c in compared])
     desc = _descending(df, version)
     if desc is None:
-        per_version = df.groupBy(*keys, version).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-        latest = per_version.groupBy(*keys).agg(F.max_by(F.struct("lo", "hi"), F.col(version)).alias("r"))
-        return latest.select(*keys, F.col("r.lo").alias("row"),
+        per_version = df.groupBy(*[q(k) for k in keys], q(version)).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+        latest = per_version.groupBy(*[q(k) for k in keys]).agg(F.max_by(F.struct("lo", "hi"), q(version)).alias("r"))
+        return latest.select(*[q(k) for k in keys], F.col("r.lo").alias("row"),
                              (~F.col("r.lo").eqNullSafe(F.col("r.hi"))).alias("ambiguous"))
-    best = df.groupBy(*keys).agg(F.max(F.struct(F.col(version).alias("v"), row.alias("r"))).alias("hi"),
+    best = df.groupBy(*[q(k) for k in keys]).agg(F.max(F.struct(q(version).alias("v"), row.alias("r"))).alias("hi"),
                                  F.min(F.struct(desc.alias("v"), row.alias("r"))).alias("lo"))
-    return best.select(*keys, F.col("lo.r").alias("row"),
+    return best.select(*[q(k) for k in keys], F.col("lo.r").alias("row"),
                        (~F.col("lo.r").eqNullSafe(F.col("hi.r"))).alias("ambiguous"))
 
 
@@ -160,8 +162,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     others = [c for c in df.columns if c not in keys]
     ranked = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                       *[F.col(f"`{c}`").alias(c) for c in others])
-    best = df.groupBy(*keys).agg(F.min(ranked).alias("__best"))
-    return best.select(*keys, *[F.col("__best")[c].alias(c) for c in others]).select(*df.columns)
+    best = df.groupBy(*[q(k) for k in keys]).agg(F.min(ranked).alias("__best"))
+    return best.select(*[q(k) for k in keys], *[F.col("__best")[c].alias(c) for c in others]).select(*[q(c) for c in df.columns])
 
 
 def matching_pair_counts(source: DataFrame, target: DataFrame, keys: list[str],

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, MapType, NumericType, StringType
 
+from parity.functions.columns import q
 from parity.results import zero_verdict
 
 _SIGN = "__parity_sign"
@@ -26,14 +27,32 @@ _CHUNK = "__parity_chunk"
 REPLICATION_CHUNK = 100_000
 
 
+def _comparable(df: DataFrame) -> DataFrame:
+    """Map columns as their entries sorted by key (maps cannot be grouped on)."""
+    return df.select(*[F.array_sort(F.map_entries(q(f.name))).alias(f.name) if isinstance(f.dataType, MapType)
+                       else q(f.name) for f in df.schema.fields])
+
+
+def _restore_maps(df: DataFrame, like: DataFrame) -> DataFrame:
+    maps = {f.name for f in like.schema.fields if isinstance(f.dataType, MapType)}
+    if not maps:
+        return df
+    return df.select(*[F.map_from_entries(q(c)).alias(c) if c in maps else q(c) for c in df.columns])
+
+
 def signed_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per distinct row (under the source's column names): ``__parity_surplus = m - n``,
-    the source copies minus the target copies."""
+    the source copies minus the target copies.
+
+    NULL equals NULL, NaN equals NaN and -0.0 equals 0.0 (Spark normalizes
+    grouping keys); map columns compare by their sorted entries.
+    """
     cols = source.columns
     target = target.toDF(*cols)
-    stacked = source.withColumn(_SIGN, F.lit(1)).unionByName(target.withColumn(_SIGN, F.lit(-1)))
+    stacked = _comparable(source).withColumn(_SIGN, F.lit(1)).unionByName(
+        _comparable(target).withColumn(_SIGN, F.lit(-1)))
     # Grouping columns use the names of the source side; NULLs group together.
-    return stacked.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.sum(_SIGN).alias(_SURPLUS))
+    return stacked.groupBy(*[q(c) for c in cols]).agg(F.sum(_SIGN).alias(_SURPLUS))
 
 
 def bag_difference_size(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -50,7 +69,7 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATION_CHUNK) ->
     hash-spread across tasks before expansion.
     """
     cols = [c for c in df.columns if c != count_col]
-    sel = [F.col(f"`{c}`") for c in cols]
+    sel = [q(c) for c in cols]
     n = F.col(count_col)
     small = df.where((n > 0) & (n <= chunk))
     small = small.select(*sel, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias(_CHUNK))
@@ -78,7 +97,7 @@ def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     Rows only in the target do not matter; swap the arguments for them.
     """
     counts = signed_counts(source, target)
-    return replicate(counts.where(F.col(_SURPLUS) > 0), _SURPLUS)
+    return _restore_maps(replicate(counts.where(F.col(_SURPLUS) > 0), _SURPLUS), source)
 
 
 def table_compare_check(source: DataFrame, target: DataFrame, name: str = "pair",

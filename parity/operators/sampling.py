@@ -18,12 +18,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parity.functions.columns import q
+
 # Largest sample (distinct rows) that is broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 200_000
 
 
 def _semi(full: DataFrame, sample: DataFrame, cols: list[str], broadcast: bool) -> DataFrame:
-    keys = sample.select(*[F.col(c).alias("k_" + c) for c in cols]).distinct()
+    keys = sample.select(*[q(c).alias("k_" + c) for c in cols]).distinct()
     keys = F.broadcast(keys) if broadcast else keys
     cond = [full[c].eqNullSafe(keys["k_" + c]) for c in cols]
     return full.join(keys, cond, "left_semi")
@@ -45,11 +47,11 @@ def sampled_mismatch_rate(source: DataFrame, target: DataFrame, min_rows: int =
         target_size = min_rows + 8 * math.sqrt(min_rows) + 200
         p = min(1.0, target_size / n)
         sample = source.sample(withReplacement=False, fraction=p, seed=seed)
-    counted = sample.groupBy(*cols).agg(F.count(F.lit(1)).alias("k"))
+    counted = sample.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("k"))
     distinct_rows = counted.count()
     small = distinct_rows <= BROADCAST_ROWS
-    m = _semi(source, counted, cols, small).groupBy(*cols).agg(F.count(F.lit(1)).alias("m"))
-    t = _semi(target, counted, cols, small).groupBy(*cols).agg(F.count(F.lit(1)).alias("t"))
+    m = _semi(source, counted, cols, small).groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("m"))
+    t = _semi(target, counted, cols, small).groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("t"))
 
     def nse(a: DataFrame, b: DataFrame) -> list:
         return [a[c].eqNullSafe(b[c]) for c in cols]

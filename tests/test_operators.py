@@ -242,3 +242,24 @@ def test_candidate_keys_empty_with_repeated_rows(spark):
     from parity.operators.keys import candidate_keys
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "x int, y string")
     assert candidate_keys(df).count() == 0
+
+
+def test_odd_column_names_and_values(spark):
+    # Names with dots, spaces and names the checks use internally.
+    schema = "`a.b` string, `c d` double, n bigint, side string, m map<string,int>"
+    s = spark.createDataFrame([("x", float("nan"), 1, "l", {"k": 1, "j": 2}), ("x", -0.0, 1, None, {"k": 1}),
+                               ("y", 1.0, None, "r", None), ("y", 1.0, None, "r", None)], schema)
+    t = spark.createDataFrame([("x", float("nan"), 1, "l", {"j": 2, "k": 1}), ("x", 0.0, 1, None, {"k": 1}),
+                               ("y", 1.0, None, "r", None)], schema)
+    diff = rows.missing_rows(s, t).collect()
+    assert len(diff) == 1 and diff[0]["a.b"] == "y" and diff[0]["m"] is None
+    assert counts.duplicate_count_check(s, t, "p", keys=["a.b", "side"]).collect()[0].source_value == 1
+    r = counts.row_count_check(s, t, "p").collect()[0]
+    assert (r.source_value, r.target_value) == (4, 3)
+    assert [r.column_name for r in schemas.schema_catalog(spark, {"d": (s, t)}).collect()][:3] == ["a.b", "c d", "n"]
+
+
+def test_null_positions_are_not_confused(spark):
+    s = spark.createDataFrame([("a", None)], "x string, y string")
+    t = spark.createDataFrame([(None, "a")], "x string, y string")
+    assert rows.bag_difference_size(s, t).collect()[0].n == 1
