@@ -549,3 +549,47 @@ def policy_surplus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines (the reverse of :func:`normalized_row_diff`)."""
     s, t = normalized_pair(spark, tables_dir)
     return missing_rows(t, s)
+
+
+# Fields compared when linking unmatched lines, and the blocking passes that
+# propose candidates (each an equi-join on these fields).
+LINK_FIELDS = KEY + COMPARED_COLUMNS
+LINK_BLOCKS = [["line_no", "agent_code", "coverage_code"],
+               ["line_no", "holder_name", "effective_date"],
+               ["pol_number", "coverage_code", "premium"]]
+
+
+def record_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link source lines the key left unmatched to target lines despite typos
+    and format drift, with a Fellegi-Sunter model learned from the lines the
+    key did match.
+
+    One row per distinct unmatched source line that has a candidate:
+    its key, the best target key, the match weight and probability, the
+    fields that disagree, whether the pair is linked (probability >= 0.5),
+    and how many source rows carry that line.
+    """
+    from parity.operators import linkage
+    s, t = normalized_pair(spark, tables_dir)
+    s = s.where(F.col("pol_number").isNotNull())
+    cmp = keyed.keyed_comparison(s, t, KEY, COMPARED_COLUMNS, "updated_at")
+    matched = cmp.where(F.col("outcome").isin("changed", "same")).select(
+        *[F.col("s_row")[c].alias("s_" + c) for c in COMPARED_COLUMNS],
+        *[F.col("t_row")[c].alias("t_" + c) for c in COMPARED_COLUMNS])
+    m = linkage.agreement_rates(matched, COMPARED_COLUMNS)
+    m.update({k: linkage.KEY_FIELD_AGREEMENT for k in KEY})
+    u = linkage.chance_agreement(t, LINK_FIELDS)
+    s_only = s.join(cmp.where(F.col("outcome") == "missing").select(*KEY), KEY, "left_semi")
+    t_only = t.join(cmp.where(F.col("outcome") == "extra").select(*KEY), KEY, "left_semi")
+    ns, nt = s_only.select(*KEY).distinct().count(), t_only.select(*KEY).distinct().count()
+    prior_odds = min(ns, nt) / max(ns * nt - min(ns, nt), 1)
+    links = linkage.with_probability(linkage.link_records(s_only, t_only, LINK_FIELDS, KEY, m, u, LINK_BLOCKS),
+                                     prior_odds)
+    return links.select(
+        F.col("s_pol_number").alias("source_pol_number"), F.col("s_line_no").alias("source_line_no"),
+        F.col("t_pol_number").alias("target_pol_number"), F.col("t_line_no").alias("target_line_no"),
+        F.col("match_weight").cast("double").alias("match_weight"),
+        F.col("match_probability").cast("double").alias("match_probability"),
+        F.col("disagreeing").alias("disagreeing_fields"),
+        (F.col("match_probability") >= 0.5).alias("linked"),
+        F.col("copies").cast("bigint").alias("source_rows"))

@@ -263,3 +263,33 @@ def test_null_positions_are_not_confused(spark):
     s = spark.createDataFrame([("a", None)], "x string, y string")
     t = spark.createDataFrame([(None, "a")], "x string, y string")
     assert rows.bag_difference_size(s, t).collect()[0].n == 1
+
+
+def test_linkage_recovers_held_out_typos(spark):
+    import random
+
+    from parity.operators import linkage
+    rng = random.Random(5)
+    fields = ["pol", "line", "holder", "agent", "cov", "prem"]
+    # Made-up policy lines; the target copy of each held-out line carries a typo in its number.
+    base = [(f"{1000 + i:010d}", i % 4 + 1, f"Holder {i % 37}", f"AG{i % 23:05d}", ["A", "B", "C"][i % 3],
+             round(rng.uniform(10, 900), 2)) for i in range(400)]
+    held = base[:60]
+    typo = [(r[0][:-1] + str((int(r[0][-1]) + 1) % 10),) + r[1:] for r in held]
+    noise = [(f"9{i:09d}", 9, f"Other {i}", "AG99999", "Z", 1.0) for i in range(20)]
+    schema = "pol string, line int, holder string, agent string, cov string, prem double"
+    source = spark.createDataFrame(held, schema)
+    target = spark.createDataFrame(typo + noise, schema)
+    pair_schema = ", ".join(f"{p}_{c}" for p in ("s", "t") for c in schema.split(", "))
+    matched = spark.createDataFrame([a + a for a in base[60:]], pair_schema)
+    m = linkage.agreement_rates(matched, fields)
+    m["pol"] = linkage.KEY_FIELD_AGREEMENT
+    u = linkage.chance_agreement(target, fields)
+    links = linkage.with_probability(
+        linkage.link_records(source, target, fields, ["pol", "line"], m, u, [["line", "agent", "cov"], ["holder"]]),
+        prior_odds=60 / (60 * 80))
+    got = {(r.s_pol, r.s_line): (r.t_pol, r.match_probability) for r in links.collect()}
+    truth = {(h[0], h[1]): t[0] for h, t in zip(held, typo)}
+    correct = sum(1 for k, (tp, p) in got.items() if p >= 0.5 and truth[k] == tp)
+    wrong = sum(1 for k, (tp, p) in got.items() if p >= 0.5 and truth[k] != tp)
+    assert correct >= 0.9 * len(held) and wrong == 0
