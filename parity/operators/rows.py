@@ -178,3 +178,20 @@ def evidence_sample(df: DataFrame, rows: int = 20, width: int = 5,
     from pyspark.sql.window import Window
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), *[F.col(f"`{c}`") for c in cols])
+
+
+def difference_evidence(source: DataFrame, target: DataFrame, rows: int = 20, width: int = 5) -> DataFrame:
+    """:func:`evidence_sample` of ``source`` minus ``target`` without emitting the whole difference.
+
+    The first ``rows`` rows of the bag difference in sort order lie among the
+    first ``rows`` *distinct* surplus rows, so a top-k runs over the signed
+    counts and only those few rows are replicated (at most ``rows`` copies
+    each) before the final ranking.
+    """
+    counts = signed_counts(source, target).where(F.col(_SURPLUS) > 0)
+    cols = source.columns[:width]
+    order = [q(c).asc_nulls_first() for c in cols]
+    top = counts.orderBy(*order).limit(rows)
+    capped = top.withColumn(_SURPLUS, F.least(F.col(_SURPLUS), F.lit(rows)))
+    expanded = _restore_maps(replicate(capped, _SURPLUS), source)
+    return evidence_sample(expanded, rows=rows, width=width)

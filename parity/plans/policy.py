@@ -19,7 +19,7 @@ from parity.operators.counts import duplicate_count_check, row_count_check
 from parity.operators.groups import group_count_reconcile as _group_counts
 from parity.operators.groups import measure_reconcile
 from parity.operators.groups import rollup_measure_reconcile as _rollup
-from parity.operators.rows import aligned_compare_check, evidence_sample as _evidence, missing_rows, replicate
+from parity.operators.rows import aligned_compare_check, missing_rows, replicate
 from parity.operators.schemas import schema_catalog, schema_equality_check, column_count_check
 from parity.plans.tables import read_table
 from parity.results import union_all
@@ -421,10 +421,10 @@ def approx_premium_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evidence_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 20 rows (by the first five columns) of source minus target,
     compared by position with types aligned."""
-    from parity.operators.rows import aligned_missing_rows
+    from parity.operators.rows import align_by_position, difference_evidence
     s, t = load(spark, tables_dir)
-    diff, _ = aligned_missing_rows(s, t)
-    return _evidence(diff, rows=20, width=5)
+    s, t, _ = align_by_position(s, t)
+    return difference_evidence(s, t, rows=20, width=5)
 
 
 def policy_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

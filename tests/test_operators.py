@@ -293,3 +293,11 @@ def test_linkage_recovers_held_out_typos(spark):
     correct = sum(1 for k, (tp, p) in got.items() if p >= 0.5 and truth[k] == tp)
     wrong = sum(1 for k, (tp, p) in got.items() if p >= 0.5 and truth[k] != tp)
     assert correct >= 0.9 * len(held) and wrong == 0
+
+
+def test_difference_evidence_equals_preview_of_full_difference(spark):
+    s = spark.createDataFrame([("b", 1)] * 30 + [("a", 2)] * 3 + [(None, 3)] + [("c", 4)] * 2, PAIR)
+    t = spark.createDataFrame([("b", 1)] * 5 + [("a", 2)], PAIR)
+    full = [tuple(r) for r in rows.evidence_sample(rows.missing_rows(s, t), rows=20, width=2).collect()]
+    fast = [tuple(r) for r in rows.difference_evidence(s, t, rows=20, width=2).collect()]
+    assert fast == full and len(fast) == 20
