@@ -149,11 +149,71 @@ def case_checks(spark: SparkSession, case, locator, cells: DataFrame) -> DataFra
     raise ValueError(f"unknown action {action}")
 
 
+# Preview sizes: count checks show fewer rows than row differences.
+COUNT_PREVIEW_ROWS, DIFF_PREVIEW_ROWS, PREVIEW_WIDTH = 10, 20, 5
+EVIDENCE_SCHEMA = "case_name string, rank int, row string"
+
+
+def _preview(df: DataFrame, rows_: int, width: int | None) -> DataFrame:
+    cols = df.columns if width is None else df.columns[:width]
+    return rows.evidence_sample(df, rows=rows_, columns=cols)
+
+
+def case_evidence(spark: SparkSession, case, locator, cells: DataFrame, status: str) -> DataFrame | None:
+    """A bounded, deterministic preview supporting a runnable case's verdict.
+
+    Count checks show the source on a pass and the target (under the
+    source's names) on a failure; duplicate and result-count checks show the
+    query's rows; schema checks show the offending columns; row comparisons
+    show the first rows of the difference.
+    """
+    name, action, sql = case["case_name"], case["action"], case["sql"]
+    if action == "Schema":
+        target = locator.load(spark, case["target_format"], case["target_path"])
+        contract = schemas.contract_table(cells.where(F.col("sheet") == name))
+        catalog = schemas.schema_catalog(spark, {name: (None, target)}, full=True)
+        bad = schemas.contract_type_check(contract, catalog).where(F.col("outcome") != "MATCH")
+        return _preview(bad.drop("dataset"), DIFF_PREVIEW_ROWS, None)
+    s = locator.load(spark, case["source_format"], case["source_path"])
+    t = locator.load(spark, case["target_format"], case["target_path"])
+    if action == "RowCount":
+        side = s if status == PASS else t.toDF(*s.columns) if len(t.columns) == len(s.columns) else t
+        shown = bind_sql(spark, sql, table=side) if sql else side
+        return _preview(shown, COUNT_PREVIEW_ROWS, PREVIEW_WIDTH)
+    if action in ("ResultCount", "DupCount"):
+        return _preview(bind_sql(spark, sql, table=s), DIFF_PREVIEW_ROWS, None) if sql else None
+    if action == "ColCount":
+        return _preview(_pair_catalog(spark, name, s, t).drop("dataset"), DIFF_PREVIEW_ROWS, None)
+    if action == "SchemaDF":
+        return _preview(schemas.column_name_diff(_pair_catalog(spark, name, s, t)).drop("dataset"),
+                        DIFF_PREVIEW_ROWS, None)
+    if action == "CompareTable":
+        if sql:
+            return _preview(sql_compare_rows(spark, s, t, sql), DIFF_PREVIEW_ROWS, PREVIEW_WIDTH)
+        a, b, _ = rows.align_by_position(s, t)
+        return rows.difference_evidence(a, b, rows=DIFF_PREVIEW_ROWS, width=PREVIEW_WIDTH)
+    return None
+
+
+def _evidence_rows(spark: SparkSession, case, locator, cells: DataFrame, status: str) -> list[tuple]:
+    try:
+        preview = case_evidence(spark, case, locator, cells, status)
+    except Exception:
+        return []
+    if preview is None:
+        return []
+    cols = [c for c in preview.columns if c != "rank"]
+    as_json = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]))
+    return [(case["case_name"], r[0], r[1]) for r in preview.select("rank", as_json).collect()]
+
+
 @dataclass
 class SuiteRun:
-    """Outcome of one suite run: check rows and one verdict per case."""
+    """Outcome of one suite run: check rows, one verdict per case and, when
+    asked for, bounded evidence previews (one JSON text per preview row)."""
     checks: DataFrame
     verdicts: DataFrame
+    evidence: DataFrame | None = None
 
 
 def _run_one(spark: SparkSession, case, locator, cells: DataFrame) -> list[tuple]:
@@ -223,14 +283,26 @@ def run_cases(spark: SparkSession, cases: list, locator: DatasetLocator, cells:
         return list(pool.map(one, cases))
 
 
-def run_suite(spark: SparkSession, suite: DataFrame, locator: DatasetLocator, cells: DataFrame) -> SuiteRun:
-    """Run every selected case of ``suite`` (raw sheet rows)."""
+def run_suite(spark: SparkSession, suite: DataFrame, locator: DatasetLocator, cells: DataFrame,
+              evidence: bool = False) -> SuiteRun:
+    """Run every selected case of ``suite`` (raw sheet rows).
+
+    With ``evidence``, each runnable case that passed or failed also gets a
+    bounded preview (see :func:`case_evidence`).
+    """
     # The suite is control data: one small row per case.
     cases = select_cases(suite).orderBy("row_no").collect()
-    done = run_cases(spark, cases, locator, cells)
+    sides = SideCache(locator)
+    done = run_cases(spark, cases, sides, cells)
     checks = [r for _, rows_ in done for r in rows_]
     verdicts = [v for v, _ in done]
-    return SuiteRun(spark.createDataFrame(checks, RESULT_SCHEMA), spark.createDataFrame(verdicts, VERDICT_SCHEMA))
+    shown = None
+    if evidence:
+        previews = [row for case, (verdict, _) in zip(cases, done) if verdict[3] in (PASS, FAIL)
+                    for row in _evidence_rows(spark, case, sides, cells, verdict[3])]
+        shown = spark.createDataFrame(previews, EVIDENCE_SCHEMA)
+    return SuiteRun(spark.createDataFrame(checks, RESULT_SCHEMA), spark.createDataFrame(verdicts, VERDICT_SCHEMA),
+                    shown)
 
 
 def suite_summary(verdicts: DataFrame) -> DataFrame:

@@ -118,3 +118,17 @@ def test_sql_validation_needs_no_data(spark, world):
     got = {r.case_name: r.valid for r in suite.validate_suite_sql(spark, sheet, locator).collect()}
     assert got["sql_rows"] and got["compare_sql"] and got["dups"]
     assert not got["bad_column"] and not got["drop"]
+
+
+def test_evidence_previews_are_bounded_and_explain_failures(spark, world):
+    sheet, locator, cells, _ = world
+    run = suite.run_suite(spark, sheet, locator, cells, evidence=True)
+    ev = run.evidence.collect()
+    by_case = {}
+    for r in ev:
+        by_case.setdefault(r.case_name, []).append(r)
+    assert all(len(v) <= 20 for v in by_case.values())
+    compare = sorted(by_case["compare"], key=lambda r: r.rank)
+    assert [r.rank for r in compare] == [1, 2]
+    assert '"k":2' in compare[0].row and '"k":3' in compare[1].row
+    assert "bad_column" not in by_case and "dups_no_sql" not in by_case
