@@ -298,9 +298,10 @@ def run_suite(spark: SparkSession, suite: DataFrame, locator: DatasetLocator, ce
     verdicts = [v for v, _ in done]
     shown = None
     if evidence:
-        previews = [row for case, (verdict, _) in zip(cases, done) if verdict[3] in (PASS, FAIL)
-                    for row in _evidence_rows(spark, case, sides, cells, verdict[3])]
-        shown = spark.createDataFrame(previews, EVIDENCE_SCHEMA)
+        decided = [(case, verdict[3]) for case, (verdict, _) in zip(cases, done) if verdict[3] in (PASS, FAIL)]
+        with ThreadPoolExecutor(max_workers=CONCURRENT_CASES) as pool:
+            found = list(pool.map(lambda cv: _evidence_rows(spark, cv[0], sides, cells, cv[1]), decided))
+        shown = spark.createDataFrame([row for rows_ in found for row in rows_], EVIDENCE_SCHEMA)
     return SuiteRun(spark.createDataFrame(checks, RESULT_SCHEMA), spark.createDataFrame(verdicts, VERDICT_SCHEMA),
                     shown)
 
