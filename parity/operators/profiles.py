@@ -115,14 +115,18 @@ def value_frequency_diff(source: DataFrame, target: DataFrame, columns: list[str
 def approx_distinct(df: DataFrame, columns: dict[str, Column], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-NULL values per column, in one pass.
 
-    With ``rsd=0.01`` the relative standard error is 1%, so an estimate lies
-    within 5% of the exact count with overwhelming probability.
+    Values are unpivoted to ``(column, text)`` and one sketch per column is
+    kept, so each task holds one small sketch per column and only sketches
+    are shuffled. With ``rsd=0.01`` the relative standard error is 1%, so an
+    estimate lies within 5% of the exact count with overwhelming probability.
     """
-    one = df.agg(*[F.approx_count_distinct(e, rsd).cast("double").alias(f"__{i}")
-                   for i, e in enumerate(columns.values())])
-    arr = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"__{i}").alias("v"))
-                    for i, n in enumerate(columns)])
-    return one.select(F.inline(arr))
+    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), e.cast("string").alias("x"))
+                      for n, e in columns.items()])
+    est = df.select(F.inline(pairs)).groupBy("column_name").agg(
+        F.approx_count_distinct("x", rsd).cast("double").alias("v"))
+    names = df.sparkSession.createDataFrame([(n,) for n in columns], "column_name string")
+    # One row per requested column, 0 when a column holds only NULLs.
+    return F.broadcast(names).join(est, "column_name", "left").fillna({"v": 0.0})
 
 
 def approx_quantiles(df: DataFrame, value: Column, qs: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -400,8 +400,9 @@ def approx_distinct_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     s, t = load(spark, tables_dir)
     cols = {"pol_number": trimmed_key(), "holder_name": F.col("holder_name"),
             "agent_code": F.col("agent_code"), "coverage_code": F.col("coverage_code")}
-    a = profiles.approx_distinct(s, cols).withColumnRenamed("v", "source_distinct")
-    b = profiles.approx_distinct(t, cols).withColumnRenamed("v", "target_distinct")
+    # A 2% standard error keeps each estimate within 5% with about 99% probability.
+    a = profiles.approx_distinct(s, cols, rsd=0.02).withColumnRenamed("v", "source_distinct")
+    b = profiles.approx_distinct(t, cols, rsd=0.02).withColumnRenamed("v", "target_distinct")
     return a.join(b, "column_name")
 
 
