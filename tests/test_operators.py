@@ -301,3 +301,17 @@ def test_difference_evidence_equals_preview_of_full_difference(spark):
     full = [tuple(r) for r in rows.evidence_sample(rows.missing_rows(s, t), rows=20, width=2).collect()]
     fast = [tuple(r) for r in rows.difference_evidence(s, t, rows=20, width=2).collect()]
     assert fast == full and len(fast) == 20
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3)), min_size=0, max_size=15),
+       st.integers(1, 5))
+def test_verdicts_ignore_order_and_partitioning(spark, data, parts):
+    s = spark.createDataFrame(data, PAIR)
+    t = spark.createDataFrame(list(reversed(data)), PAIR).repartition(parts)
+
+    def verdicts(a, b):
+        return [tuple(r) for r in counts.row_count_check(a, b, "p").unionByName(
+            counts.duplicate_count_check(a, b, "p")).unionByName(rows.table_compare_check(a, b, "p")).collect()]
+    assert all(v[2] == "PASS" for v in verdicts(s, t))
+    assert verdicts(s, s) == verdicts(s, t)

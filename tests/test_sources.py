@@ -88,3 +88,33 @@ def test_workbook_scan_reads_cells_in_order_with_header_records(spark):
     assert got[("Other", 2)] == (["rich text"], None)
     assert ("Sheet1", 3) not in got
     assert column_index("AA") == 26
+
+
+def test_customer_round_trips_through_xml_and_workbooks(spark):
+    from tests.conftest import tables_dir
+    customers = spark.read.parquet(f"{tables_dir('sf0.001')}/customer.parquet")
+    # Policy-shaped XML built from customer rows, split over one file per market segment.
+    policy = F.concat(F.lit("<Policy><PolNumber>"), F.col("c_custkey").cast("string"),
+                      F.lit("</PolNumber><LineOfBusiness>"), F.col("c_mktsegment"),
+                      F.lit("</LineOfBusiness></Policy>"))
+    bodies = customers.groupBy("c_mktsegment").agg(
+        F.concat(F.lit("<Extract>"), F.array_join(F.collect_list(policy), ""), F.lit("</Extract>")).alias("body"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/xml"
+    bodies.select(F.col("c_mktsegment").alias("seg"), "body").write.partitionBy("seg").text(folder)
+    back = sorted((tuple(r) for r in xml_scan(spark, folder).collect()), key=repr)
+    want = sorted(((str(r.c_custkey), r.c_mktsegment) for r in customers.collect()), key=repr)
+    assert back == want
+
+    books = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    by_segment = {}
+    for r in customers.select("c_mktsegment", "c_custkey", "c_name").collect():
+        by_segment.setdefault(r.c_mktsegment, []).append(r)
+    for seg, rows_ in by_segment.items():
+        body = "".join(f'<row r="{i + 1}"><c r="A{i + 1}" t="inlineStr"><is><t>{r.c_custkey}</t></is></c>'
+                       f'<c r="B{i + 1}" t="inlineStr"><is><t>{r.c_name}</t></is></c></row>'
+                       for i, r in enumerate(rows_))
+        _xlsx(f"{books}/{seg}.xlsx", {"Customers": body})
+    scanned = workbook_scan(spark, books)
+    assert scanned.select("path").distinct().count() == len(by_segment)
+    got = sorted((tuple(r.cells) for r in scanned.collect()), key=repr)
+    assert got == sorted(((str(r.c_custkey), r.c_name) for rows_ in by_segment.values() for r in rows_), key=repr)
