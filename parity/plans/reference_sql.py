@@ -429,3 +429,36 @@ FROM d ORDER BY rank LIMIT 20
 POLICY_SURPLUS_ROWS_SQL = "WITH " + _NORMALIZED + """
 SELECT * FROM nt EXCEPT ALL SELECT * FROM ns
 """
+
+# Rows behind the watermark: the greatest update time of rows extracted
+# strictly earlier, minus 24 hours.
+LATE_ROWS_SQL = """
+WITH w AS (
+  SELECT *, max(updated_at) OVER (ORDER BY extracted_at
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS seen
+  FROM policy_src
+)
+SELECT pol_number, line_no, updated_at, extracted_at FROM w WHERE updated_at < seen - INTERVAL 24 HOUR
+"""
+
+MISSING_KEYS_SQL = """
+SELECT trim(s.pol_number) AS pol_number, s.line_no, count(*) AS source_rows
+FROM policy_src s
+WHERE s.pol_number IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM policy_tgt t WHERE trim(t.pol_number) = trim(s.pol_number) AND t.line_no = s.line_no)
+GROUP BY 1, 2
+"""
+
+COLUMN_NAME_DIFF_SQL = """
+WITH c AS (
+  SELECT CASE WHEN table_name LIKE 'policy%' THEN 'policy' ELSE 'survey' END AS dataset,
+         CASE WHEN table_name LIKE '%_src' THEN 'source' ELSE 'target' END AS side,
+         lower(column_name) AS column_name
+  FROM information_schema.columns
+  WHERE table_name IN ('policy_src', 'policy_tgt', 'survey_src', 'survey_tgt')
+), s AS (SELECT DISTINCT dataset, column_name FROM c WHERE side = 'source'),
+   t AS (SELECT DISTINCT dataset, column_name FROM c WHERE side = 'target')
+SELECT dataset, column_name, 'source' AS only_in FROM (SELECT * FROM s EXCEPT SELECT * FROM t)
+UNION ALL
+SELECT dataset, column_name, 'target' FROM (SELECT * FROM t EXCEPT SELECT * FROM s)
+"""

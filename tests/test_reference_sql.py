@@ -5,9 +5,23 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from parity.plans import checks, policy, reference_sql as ref, schema, survey
+from parity.plans.tables import read_table
+from parity.streaming import late, reconcile
 from tests.conftest import assert_matches_sql, duck_for, tables_dir
 
+
+def late_rows(spark, folder):
+    return late.late_rows(read_table(spark, folder, "policy_src"))
+
+
+def missing_keys(spark, folder):
+    keys = {"pol_number": F.trim("pol_number"), "line_no": F.col("line_no").cast("bigint")}
+    delivered = read_table(spark, folder, "policy_tgt").select(*[e.alias(n) for n, e in keys.items()])
+    return reconcile.missing_keys(read_table(spark, folder, "policy_src"), keys, delivered)
+
 CASES = [
     (policy.group_count_reconcile, ref.GROUP_COUNT_RECONCILE_SQL),
     (policy.daily_count_reconcile, ref.DAILY_COUNT_RECONCILE_SQL),
@@ -44,6 +58,9 @@ CASES = [
     (checks.sql_each_side, ref.SQL_EACH_SIDE_SQL),
     (checks.sql_compare_rows, ref.SQL_COMPARE_ROWS_SQL),
     (schema.contract_table, ref.CONTRACT_TABLE_SQL),
+    (schema.column_name_diff, ref.COLUMN_NAME_DIFF_SQL),
+    (late_rows, ref.LATE_ROWS_SQL),
+    (missing_keys, ref.MISSING_KEYS_SQL),
 ]
 
 
