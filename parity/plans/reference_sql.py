@@ -462,3 +462,20 @@ SELECT dataset, column_name, 'source' AS only_in FROM (SELECT * FROM s EXCEPT SE
 UNION ALL
 SELECT dataset, column_name, 'target' FROM (SELECT * FROM t EXCEPT SELECT * FROM s)
 """
+
+SCHEMA_CATALOG_SQL = r"""
+WITH c AS (
+  SELECT CASE WHEN table_name LIKE 'policy%' THEN 'policy' WHEN table_name LIKE 'survey%' THEN 'survey'
+              ELSE 'sheets' END AS dataset,
+         CASE WHEN table_name IN ('policy_src', 'survey_src', 'suite_cases') THEN 'source' ELSE 'target' END AS side,
+         CAST(ordinal_position AS BIGINT) AS ordinal, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double'
+                        ELSE lower(data_type) END AS data_type,
+         is_nullable = 'YES' AS nullable
+  FROM information_schema.columns
+  WHERE table_name IN ('policy_src', 'policy_tgt', 'survey_src', 'survey_tgt', 'suite_cases', 'contract_cells')
+)
+SELECT dataset, side, ordinal, column_name, data_type, regexp_extract(data_type, '^([^(<]*)', 1) AS base_type, nullable
+FROM c
+"""

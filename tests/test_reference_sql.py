@@ -59,6 +59,7 @@ CASES = [
     (checks.sql_compare_rows, ref.SQL_COMPARE_ROWS_SQL),
     (schema.contract_table, ref.CONTRACT_TABLE_SQL),
     (schema.column_name_diff, ref.COLUMN_NAME_DIFF_SQL),
+    (schema.schema_catalog, ref.SCHEMA_CATALOG_SQL),
     (late_rows, ref.LATE_ROWS_SQL),
     (missing_keys, ref.MISSING_KEYS_SQL),
 ]
