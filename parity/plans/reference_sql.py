@@ -479,3 +479,50 @@ WITH c AS (
 SELECT dataset, side, ordinal, column_name, data_type, regexp_extract(data_type, '^([^(<]*)', 1) AS base_type, nullable
 FROM c
 """
+
+# Column layouts of the policy and survey sides, as (name, kind) in table order.
+_POLICY_SRC = [("pol_number", "text"), ("line_no", "int"), ("line_of_business", "text"), ("coverage_code", "text"),
+               ("holder_name", "text"), ("state", "text"), ("premium", "text"), ("effective_date", "text"),
+               ("status", "text"), ("agent_code", "text"), ("updated_at", "ts"), ("extracted_at", "ts"),
+               ("remarks", "text")]
+_POLICY_TGT = [("pol_number", "text"), ("line_no", "int"), ("line_of_business", "text"), ("coverage_code", "text"),
+               ("holder_name", "text"), ("state", "text"), ("premium", "decimal"), ("effective_date", "date"),
+               ("status", "text"), ("agent_code", "text"), ("updated_at", "ts"), ("loaded_at", "ts"),
+               ("remarks", "text")]
+_SURVEY = [("Timestamp", "text"), ("Age", "int")] + [(c, "text") for c in _SURVEY_TEXT] + [("newcol", "text")]
+_SURVEY_TGT = _SURVEY[:-1] + [("newcol", "int")]
+
+
+def _as_text(col: str, kind: str) -> str:
+    if kind == "ts":
+        return f"strftime({col}, '%Y-%m-%d %H:%M:%S.%f')"
+    if kind == "date":
+        return f"strftime({col}, '%Y-%m-%d')"
+    return f"CAST({col} AS VARCHAR)"
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{side}' AS side, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, "
+    f"{_as_text(f'min({c})', k)} AS min_value, {_as_text(f'max({c})', k)} AS max_value FROM {table}"
+    for side, table, layout in (("source", "policy_src", _POLICY_SRC), ("target", "policy_tgt", _POLICY_TGT))
+    for c, k in layout)
+
+
+def _null_counts(dataset: str, side: str, table: str, layout: list) -> str:
+    parts = []
+    for c, k in layout:
+        q = f'"{c}"'
+        blanks = f"count_if(regexp_full_match({q}, '\\s*'))" if k == "text" else "0"
+        na = f"count_if(trim({q}) = 'NA')" if k == "text" else "0"
+        parts.append(f"SELECT '{dataset}' AS dataset, '{side}' AS side, '{c}' AS column_name, count(*) AS rows, "
+                     f"count(*) - count({q}) AS nulls, CAST({blanks} AS BIGINT) AS blanks, "
+                     f"CAST({na} AS BIGINT) AS na_text FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join([
+    _null_counts("policy", "source", "policy_src", _POLICY_SRC),
+    _null_counts("policy", "target", "policy_tgt", _POLICY_TGT),
+    _null_counts("survey", "source", "survey_src", _SURVEY),
+    _null_counts("survey", "target", "survey_tgt", _SURVEY_TGT),
+])

@@ -60,6 +60,8 @@ CASES = [
     (schema.contract_table, ref.CONTRACT_TABLE_SQL),
     (schema.column_name_diff, ref.COLUMN_NAME_DIFF_SQL),
     (schema.schema_catalog, ref.SCHEMA_CATALOG_SQL),
+    (policy.column_profile, ref.COLUMN_PROFILE_SQL),
+    (checks.null_profile, ref.NULL_PROFILE_SQL),
     (late_rows, ref.LATE_ROWS_SQL),
     (missing_keys, ref.MISSING_KEYS_SQL),
 ]
