@@ -526,3 +526,24 @@ NULL_PROFILE_SQL = " UNION ALL ".join([
     _null_counts("survey", "source", "survey_src", _SURVEY),
     _null_counts("survey", "target", "survey_tgt", _SURVEY_TGT),
 ])
+
+
+def _schema_equality(case_name: str, source: str, target: str) -> str:
+    cols = ("SELECT ordinal_position AS ord, column_name AS name, data_type AS dt, is_nullable AS nl "
+            "FROM information_schema.columns WHERE table_name = '{}'")
+    return f"""
+SELECT '{case_name}' AS case_name, 'schema_equality' AS check_name,
+       CASE WHEN count_if(NOT same) = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+       count(s_ord) AS source_value, count(t_ord) AS target_value, count_if(NOT same) AS diff_count
+FROM (
+  SELECT s.ord AS s_ord, t.ord AS t_ord,
+         coalesce(s.name = t.name AND s.dt = t.dt AND s.nl = t.nl, false) AS same
+  FROM ({cols.format(source)}) s FULL OUTER JOIN ({cols.format(target)}) t ON s.ord = t.ord
+)"""
+
+
+SCHEMA_EQUALITY_CHECK_SQL = " UNION ALL ".join([
+    _schema_equality("policy", "policy_src", "policy_tgt"),
+    _schema_equality("survey", "survey_src", "survey_tgt"),
+    _schema_equality("policy_self", "policy_tgt", "policy_tgt"),
+])

@@ -62,6 +62,7 @@ CASES = [
     (schema.schema_catalog, ref.SCHEMA_CATALOG_SQL),
     (policy.column_profile, ref.COLUMN_PROFILE_SQL),
     (checks.null_profile, ref.NULL_PROFILE_SQL),
+    (schema.schema_equality_check, ref.SCHEMA_EQUALITY_CHECK_SQL),
     (late_rows, ref.LATE_ROWS_SQL),
     (missing_keys, ref.MISSING_KEYS_SQL),
 ]
