@@ -109,7 +109,7 @@ def sql_count_check(source: DataFrame, target: DataFrame, sql: str, name: str =
 
 def sql_cardinality_check(source: DataFrame, target: DataFrame, sql: str,
                           name: str = "pair") -> DataFrame:
-    """Legacy rule: compare how many rows a user query returns on each side.
+    """Compare how many rows a user query returns on each side, whatever their values.
 
     The row counts are taken inside one Spark plan per side; the values in
     the rows do not matter. A failing query gives ERROR.

@@ -84,7 +84,8 @@ def quarantine(df: DataFrame, contract_rows: list[tuple[str, str, str]], out_pat
     ``quarantine``) in one pass; returns the quarantined rows read back."""
     flagged = flag_rows(df, contract_rows)
     verdict = F.when(F.size("bad_columns") > 0, "quarantine").otherwise("clean")
-    flagged.withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict").parquet(out_path)
+    # A new folder: the write fails rather than replace anything already at out_path.
+    flagged.withColumn("verdict", verdict).write.mode("error").partitionBy("verdict").parquet(out_path)
     spark = df.sparkSession
     try:
         return spark.read.parquet(f"{out_path.rstrip('/')}/verdict=quarantine")

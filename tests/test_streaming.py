@@ -45,7 +45,7 @@ def test_group_counts_survive_restarts(spark):
     for _ in _land(spark, rows, landing, 4):
         stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
         reconcile.stream_group_counts(stream, source, F.col("g"), "g", out, ck).awaitTermination()
-    got = {r.g: (r.source_rows, r.target_rows) for r in spark.read.parquet(out).collect()}
+    got = {r.g: (r.source_rows, r.target_rows) for r in reconcile.latest_result(spark, out).collect()}
     src, tgt = Counter(r[1] for r in rows[:30]), Counter(r[1] for r in rows)
     assert got == {g: (src.get(g, 0), tgt.get(g, 0)) for g in set(src) | set(tgt)}
 

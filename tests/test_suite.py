@@ -17,7 +17,7 @@ SUITE = ("row_no bigint, run_flag string, testcase_name string, action string, s
 ROWS = [
     (2, "Y", "rows", "RowCount", "parquet", "src", "PARQUET", "tgt", None),
     (3, "Y", "sql_rows", "RowCount", "parquet", "src", "parquet", "tgt", " select count(1) from table where k > 1 ; "),
-    (4, "Y", "legacy", "ResultCount", "parquet", "src", "parquet", "tgt", "select k from table"),
+    (4, "Y", "rows_returned", "ResultCount", "parquet", "src", "parquet", "tgt", "select k from table"),
     (5, "Y", "dups", "DupCount", "parquet", "src", "parquet", "tgt", "select k, count(*) from table group by k having count(*) > 1"),
     (6, "Y", "dups_no_sql", "DupCount", "parquet", "src", "parquet", "tgt", "  "),
     (7, "Y", "cols", "ColCount", "csv", "src", "parquet", "tgt", None),
@@ -67,7 +67,7 @@ def test_run_suite_statuses_and_isolation(spark, world):
     run = suite.run_suite(spark, sheet, locator, cells)
     status = {r.case_name: r.status for r in run.verdicts.collect()}
     assert status == {
-        "rows": "FAIL", "sql_rows": "FAIL", "legacy": "FAIL", "dups": "FAIL", "dups_no_sql": "SKIPPED",
+        "rows": "FAIL", "sql_rows": "FAIL", "rows_returned": "FAIL", "dups": "FAIL", "dups_no_sql": "SKIPPED",
         "cols": "PASS", "contract": "PASS", "schemas": "PASS", "compare": "FAIL", "compare_sql": "FAIL",
         "bad_column": "ERROR", "bad_action": "ERROR", "bad_format": "ERROR", "no_target": "SKIPPED",
         "drop": "ERROR"}
