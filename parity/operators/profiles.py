@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, StringType, TimestampNTZType, TimestampType)
+from pyspark.sql.types import DateType, DecimalType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.window import Window
+
+from parity.operators.keyed import attach_scalar
 
 
 def _q(c: str) -> Column:
@@ -150,8 +153,6 @@ def top_keys(df: DataFrame, key: Column, k: int = 10) -> DataFrame:
     counts = df.select(key.alias("key")).where(F.col("key").isNotNull()) \
         .groupBy("key").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     top = counts.orderBy(F.col("rows").desc(), F.col("key").asc()).limit(k)
-    from parity.operators.keyed import attach_scalar
-    from pyspark.sql.window import Window
     top = attach_scalar(top, total, "all_rows")
     rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("key").asc())).cast("int")
     return top.select(rank.alias("rank"), "key", "rows", (F.col("rows") / F.col("all_rows")).alias("share"))

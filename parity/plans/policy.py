@@ -12,16 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from parity.functions.hashing import row_hashes
 from parity.functions.text import (clean_text, fold_text, group_label, micros_between, nfc,
                                    parse_amount, parse_us_date)
-from parity.operators import keyed, profiles
+from parity.operators import keyed, linkage, profiles
 from parity.operators.counts import duplicate_count_check, row_count_check
 from parity.operators.groups import group_count_reconcile as _group_counts
 from parity.operators.groups import measure_reconcile
 from parity.operators.groups import rollup_measure_reconcile as _rollup
-from parity.operators.rows import aligned_compare_check, missing_rows, replicate
-from parity.operators.schemas import schema_catalog, schema_equality_check, column_count_check
-from parity.plans.tables import read_table
+from parity.operators.keys import candidate_keys
+from parity.operators.mapping import column_mapping
+from parity.operators.quarantine import quarantine
+from parity.operators.rows import (SURPLUS, align_by_position, aligned_compare_check, difference_evidence,
+                                   missing_rows, replicate, signed_counts)
+from parity.operators.sampling import sampled_mismatch_rate as estimate_mismatch_rate
+from parity.operators.schemas import column_count_check, contract_table, schema_catalog, schema_equality_check
+from parity.plans import survey
+from parity.plans.tables import read_table, work_dir
 from parity.results import union_all
 
 SOURCE, TARGET = "policy_src", "policy_tgt"
@@ -299,7 +306,6 @@ def near_match_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidate is chosen by a ``min`` over (negated similarity, differing
     columns) and each missing copy gets its row back by replication.
     """
-    from parity.operators.rows import SURPLUS, signed_counts
     s, t = normalized_pair(spark, tables_dir)
     cols = NORMALIZED_COLUMNS
     # One signed aggregate gives both directions: missing rows (surplus > 0,
@@ -422,7 +428,6 @@ def approx_premium_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evidence_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 20 rows (by the first five columns) of source minus target,
     compared by position with types aligned."""
-    from parity.operators.rows import align_by_position, difference_evidence
     s, t = load(spark, tables_dir)
     s, t, _ = align_by_position(s, t)
     return difference_evidence(s, t, rows=20, width=5)
@@ -453,9 +458,6 @@ def contract_cast_quarantine(spark: SparkSession, tables_dir: str, out_path: str
     Passed rows and quarantined rows are written in one pass to
     ``out_path`` (by ``verdict``); the quarantined rows are returned.
     """
-    from parity.operators.quarantine import quarantine
-    from parity.operators.schemas import contract_table
-    from parity.plans.tables import work_dir
     cells = read_table(spark, tables_dir, "contract_cells").where(F.col("sheet") == TARGET_CONTRACT_SHEET)
     # A contract sheet is control data: one short row per declared column.
     rows = [(r["column_name"], r["declared_type"], r["base_type"])
@@ -467,9 +469,8 @@ def contract_cast_quarantine(spark: SparkSession, tables_dir: str, out_path: str
 
 def sampled_mismatch_rate(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
     """Share of normalized source lines with no equal target line, estimated from a sample."""
-    from parity.operators.sampling import sampled_mismatch_rate as estimate
     s, t = normalized_pair(spark, tables_dir)
-    return estimate(s, t, seed=seed)
+    return estimate_mismatch_rate(s, t, seed=seed)
 
 
 def bucket_fingerprint_diff(spark: SparkSession, tables_dir: str, buckets: int = 1024) -> DataFrame:
@@ -478,7 +479,6 @@ def bucket_fingerprint_diff(spark: SparkSession, tables_dir: str, buckets: int =
     Each side is folded to (count, two 64-bit hash sums) per bucket in one
     aggregation; only buckets, never rows, are compared.
     """
-    from parity.functions.hashing import row_hashes
     s, t = normalized_pair(spark, tables_dir)
     h1, h2 = row_hashes(NORMALIZED_COLUMNS)
     bucket = F.pmod(F.col("line_no"), F.lit(buckets)).cast("int")
@@ -501,14 +501,11 @@ def bucket_fingerprint_diff(spark: SparkSession, tables_dir: str, buckets: int =
 
 def candidate_key_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimal column sets (up to three columns) identifying policy_tgt rows."""
-    from parity.operators.keys import candidate_keys
     return candidate_keys(read_table(spark, tables_dir, TARGET), max_size=3)
 
 
 def column_mapping_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed source-to-target column correspondences of both pairs, from values."""
-    from parity.operators.mapping import column_mapping
-    from parity.plans import survey
     ps, pt = load(spark, tables_dir)
     ss, st = survey.load(spark, tables_dir)
     return column_mapping(spark, ps, pt, "policy").unionByName(column_mapping(spark, ss, st, "survey"))
@@ -570,7 +567,6 @@ def record_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields that disagree, whether the pair is linked (probability >= 0.5),
     and how many source rows carry that line.
     """
-    from parity.operators import linkage
     s, t = normalized_pair(spark, tables_dir)
     s = s.where(F.col("pol_number").isNotNull())
     cmp = keyed.keyed_comparison(s, t, KEY, COMPARED_COLUMNS, "updated_at")
