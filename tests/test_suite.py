@@ -132,3 +132,15 @@ def test_evidence_previews_are_bounded_and_explain_failures(spark, world):
     assert [r.rank for r in compare] == [1, 2]
     assert '"k":2' in compare[0].row and '"k":3' in compare[1].row
     assert "bad_column" not in by_case and "dups_no_sql" not in by_case
+
+
+def test_command_line_runs_a_suite_and_stores_results(spark, world):
+    from parity.cli import main
+    sheet, _, cells, folder = world
+    sheet.write.parquet(f"{folder}/suite_cases.parquet")
+    cells.write.parquet(f"{folder}/contract_cells.parquet")
+    code = main(["suite", "--tables", folder, "--csv-root", f"{folder}/csv", "--results", f"{folder}/cli-results",
+                 "--run-id", "r9"])
+    assert code == 1
+    stored = spark.read.parquet(f"{folder}/cli-results")
+    assert stored.where("run_id = 'r9'").select("case_name").distinct().count() == 15
