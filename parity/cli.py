@@ -68,6 +68,7 @@ def run_suite_command(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv``, run the command and return the process exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("parity").getOrCreate()
     ok = run_suite_command(spark, args)

@@ -15,6 +15,7 @@ _NON_ASCII = "[^\\x00-\\x7F]"
 
 
 def col_of(c: str | Column) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -74,6 +75,7 @@ def parse_us_date(c: str | Column) -> Column:
 
 
 def date_is_valid(c: str | Column) -> Column:
+    """True when the text is NULL or a real calendar date written ``M/d/yyyy``."""
     c = col_of(c)
     return c.isNull() | parse_us_date(c).isNotNull()
 

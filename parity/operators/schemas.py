@@ -36,6 +36,7 @@ def _base(data_type: str) -> str:
 
 
 def schema_rows(dataset: str, side: str, schema: StructType) -> list[tuple]:
+    """Catalog rows of one side's top-level fields, in order."""
     rows = []
     for i, field in enumerate(schema.fields, start=1):
         data_type = field.dataType.simpleString()

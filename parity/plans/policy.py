@@ -43,6 +43,7 @@ KEY = ["pol_number", "line_no"]
 
 
 def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The policy source and target tables as stored."""
     return read_table(spark, tables_dir, SOURCE), read_table(spark, tables_dir, TARGET)
 
 
@@ -72,11 +73,13 @@ def normalize(df: DataFrame, is_source: bool) -> DataFrame:
 
 
 def normalized_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both policy sides in comparable form (see :func:`normalize`)."""
     s, t = load(spark, tables_dir)
     return normalize(s, True), normalize(t, False)
 
 
 def trimmed_key(c: str = "pol_number") -> Column:
+    """The policy number without surrounding spaces, as keys compare it."""
     return F.trim(F.col(c))
 
 

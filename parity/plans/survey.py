@@ -22,6 +22,7 @@ SOURCE, TARGET = "survey_src", "survey_tgt"
 
 
 def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The survey source and target tables as stored."""
     return read_table(spark, tables_dir, SOURCE), read_table(spark, tables_dir, TARGET)
 
 

@@ -34,6 +34,7 @@ def xml_scan(spark: SparkSession, path: str, row_tag: str = "Policy", schema=POL
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files; filters and column selection reach the scan."""
     return spark.read.parquet(path)
 
 
