@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parity.functions.hashing import SECOND_HASH_SALT
+from parity.workspace import checkpoint_root
 
 
 def _column_hashes(cols: list[str], salt: str | None) -> Column:
@@ -78,6 +79,10 @@ def candidate_keys(df: DataFrame, max_size: int = 3, rsd: float = 0.05, margin:
     if repeated or n == 0:
         return empty
     hashed = df.select(_column_hashes(cols, None).alias("h1"), _column_hashes(cols, SECOND_HASH_SALT).alias("h2"))
+    # Every level rescans the hashes: materialize them once (reliably, in the
+    # session's checkpoint folder) instead of re-reading and re-hashing the table.
+    checkpoint_root(df.sparkSession)
+    hashed = hashed.checkpoint()
     sets = [tuple(i + 1 for i in s) for k in range(1, max_size + 1) for s in combinations(range(len(cols)), k)]
 
     screened = hashed.select(F.inline(_set_hashes("h1", sets, max_size, "h")))

@@ -28,7 +28,7 @@ from parity.operators.rows import (SURPLUS, align_by_position, aligned_compare_c
 from parity.operators.sampling import sampled_mismatch_rate as estimate_mismatch_rate
 from parity.operators.schemas import column_count_check, contract_table, schema_catalog, schema_equality_check
 from parity.plans import survey
-from parity.plans.tables import read_table, work_dir
+from parity.plans.tables import checkpoint_root, read_table, work_dir
 from parity.results import union_all
 
 SOURCE, TARGET = "policy_src", "policy_tgt"
@@ -572,7 +572,9 @@ def record_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     s, t = normalized_pair(spark, tables_dir)
     s = s.where(F.col("pol_number").isNotNull())
-    cmp = keyed.keyed_comparison(s, t, KEY, COMPARED_COLUMNS, "updated_at")
+    # The comparison feeds four actions; materialize it once in the checkpoint folder.
+    checkpoint_root(spark)
+    cmp = keyed.keyed_comparison(s, t, KEY, COMPARED_COLUMNS, "updated_at").checkpoint()
     matched = cmp.where(F.col("outcome").isin("changed", "same")).select(
         *[F.col("s_row")[c].alias("s_" + c) for c in COMPARED_COLUMNS],
         *[F.col("t_row")[c].alias("t_" + c) for c in COMPARED_COLUMNS])

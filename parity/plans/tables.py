@@ -1,39 +1,14 @@
-"""Locating the tables a job reads and the folder it may write to."""
+"""Locating the tables a job reads (and, re-exported, the folder it may write to)."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from parity.workspace import checkpoint_root, work_dir
+
+__all__ = ["read_table", "checkpoint_root", "work_dir"]
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs keep their intermediate tables and stream progress there. When the
-    session names none (a local session, as in tests), a fresh folder is made
-    and registered as the session's checkpoint directory.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="parity-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
-
-
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
