@@ -62,7 +62,8 @@ def validity(col: Column, actual: DataType, base_type: str, declared: str) -> Co
 
 
 def flag_rows(df: DataFrame, contract_rows: list[tuple[str, str, str]]) -> DataFrame:
-    """Add ``bad_columns``: sorted names of columns whose value fails its declared type.
+    """Add ``bad_columns`` (sorted names of columns whose value fails its
+    declared type) and ``reasons`` (one text per failing column).
 
     ``contract_rows`` holds ``(column_name, declared_type, base_type)``;
     names the data lacks are ignored.
@@ -74,9 +75,12 @@ def flag_rows(df: DataFrame, contract_rows: list[tuple[str, str, str]]) -> DataF
             v = validity(F.col(f"`{name}`"), types[name], base, declared)
             if v is not None:
                 tests[name] = v
-    bad = F.array_compact(F.array(*[F.when(~tests[n], F.lit(n)) for n in sorted(tests)])) if tests \
-        else F.array().cast("array<string>")
-    return df.withColumn("bad_columns", bad)
+    declared = {name: text for name, text, _ in contract_rows}
+    none = F.array().cast("array<string>")
+    bad = F.array_compact(F.array(*[F.when(~tests[n], F.lit(n)) for n in sorted(tests)])) if tests else none
+    reasons = F.array_compact(F.array(*[F.when(~tests[n], F.lit(f"{n}: value cannot take {declared[n]}"))
+                                        for n in sorted(tests)])) if tests else none
+    return df.withColumn("bad_columns", bad).withColumn("reasons", reasons)
 
 
 def quarantine(df: DataFrame, contract_rows: list[tuple[str, str, str]], out_path: str) -> DataFrame:

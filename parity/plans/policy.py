@@ -29,6 +29,7 @@ from parity.operators.sampling import sampled_mismatch_rate as estimate_mismatch
 from parity.operators.schemas import column_count_check, contract_table, schema_catalog, schema_equality_check
 from parity.plans import survey
 from parity.plans.tables import checkpoint_root, read_table, work_dir
+from parity.workspace import state_dir
 from parity.results import union_all
 
 SOURCE, TARGET = "policy_src", "policy_tgt"
@@ -268,14 +269,15 @@ def incremental_window_reconcile(spark: SparkSession, tables_dir: str,
                                  state_path: str | None = None) -> DataFrame:
     """Keys per outcome among policy lines changed within ``window``.
 
-    When ``state_path`` is given, the reconciled window is appended there so
-    the next run can start where this one ended (see :func:`next_window_start`).
+    The reconciled window is appended to ``state_path`` (by default a stable
+    folder under the checkpoint directory) so the next run can start where
+    this one ended (see :func:`next_window_start`).
     """
     start, end = window
     counts = keyed.outcome_counts(keyed_comparison(spark, tables_dir, start, end))
-    if state_path is not None:
-        mark = spark.createDataFrame([(start, end)], "window_start timestamp_ntz, window_end timestamp_ntz")
-        mark.withColumn("reconciled_at", F.current_timestamp()).write.mode("append").parquet(state_path)
+    state_path = state_path or state_dir(spark, "incremental-window")
+    mark = spark.createDataFrame([(start, end)], "window_start timestamp_ntz, window_end timestamp_ntz")
+    mark.withColumn("reconciled_at", F.current_timestamp()).write.mode("append").parquet(state_path)
     return counts
 
 

@@ -28,6 +28,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder for state that later runs read back (``<checkpoint dir>/parity-state/<name>``).
+
+    It sits under the configured ``spark.checkpoint.dir`` itself, not under
+    this session's own sub-folder, so the next session finds it.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/parity-state/{name}"
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
