@@ -29,6 +29,8 @@ from parity.operators.sampling import sampled_mismatch_rate as estimate_mismatch
 from parity.operators.schemas import column_count_check, contract_table, schema_catalog, schema_equality_check
 from parity.plans import survey
 from parity.plans.tables import checkpoint_root, read_table, work_dir
+from parity.streaming.reconcile import current_state as state_of
+from parity.streaming.reconcile import upsert_batch
 from parity.workspace import state_dir
 from parity.results import union_all
 
@@ -375,10 +377,17 @@ def latest_version_order() -> list[Column]:
     return [epoch - F.col("updated_at"), epoch - F.col("extracted_at")]
 
 
-def latest_version_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current row of each source policy line (trimmed number, line)."""
+def latest_version_per_key(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """The current row of each source policy line (trimmed number, line).
+
+    The extract is upserted by key into the current-state table at
+    ``table_path`` (a fresh folder by default) and the table's current state
+    is returned.
+    """
     s = read_table(spark, tables_dir, SOURCE)
-    return current_state(s)
+    table_path = table_path or work_dir(spark, "current-state")
+    upsert_batch(s, current_state, table_path, 0)
+    return state_of(spark, table_path, current_state)
 
 
 def current_state(s: DataFrame) -> DataFrame:
