@@ -7,6 +7,8 @@ text in the source and an integer in the target.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from parity.plans.tables import read_table
 from parity.results import union_all
 
 SOURCE, TARGET = "survey_src", "survey_tgt"
+log = logging.getLogger(__name__)
 
 
 def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -46,9 +49,15 @@ def extra_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_aligned_missing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full-width source minus target, with ``newcol`` compared as text."""
+    """Full-width source minus target, with ``newcol`` compared as text.
+
+    Every coercion made to line the sides up is logged (and available from
+    :func:`type_alignment_notes`).
+    """
     s, t = load(spark, tables_dir)
-    diff, _ = aligned_missing_rows(s, t)
+    diff, notes = aligned_missing_rows(s, t)
+    for note in notes:
+        log.info("survey compare coerced column %s", note)
     return diff
 
 
