@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parity.operators.rows import table_compare_check
-from parity.operators.counts import row_count_check
+from parity.operators.counts import duplicate_count_check, row_count_check
+from parity.operators.rows import aligned_compare_check, table_compare_check
+from parity.operators.schemas import column_count_check, schema_catalog, schema_equality_check
 from parity.results import union_all
 
 
@@ -20,3 +21,22 @@ def count_and_compare(source: DataFrame, target: DataFrame, name: str) -> DataFr
         row_count_check(source, target, name),
         table_compare_check(source, target, name),
     ])
+
+
+def full_reconcile(source: DataFrame, target: DataFrame, name: str, keys: list[str] | None = None) -> DataFrame:
+    """The standard verdict of a pair, five rows:
+
+    ``row_count``; ``duplicate_count`` (groups of ``keys``, or of whole rows);
+    ``column_count``; ``schema_equality``; and ``table_compare`` over all
+    columns by position, where a text column meets a typed one the typed side
+    is compared as text (``detail`` names every coercion).
+    """
+    spark = source.sparkSession
+    catalog = schema_catalog(spark, {name: (source, target)})
+    return union_all([
+        row_count_check(source, target, name),
+        duplicate_count_check(source, target, name, keys=keys),
+        column_count_check(catalog),
+        schema_equality_check(catalog),
+        aligned_compare_check(source, target, name),
+    ])

@@ -16,23 +16,22 @@ from parity.functions.hashing import row_hashes
 from parity.functions.text import (clean_text, fold_text, group_label, micros_between, nfc,
                                    parse_amount, parse_us_date)
 from parity.operators import keyed, linkage, profiles
-from parity.operators.counts import duplicate_count_check, row_count_check
 from parity.operators.groups import group_count_reconcile as _group_counts
 from parity.operators.groups import measure_reconcile
 from parity.operators.groups import rollup_measure_reconcile as _rollup
 from parity.operators.keys import candidate_keys
 from parity.operators.mapping import column_mapping
 from parity.operators.quarantine import quarantine
-from parity.operators.rows import (SURPLUS, align_by_position, aligned_compare_check, difference_evidence,
-                                   missing_rows, replicate, signed_counts)
+from parity.operators.rows import (SURPLUS, align_by_position, difference_evidence, missing_rows, replicate,
+                                   signed_counts)
 from parity.operators.sampling import sampled_mismatch_rate as estimate_mismatch_rate
-from parity.operators.schemas import column_count_check, contract_table, schema_catalog, schema_equality_check
+from parity.operators.schemas import contract_table
 from parity.plans import survey
+from parity.plans.pairs import full_reconcile
 from parity.plans.tables import checkpoint_root, read_table, work_dir
 from parity.streaming.reconcile import current_state as state_of
 from parity.streaming.reconcile import upsert_batch
 from parity.workspace import state_dir
-from parity.results import union_all
 
 SOURCE, TARGET = "policy_src", "policy_tgt"
 
@@ -450,14 +449,7 @@ def evidence_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full reconciliation of the policy load, as five verdict rows."""
     s, t = load(spark, tables_dir)
-    catalog = schema_catalog(spark, {"policy": (s, t)})
-    return union_all([
-        row_count_check(s, t, "policy"),
-        duplicate_count_check(s, t, "policy", keys=["pol_number", "line_no"]),
-        column_count_check(catalog),
-        schema_equality_check(catalog),
-        aligned_compare_check(s, t, "policy"),
-    ])
+    return full_reconcile(s, t, "policy", keys=["pol_number", "line_no"])
 
 
 # ---------------------------------------------------- validation and sampling

@@ -12,13 +12,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.operators.counts import duplicate_count_check, row_count_check
 from parity.operators.groups import group_count_reconcile
 from parity.operators.profiles import value_frequency_diff as _value_frequency_diff
-from parity.operators.rows import aligned_compare_check, aligned_missing_rows, missing_rows as _missing_rows
-from parity.operators.schemas import column_count_check, schema_catalog, schema_equality_check
+from parity.operators.rows import aligned_missing_rows, missing_rows as _missing_rows
+from parity.plans.pairs import full_reconcile
 from parity.plans.tables import read_table
-from parity.results import union_all
 
 SOURCE, TARGET = "survey_src", "survey_tgt"
 log = logging.getLogger(__name__)
@@ -70,14 +68,7 @@ def type_alignment_notes(spark: SparkSession, tables_dir: str) -> list[str]:
 def survey_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full reconciliation of the survey pair, as five verdict rows."""
     s, t = load(spark, tables_dir)
-    catalog = schema_catalog(spark, {"survey": (s, t)})
-    return union_all([
-        row_count_check(s, t, "survey"),
-        duplicate_count_check(s, t, "survey"),
-        column_count_check(catalog),
-        schema_equality_check(catalog),
-        aligned_compare_check(s, t, "survey"),
-    ])
+    return full_reconcile(s, t, "survey")
 
 
 def timestamp_grain_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
