@@ -15,6 +15,7 @@ Every check is a lazy DataFrame transformation; nothing collects dataset rows
 to the driver except bounded control data (suite rows, schemas, previews).
 """
 
+from parity.plans.pairs import count_and_compare, full_reconcile
 from parity.results import RESULT_COLUMNS, RESULT_SCHEMA
 
-__all__ = ["RESULT_COLUMNS", "RESULT_SCHEMA"]
+__all__ = ["RESULT_COLUMNS", "RESULT_SCHEMA", "count_and_compare", "full_reconcile"]

@@ -315,3 +315,14 @@ def test_verdicts_ignore_order_and_partitioning(spark, data, parts):
             counts.duplicate_count_check(a, b, "p")).unionByName(rows.table_compare_check(a, b, "p")).collect()]
     assert all(v[2] == "PASS" for v in verdicts(s, t))
     assert verdicts(s, s) == verdicts(s, t)
+
+
+def test_full_reconcile_gives_five_verdicts(spark):
+    from parity.plans.pairs import full_reconcile
+    s = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "2")], "k string, v string")
+    t = spark.createDataFrame([("a", 1), ("c", 3)], "k string, v int")
+    got = {r.check_name: (r.status, r.source_value, r.target_value, r.diff_count)
+           for r in full_reconcile(s, t, "pair", keys=["k"]).collect()}
+    assert got == {"row_count": ("FAIL", 3, 2, 1), "duplicate_count": ("FAIL", 1, 0, 1),
+                   "column_count": ("PASS", 2, 2, 0), "schema_equality": ("FAIL", 2, 2, 1),
+                   "table_compare": ("FAIL", None, None, 2)}
