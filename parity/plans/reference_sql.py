@@ -547,3 +547,34 @@ SCHEMA_EQUALITY_CHECK_SQL = " UNION ALL ".join([
     _schema_equality("survey", "survey_src", "survey_tgt"),
     _schema_equality("policy_self", "policy_tgt", "policy_tgt"),
 ])
+
+SCHEMA_DRIFT_REPORT_SQL = r"""
+WITH c AS (
+  SELECT CASE WHEN table_name LIKE 'policy%' THEN 'policy' ELSE 'survey' END AS dataset,
+         CASE WHEN table_name LIKE '%_src' THEN 's' ELSE 't' END AS side,
+         ordinal_position AS ord, column_name AS name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double'
+                        ELSE lower(data_type) END AS dt,
+         is_nullable AS nl
+  FROM information_schema.columns WHERE table_name IN ('policy_src', 'policy_tgt', 'survey_src', 'survey_tgt')
+), s AS (SELECT * FROM c WHERE side = 's'), t AS (SELECT * FROM c WHERE side = 't'),
+exact AS (
+  SELECT coalesce(s.dataset, t.dataset) AS dataset, s.name AS sn, t.name AS tn, s.ord AS so, t.ord AS tord,
+         s.dt AS sdt, t.dt AS tdt, s.nl AS snl, t.nl AS tnl
+  FROM s FULL OUTER JOIN t ON s.dataset = t.dataset AND s.name = t.name
+), matched AS (
+  SELECT dataset, sn AS column_name,
+         CASE WHEN sdt <> tdt THEN 'retyped' WHEN so <> tord THEN 'moved' WHEN snl <> tnl THEN 'nullability' END
+           AS change, sdt AS source_type, tdt AS target_type
+  FROM exact WHERE sn IS NOT NULL AND tn IS NOT NULL
+), s_left AS (SELECT dataset, sn, sdt FROM exact WHERE tn IS NULL),
+   t_left AS (SELECT dataset, tn, tdt FROM exact WHERE sn IS NULL)
+SELECT * FROM matched WHERE change IS NOT NULL
+UNION ALL
+SELECT coalesce(a.dataset, b.dataset), coalesce(a.sn, b.tn),
+       CASE WHEN a.sn IS NOT NULL AND b.tn IS NOT NULL THEN 'case_changed'
+            WHEN a.sn IS NOT NULL THEN 'dropped' ELSE 'added' END,
+       a.sdt, b.tdt
+FROM s_left a FULL OUTER JOIN t_left b ON a.dataset = b.dataset AND lower(a.sn) = lower(b.tn)
+"""

@@ -63,6 +63,7 @@ CASES = [
     (policy.column_profile, ref.COLUMN_PROFILE_SQL),
     (checks.null_profile, ref.NULL_PROFILE_SQL),
     (schema.schema_equality_check, ref.SCHEMA_EQUALITY_CHECK_SQL),
+    (schema.schema_drift_report, ref.SCHEMA_DRIFT_REPORT_SQL),
     (late_rows, ref.LATE_ROWS_SQL),
     (missing_keys, ref.MISSING_KEYS_SQL),
 ]
