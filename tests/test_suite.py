@@ -144,3 +144,31 @@ def test_command_line_runs_a_suite_and_stores_results(spark, world):
     assert code == 1
     stored = spark.read.parquet(f"{folder}/cli-results")
     assert stored.where("run_id = 'r9'").select("case_name").distinct().count() == 15
+
+
+def test_command_line_reads_suite_and_contracts_from_workbooks(spark, world):
+    from parity.cli import main
+    from tests.test_sources import _xlsx
+    _, _, _, folder = world
+    books = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def cell(ref, text):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+    header = ["Run", "TestcaseName", "Action", "SourceFormat", "SourceFilePath", "TargetFormat", "TargetFilePath", "SQL"]
+    cases = [["Y", "rows", "RowCount", "parquet", "src", "parquet", "tgt", ""],
+             ["Y", "contract", "Schema", "", "cells", "parquet", "tgt", ""],
+             ["N", "off", "RowCount", "parquet", "src", "parquet", "tgt", ""]]
+    rows_xml = []
+    for r, values in enumerate([header] + cases, start=1):
+        cells = "".join(cell(f"{chr(65 + i)}{r}", v) for i, v in enumerate(values) if v)
+        rows_xml.append(f'<row r="{r}">{cells}</row>')
+    _xlsx(f"{books}/suite.xlsx", {"Sheet1": "".join(rows_xml)})
+    contract = "".join(f'<row r="{r}">{cell(f"A{r}", a)}{cell(f"B{r}", b)}</row>'
+                       for r, (a, b) in enumerate([("k", "bigint"), ("v", "string")], start=1))
+    _xlsx(f"{books}/contracts.xlsx", {"contract": contract})
+    code = main(["suite", "--tables", folder, "--workbook", f"{books}/suite.xlsx",
+                 "--contracts", f"{books}/contracts.xlsx", "--results", f"{books}/results", "--run-id", "w1"])
+    stored = {(r.case_name, r.check_name): r.status for r in spark.read.parquet(f"{books}/results").collect()}
+    assert code == 1
+    assert stored == {("rows", "row_count"): "FAIL", ("contract", "contract_width"): "PASS",
+                      ("contract", "contract_types"): "PASS"}
