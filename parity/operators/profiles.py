@@ -156,3 +156,33 @@ def top_keys(df: DataFrame, key: Column, k: int = 10) -> DataFrame:
     top = attach_scalar(top, total, "all_rows")
     rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("key").asc())).cast("int")
     return top.select(rank.alias("rank"), "key", "rows", (F.col("rows") / F.col("all_rows")).alias("share"))
+
+
+def distribution_drift(source: DataFrame, target: DataFrame, columns: list[str], smoothing: float = 0.5) -> DataFrame:
+    """Population stability index per column between the sides' value distributions.
+
+    ``PSI = sum over values of (p_s - p_t) * ln(p_s / p_t)``, with value
+    shares smoothed by ``smoothing`` rows so a value absent on one side stays
+    finite. NULL is a value. Computed from one stacked aggregation of
+    ``(column, value)`` counts; 0 means identical distributions, and values
+    above about 0.25 are usually read as a material shift.
+    """
+    def long(df: DataFrame, is_src: bool) -> DataFrame:
+        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("value"))
+                        for c in columns])
+        return df.select(F.inline(arr)).withColumn("__src", F.lit(is_src))
+
+    counts = long(source, True).unionByName(long(target, False)).groupBy("column_name", "value").agg(
+        F.count_if(F.col("__src")).alias("s"), F.count_if(~F.col("__src")).alias("t"))
+    # One row per column: bounded by the number of columns, so it is broadcast.
+    totals = counts.groupBy("column_name").agg(F.sum("s").alias("ns"), F.sum("t").alias("nt"),
+                                               F.count(F.lit(1)).alias("k"))
+    joined = counts.join(F.broadcast(totals), "column_name")
+    ps = (F.col("s") + smoothing) / (F.col("ns") + smoothing * F.col("k"))
+    pt = (F.col("t") + smoothing) / (F.col("nt") + smoothing * F.col("k"))
+    terms = joined.select("column_name", ((ps - pt) * F.log(ps / pt)).alias("term"), "s", "t")
+    return terms.groupBy("column_name").agg(
+        F.sum("term").cast("double").alias("psi"),
+        F.count(F.lit(1)).cast("bigint").alias("values"),
+        F.sum("s").cast("bigint").alias("source_rows"),
+        F.sum("t").cast("bigint").alias("target_rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators.groups import group_count_reconcile
+from parity.operators.profiles import distribution_drift
 from parity.operators.profiles import value_frequency_diff as _value_frequency_diff
 from parity.operators.rows import aligned_missing_rows, missing_rows as _missing_rows
 from parity.plans.pairs import full_reconcile
@@ -86,3 +87,12 @@ def value_frequency_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t_types = dict(t.dtypes)
     cols = [c for c, ty in s.dtypes if ty == "string" and t_types.get(c) == "string" and c != "Timestamp"]
     return _value_frequency_diff(s, t, cols)
+
+
+def survey_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability index of every shared text answer column: how far
+    each answer's distribution moved in the load, beyond exact row differences."""
+    s, t = load(spark, tables_dir)
+    t_types = dict(t.dtypes)
+    cols = [c for c, ty in s.dtypes if ty == "string" and t_types.get(c) == "string" and c != "Timestamp"]
+    return distribution_drift(s, t, cols)

@@ -243,3 +243,20 @@ def test_contract_cast_quarantine(spark, folder):
             want[(r["pol_number"], r["line_no"], tuple(bad))] += 1
     got = Counter((r.pol_number, r.line_no, tuple(r.bad_columns)) for r in policy.contract_cast_quarantine(spark, folder).collect())
     assert got == want
+
+
+def test_survey_distribution_drift(spark, folder):
+    import math
+
+    from parity.plans import survey
+    src, tgt = _table(folder, "survey_src"), _table(folder, "survey_tgt")
+    got = {r.column_name: r for r in survey.survey_distribution_drift(spark, folder).collect()}
+    for col, r in got.items():
+        cs, ct = Counter(row[col] for row in src), Counter(row[col] for row in tgt)
+        values = set(cs) | set(ct)
+        k, ns, nt = len(values), len(src), len(tgt)
+        psi = 0.0
+        for v in values:
+            ps, pt = (cs[v] + 0.5) / (ns + 0.5 * k), (ct[v] + 0.5) / (nt + 0.5 * k)
+            psi += (ps - pt) * math.log(ps / pt)
+        assert abs(r.psi - psi) < 1e-9 and r.values == k and (r.source_rows, r.target_rows) == (ns, nt)
