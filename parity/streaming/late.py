@@ -4,9 +4,10 @@ A row read in extract order sees the watermark ``W = max(updated_at of rows
 extracted earlier) - delay``; rows with ``updated_at < W`` are the ones a
 windowed stream would drop. The running maximum is computed without a
 single-task window over the data: rows are folded to one maximum per
-distinct extract time, extract times are grouped into fixed buckets, a
-prefix maximum runs over the (time-bounded, small) bucket table, and a
-windowed prefix maximum runs inside each bucket in parallel.
+distinct arrival time, arrival times are range-partitioned into balanced,
+ordered ranges, a windowed prefix maximum runs inside each range in
+parallel, and a prefix maximum over the small per-range table supplies
+what earlier ranges saw.
 """
 
 from __future__ import annotations
@@ -22,21 +23,27 @@ DELAY = timedelta(hours=24)
 
 
 def late_rows(rows: DataFrame, event: str = "updated_at", arrival: str = "extracted_at",
-              delay: timedelta = DELAY, carry: datetime | None = None, bucket: str = "minute") -> DataFrame:
+              delay: timedelta = DELAY, carry: datetime | None = None, parts: int | None = None) -> DataFrame:
     """Rows whose ``event`` time is below the watermark they see on arrival.
 
     ``carry`` is the greatest event time of rows that arrived before
     ``rows`` (None when there are none). Rows with equal arrival times see
-    the same watermark.
+    the same watermark. ``parts`` is the number of arrival-time ranges
+    (default: the session's shuffle partitions).
     """
+    spark = rows.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     per_arrival = rows.groupBy(F.col(arrival).alias("__a")).agg(F.max(event).alias("__m"))
-    per_arrival = per_arrival.withColumn("__b", F.date_trunc(bucket, "__a"))
-    # One row per time bucket: bounded by the time span, not by the data.
-    buckets = per_arrival.groupBy("__b").agg(F.max("__m").alias("__bm"))
-    earlier_buckets = F.max("__bm").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))
-    buckets = buckets.withColumn("__before", earlier_buckets).drop("__bm")
-    within = F.max("__m").over(Window.partitionBy("__b").orderBy("__a").rowsBetween(Window.unboundedPreceding, -1))
-    seen = per_arrival.withColumn("__within", within).join(buckets, "__b")
+    # Ranges of arrival time with balanced sizes (sampled bounds), so a busy
+    # period is split over several tasks; ranges are ordered by time.
+    ranged = per_arrival.repartitionByRange(n, "__a").withColumn("__p", F.spark_partition_id())
+    within = F.max("__m").over(Window.partitionBy("__p").orderBy("__a").rowsBetween(Window.unboundedPreceding, -1))
+    ranged = ranged.withColumn("__within", within)
+    # One row per range: a table of at most `parts` rows, prefix-maxed and broadcast.
+    ranges = ranged.groupBy("__p").agg(F.min("__a").alias("__lo"), F.max("__m").alias("__pm"))
+    earlier = F.max("__pm").over(Window.orderBy("__lo").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("__p", earlier.alias("__before"))
+    seen = ranged.join(F.broadcast(ranges), "__p")
     prior = F.greatest(F.col("__within"), F.col("__before"))
     if carry is not None:
         prior = F.greatest(prior, F.lit(carry))
