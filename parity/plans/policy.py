@@ -10,7 +10,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from parity.functions.hashing import row_hashes
 from parity.functions.text import (clean_text, fold_text, group_label, micros_between, nfc,
@@ -541,9 +540,10 @@ def mismatch_cause_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.first("changed_columns").alias("changed_columns"),
         F.count(F.lit(1)).cast("bigint").alias("keys"),
         F.min(F.struct("pol_number", "line_no")).alias("example"))
-    # One row per distinct cause: a small frame, so an unpartitioned window is bounded.
-    total = F.sum("keys").over(Window.partitionBy())
-    return by.select("cause", "changed_columns", "keys", (F.col("keys") / total).alias("share"),
+    # Causes come from a fixed vocabulary of change kinds per column, so the
+    # cause table is small and the total is spread over it without a join.
+    by = keyed.attach_scalar(by, changed.agg(F.count(F.lit(1)).alias("__total")), "__total")
+    return by.select("cause", "changed_columns", "keys", (F.col("keys") / F.col("__total")).alias("share"),
                      F.col("example.pol_number").alias("example_pol_number"),
                      F.col("example.line_no").alias("example_line_no"))
 
