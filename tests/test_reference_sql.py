@@ -78,3 +78,20 @@ def folder(request):
 def test_job_matches_reference_sql(spark, folder, job, sql):
     con = duck_for(folder)
     assert_matches_sql(job(spark, folder), con, sql)
+
+
+def test_incremental_run_remembers_its_window(spark):
+    import tempfile
+    from datetime import datetime
+
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    folder = tables_dir("sf0.001")
+    assert policy.next_window_start(spark, state) is None
+    policy.incremental_window_reconcile(spark, folder, (datetime(2026, 6, 1), datetime(2026, 7, 1)), state)
+    policy.incremental_window_reconcile(spark, folder, (datetime(2026, 7, 1), datetime(2026, 8, 1)), state)
+    assert policy.next_window_start(spark, state) == datetime(2026, 8, 1)
+
+
+def test_type_alignment_notes_name_the_coerced_column(spark):
+    notes = survey.type_alignment_notes(spark, tables_dir("sf0.001"))
+    assert notes == ["28:newcol: target int compared as text"]

@@ -119,3 +119,18 @@ def test_xml_ingest_parses_each_file_once(spark):
         want[(f"f{i}.xml", f"00{i}", None)] += 1
         want[(f"f{i}.xml", None, "")] += 1
     assert got == want
+
+
+def test_compacted_state_equals_current_state(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _rows()
+
+    def reduce(df):
+        return latest_per_key(df, ["k"], [F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("u")])
+    df = spark.createDataFrame(rows, SCHEMA)
+    reconcile.upsert_batch(df.limit(20), reduce, f"{base}/log", 0)
+    reconcile.upsert_batch(df, reduce, f"{base}/log", 1)
+    reconcile.upsert_batch(df, reduce, f"{base}/log", 1)
+    reconcile.compact_state(spark, f"{base}/log", reduce, f"{base}/compact")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/compact").collect())
+    assert got == sorted(tuple(r) for r in reduce(df).collect())
