@@ -1,4 +1,6 @@
-"""Generic reconciliation of one source/target pair."""
+"""Reconciliation of any source/target pair: the two-check flagship verdict
+(:func:`count_and_compare`) and the standard five-check verdict
+(:func:`full_reconcile`)."""
 
 from __future__ import annotations
 
