@@ -598,3 +598,15 @@ def record_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("disagreeing").alias("disagreeing_fields"),
         (F.col("match_probability") >= 0.5).alias("linked"),
         F.col("copies").cast("bigint").alias("source_rows"))
+
+
+def keyed_value_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every changed policy line, the normalized source and target values
+    of each changed column (as text), so a reviewer sees what changed."""
+    changed = keyed_comparison(spark, tables_dir).where(F.col("outcome") == "changed")
+    exploded = changed.select(*KEY, "s_row", "t_row", F.explode("changed_columns").alias("column_name"))
+    name = F.col("column_name")
+    value = {side: F.coalesce(*[F.when(name == c, F.col(f"{side}_row")[c].cast("string")) for c in COMPARED_COLUMNS])
+             for side in ("s", "t")}
+    return exploded.select(*KEY, name.alias("column_name"), value["s"].alias("source_value"),
+                           value["t"].alias("target_value"))

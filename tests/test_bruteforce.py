@@ -260,3 +260,12 @@ def test_survey_distribution_drift(spark, folder):
             ps, pt = (cs[v] + 0.5) / (ns + 0.5 * k), (ct[v] + 0.5) / (nt + 0.5 * k)
             psi += (ps - pt) * math.log(ps / pt)
         assert abs(r.psi - psi) < 1e-9 and r.values == k and (r.source_rows, r.target_rows) == (ns, nt)
+
+
+def test_keyed_value_diff_matches_changed_columns(spark, folder):
+    changed = {(r.pol_number, r.line_no, c) for r in policy.keyed_row_diff(spark, folder).collect()
+               if r.outcome == "changed" for c in r.changed_columns}
+    rows = policy.keyed_value_diff(spark, folder).collect()
+    assert {(r.pol_number, r.line_no, r.column_name) for r in rows} == changed
+    assert len(rows) == len(changed)
+    assert all(r.source_value != r.target_value for r in rows)
