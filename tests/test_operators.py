@@ -326,3 +326,11 @@ def test_full_reconcile_gives_five_verdicts(spark):
     assert got == {"row_count": ("FAIL", 3, 2, 1), "duplicate_count": ("FAIL", 1, 0, 1),
                    "column_count": ("PASS", 2, 2, 0), "schema_equality": ("FAIL", 2, 2, 1),
                    "table_compare": ("FAIL", None, None, 2)}
+
+
+def test_work_folders_are_unique_and_state_folders_stable(spark):
+    from parity.workspace import checkpoint_root, state_dir, work_dir
+    root = checkpoint_root(spark)
+    a, b = work_dir(spark, "job"), work_dir(spark, "job")
+    assert a != b and a.startswith(root.rstrip("/")) and b.startswith(root.rstrip("/"))
+    assert state_dir(spark, "window") == state_dir(spark, "window")
