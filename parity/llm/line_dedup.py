@@ -27,11 +27,6 @@ RARITY_RANGES = 1 << 14
 MAX_SENT_ROWS = 500_000
 
 
-def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "words")).select(
-        "doc", "line", words(F.col("words")).alias("words"))
-
-
 def _rarity(docs: DataFrame, text: str) -> Column:
     """For each hash range, its place when ordered by how often its words occur in all documents."""
     counts = (docs.select(F.explode(words(F.col(text))).alias("word"))
@@ -62,6 +57,11 @@ def _sent(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= MAX_SENT_ROWS else frame
 
 
+def _later(a: str, b: str) -> Column:
+    """Line ``b`` comes after line ``a``."""
+    return (F.col(f"{b}doc") > F.col(f"{a}doc")) | ((F.col(f"{b}doc") == F.col(f"{a}doc")) & (F.col(f"{b}line") > F.col(f"{a}line")))
+
+
 class _Lines:
     """The steps of the join over one set of documents; intermediate tables go to ``folder``."""
 
@@ -73,33 +73,32 @@ class _Lines:
         frame.write.parquet(f"{self.folder}/{name}")
         return frame.sparkSession.read.parquet(f"{self.folder}/{name}")
 
-    def _need(self, n: Column, m: Column) -> Column:
-        """Words that sets of ``n`` and ``m`` words must share."""
-        return F.ceil(self.percent * (n + m) / (100.0 + self.percent) - 1e-9)
-
     def _may_match(self, a: str, b: str) -> Column:
-        """Length, position and sketch allow the similarity."""
+        """Sketch, length and position allow the similarity (in whole numbers, cheapest first)."""
         n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-        need = self._need(n, m)
+        differing = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
         behind = F.least(n - F.col(f"{a}.pos"), m - F.col(f"{b}.pos"))
-        return ((100 * F.least(n, m) >= self.percent * F.greatest(n, m)) & (behind >= need)
-                & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= n + m - 2 * need))
+        return ((differing * (100 + self.percent) <= (100 - self.percent) * (n + m))
+                & (100 * F.least(n, m) >= self.percent * F.greatest(n, m))
+                & (behind * (100 + self.percent) >= self.percent * (n + m)))
 
     def sketches(self) -> DataFrame:
         """For each line of enough words: identity of its word set, size, parity bits and prefix."""
         def sketch(t: Column) -> Column:
             n = F.size(t)
             return F.struct(F.xxhash64(t).alias("same"), F.xxhash64(F.lit(1), t).alias("also"), n.alias("n"), _parity(t).alias("bits"),
-                            F.slice(t, 1, n - F.ceil(self.percent * n / 100.0 - 1e-9).cast("int") + 1).alias("prefix"))
-        lines = _lines(self.docs, self.key, self.text).where(F.size("words") >= self.min_words)
-        return self._stored(lines.select("doc", "line", let(_tokens(F.col("words"), self.rarity), sketch).alias("s"))
-                            .select("doc", "line", "s.*"), "sketches")
+                            F.slice(t, 1, F.floor(n * (100 - self.percent) / 100).cast("int") + 1).alias("prefix"))
+        lines = self.docs.where(F.col(self.key).isNotNull()).select(
+            F.col(self.key).alias("doc"), F.posexplode(F.split(self.text, "\n")).alias("line", "text"))
+        stored = self._stored(lines.select("doc", "line", let(_tokens(words(F.col("text")), self.rarity), sketch).alias("s"))
+                              .select("doc", "line", "s.*"), "sketches")
+        return stored.where(F.col("n") >= self.min_words)  # after storing: a filter before it would split every line twice
 
     def met(self, sets: DataFrame) -> DataFrame:
-        """Where two or more sets share a prefix word: an entry for each of them, with the earliest."""
+        """Where two or more sets share a prefix word: an entry for each of them, with the earliest and their number."""
         entries = sets.select("doc", "line", "n", "bits", F.posexplode("prefix").alias("pos", "word")).repartition("word")
         firsts = (entries.groupBy("word").agg(F.min(F.struct("doc", "line", "n", "pos", "bits")).alias("head"), F.count("*").alias("met"))
-                  .where(F.col("met") > 1).drop("met"))
+                  .where(F.col("met") > 1))
         return self._stored(entries.join(firsts, "word"), "met")
 
     def verified(self, pairs: DataFrame, name: str) -> DataFrame:
@@ -124,14 +123,15 @@ class _Lines:
         identity = ["same", "also", "n"]
         sets = self._stored(sketches.groupBy(*identity).agg(F.min(F.struct("doc", "line", "bits", "prefix")).alias("first"))
                             .select(*identity, "first.*"), "word-sets")
-        firsts = sets.select(*identity, F.struct("doc", "line").alias("first"))
-        copies = sketches.select(*identity, "doc", "line").join(firsts, identity).where(F.struct("doc", "line") > F.col("first")).select("doc", "line")
+        firsts = sets.select(*identity, F.col("doc").alias("first_doc"), F.col("line").alias("first_line"))
+        copies = sketches.select(*identity, "doc", "line").join(firsts, identity).where(_later("first_", "")).select("doc", "line")
         met = self.met(sets)
-        later = met.where(F.struct("doc", "line") > F.struct("head.doc", "head.line")).alias("b").where(self._may_match("head", "b"))
+        later = met.where(_later("head.", "")).alias("b").where(self._may_match("head", "b"))
         settled = self.verified(later.select("doc", "line", F.col("head.doc").alias("other_doc"), F.col("head.line").alias("other_line")), "near-first")
-        standing = met.drop("head").join(_sent(settled), ["doc", "line"], "left_anti")
-        pairs = standing.alias("b").join(met.drop("head").alias("a"), F.col("a.word") == F.col("b.word")).where(
-            (F.struct("b.doc", "b.line") > F.struct("a.doc", "a.line")) & self._may_match("a", "b"))
+        others = met.where((F.col("met") > 2) & (_later("head.", ""))).drop("head", "met")
+        standing = others.join(_sent(settled), ["doc", "line"], "left_anti")
+        pairs = standing.alias("b").join(others.alias("a"), F.col("a.word") == F.col("b.word")).where(
+            self._may_match("a", "b") & _later("a.", "b."))
         near = self.verified(pairs.select("b.doc", "b.line", F.col("a.doc").alias("other_doc"), F.col("a.line").alias("other_line")), "near-others")
         return copies.union(settled).union(near)
 
@@ -143,7 +143,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Lines are ordered by document key and line number. A line goes if the
     Jaccard similarity of its distinct words with those of any earlier line,
     removed or not, is at least ``percent`` / 100. Lines of fewer than
-    ``min_words`` words (blank ones too) always stay: they are headings,
+    ``min_words`` distinct words (blank ones too) always stay: they are headings,
     separators and replies rather than passages. Words are compared by 63 bits
     of their hashes.
 

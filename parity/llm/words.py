@@ -7,14 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
-    """The words of a text in order; none for null or blank texts."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK_RUN))
+    """The words of a text in order; none for null or blank texts.
+
+    Splitting at one character is several times faster than at a pattern, so
+    texts whose only white space is spaces and line feeds take that way.
+    """
+    text = F.coalesce(text, F.lit(""))
+    other = F.contains(text, F.lit("\t")) | F.contains(text, F.lit("\x0b")) | F.contains(text, F.lit("\f")) | F.contains(text, F.lit("\r"))
+    return F.array_remove(F.when(other, F.split(text, BLANK_RUN)).otherwise(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
