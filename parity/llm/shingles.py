@@ -19,22 +19,25 @@ BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word (a run of anything but ASCII white space, A-Z lowered) and the text it is in."""
+def joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' UTF-8 bytes, each followed by a line feed, and where each ends."""
     raw = [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
-    data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-    ends = np.cumsum([len(r) + 1 for r in raw])
+    return np.frombuffer(b"\n".join(raw) + b"\n", np.uint8), np.cumsum([len(r) + 1 for r in raw])
+
+
+def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the start of each word (a run of anything but ASCII white space, A-Z lowered)."""
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     starts = np.flatnonzero(~blank & np.r_[True, blank[:-1]])
     if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), starts
     data = np.where((data >= 65) & (data <= 90), data + 32, data)
     lengths = np.diff(np.r_[starts, len(data)])
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), BASE))
     terms = BYTES[data[starts[0]:]] * powers[place]
     terms[blank[starts[0]:]] = 0
-    return mix(np.add.reduceat(terms, starts - starts[0])), np.searchsorted(ends, starts, side="right")
+    return mix(np.add.reduceat(terms, starts - starts[0])), starts
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -42,7 +45,9 @@ def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
 
     A text with fewer words has its whole sequence as the only one; a text without words has none.
     """
-    hashes, owner = word_hashes(texts)
+    data, ends = joined(texts)
+    hashes, starts = hashed_words(data)
+    owner = np.searchsorted(ends, starts, side="right")
     runs = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for i in range(width):
         runs = mix(runs + hashes[i:len(runs) + i])
