@@ -157,10 +157,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     cut = lines._stored(lines.removed().distinct().groupBy("doc").agg(F.collect_list("line").alias("cut")), "removed")
     cut = _sent(cut.select(F.col("doc").alias("cut doc"), F.col("cut").alias("cut lines")))
     rows = docs.drop(removed)
-    parts = F.split(F.col(text), "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("cut lines")), lambda i: F.get(F.col("cut parts"), i))
-    joined = (rows.join(cut, F.col(key) == F.col("cut doc"), "left")
-              .withColumn("cut parts", F.when(F.col("cut lines").isNotNull(), parts)))
+    kept = let(F.split(F.col(text), "\n"), lambda parts: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("cut lines")), lambda i: F.get(parts, i)))
+    joined = rows.join(cut, F.col(key) == F.col("cut doc"), "left")
     return joined.select(*[F.when(F.col("cut lines").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c)
                            for c in rows.columns], F.coalesce(F.size("cut lines"), F.lit(0)).alias(removed))
 
