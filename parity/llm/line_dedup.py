@@ -22,7 +22,7 @@ from parity.llm.words import let, words
 from parity.plans.tables import read_table, work_dir
 
 #: Word counts are kept for this many hash ranges, whatever the size of the vocabulary.
-RARITY_RANGES = 1 << 14
+RARITY_RANGES = 1 << 16
 #: Frames of at most so many rows (a key and a list of line numbers each) are sent to every task; larger ones are shuffled.
 MAX_SENT_ROWS = 500_000
 
@@ -30,7 +30,7 @@ MAX_SENT_ROWS = 500_000
 def _rarity(docs: DataFrame, text: str) -> Column:
     """For each hash range, its place when ordered by how often its words occur in all documents."""
     counts = (docs.select(F.explode(words(F.col(text))).alias("word"))
-              .groupBy(F.shiftrightunsigned(F.xxhash64("word"), 50).cast("int").alias("range")).count())
+              .groupBy(F.shiftrightunsigned(F.xxhash64("word"), 48).cast("int").alias("range")).count())
     found = {r["range"]: r["count"] for r in counts.collect()}  # at most RARITY_RANGES rows
     place = [0] * RARITY_RANGES
     for i, r in enumerate(sorted(range(RARITY_RANGES), key=lambda r: (found.get(r, 0), r))):
@@ -39,11 +39,11 @@ def _rarity(docs: DataFrame, text: str) -> Column:
 
 
 def _tokens(tokens: Column, rarity: Column) -> Column:
-    """The distinct words as ascending numbers: rarity first, then 49 bits of the hash."""
-    low = F.lit((1 << 49) - 1)
+    """The distinct words as ascending numbers: rarity first, then 47 bits of the hash."""
+    low = F.lit((1 << 47) - 1)
     return F.sort_array(F.transform(
         F.array_distinct(F.transform(tokens, lambda w: F.xxhash64(w))),
-        lambda h: F.shiftleft(F.get(rarity, F.shiftrightunsigned(h, 50).cast("int")), 49).bitwiseOR(h.bitwiseAND(low))))
+        lambda h: F.shiftleft(F.get(rarity, F.shiftrightunsigned(h, 48).cast("int")), 47).bitwiseOR(h.bitwiseAND(low))))
 
 
 def _parity(tokens: Column) -> Column:
