@@ -28,13 +28,13 @@ MAX_SENT_ROWS = 500_000
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:
-    """For each hash range, its place when ordered by how often its words occur in all documents."""
+    """For each hash range, its place when ordered by how often its words occur in all documents, in the upper bits."""
     counts = (docs.select(F.explode(words(F.col(text))).alias("word"))
               .groupBy(F.shiftrightunsigned(F.xxhash64("word"), 48).cast("int").alias("range")).count())
     found = {r["range"]: r["count"] for r in counts.collect()}  # at most RARITY_RANGES rows
     place = [0] * RARITY_RANGES
     for i, r in enumerate(sorted(range(RARITY_RANGES), key=lambda r: (found.get(r, 0), r))):
-        place[r] = i
+        place[r] = i << 47
     return F.split(F.lit(",".join(map(str, place))), ",").cast("array<bigint>")
 
 
@@ -43,7 +43,7 @@ def _tokens(tokens: Column, rarity: Column) -> Column:
     low = F.lit((1 << 47) - 1)
     return F.sort_array(F.transform(
         F.array_distinct(F.transform(tokens, lambda w: F.xxhash64(w))),
-        lambda h: F.shiftleft(F.get(rarity, F.shiftrightunsigned(h, 48).cast("int")), 47).bitwiseOR(h.bitwiseAND(low))))
+        lambda h: F.get(rarity, F.shiftrightunsigned(h, 48).cast("int")).bitwiseOR(h.bitwiseAND(low))))
 
 
 def _parity(tokens: Column) -> Column:

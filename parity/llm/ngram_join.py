@@ -131,37 +131,42 @@ class _Join:
         sketch = [F.col("bits")[i].alias(f"bits{i}") for i in ranges]
         sets = sets.select("rep", "n", "head", "copies", "prefix", *sketch)
         groups = self._stored(sets.groupBy("head").agg(
-            F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.max(F.struct("copies", "rep", "n", *[f"bits{i}" for i in ranges])).alias("lead"),
+            F.min("rep").alias("group"), F.first("n").alias("n"), F.sum("copies").alias("weight"), F.first("prefix").alias("prefix"),
+            F.max(F.struct("copies", "rep", *[f"bits{i}" for i in ranges])).alias("lead"),
             *[f(f"bits{i}").alias(f"{name}{i}") for i in ranges for name, f in (("all", F.bit_and), ("any", F.bit_or))]), "groups")
-        entries = groups.select("head", "n", "lead", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
-        leads = entries.groupBy("gram").agg(F.max("lead").alias("star"), F.count("*").alias("met")).where(F.col("met") > 1)
-        met = self._stored(entries.drop("lead").join(leads, "gram"), "met")
+        members = self._stored(sets.drop("prefix", "copies").join(groups.select("head", "group"), "head").drop("head"), "members")
+        entries = groups.select("group", "n", "weight", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
+        stars = entries.groupBy("gram").agg(F.max_by("group", "weight").alias("star"), F.max("weight").alias("heaviest"), F.count("*").alias("met"))
+        met = self._stored(entries.drop("weight").join(stars.where("met > 1"), "gram"), "met")
 
         # every set against the most copied one of its own group, and of the groups it meets
-        stars = met.select("head", "star").union(groups.select("head", "lead")).distinct()
-        differing = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"star.bits{i}"))) for i in ranges)
-        near = sets.join(stars, "head").where((F.col("rep") != F.col("star.rep")) & self._near(F.col("n"), F.col("star.n"), differing))
-        first = self.verified(near.select(F.greatest("rep", "star.rep").alias("a"), F.least("rep", "star.rep").alias("b")), "star-links")
-
-        # then all groups that meet, unless the star links connect them already
+        leads = groups.select(F.col("group").alias("star"), F.col("n").alias("m"), "lead")
+        compared = met.select("group", "star").union(groups.select("group", "group")).distinct()
+        differing = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"lead.bits{i}"))) for i in ranges)
+        near = (compared.join(leads, "star").join(members, "group")
+                .where((F.col("rep") != F.col("lead.rep")) & self._near(F.col("n"), F.col("m"), differing)))
+        first = self.verified(near.select(F.greatest("rep", "lead.rep").alias("a"), F.least("rep", "lead.rep").alias("b")), "star-links")
+
+        # then all groups that meet, unless the star links connect them already or two single sets have been compared
         found = self._stored(connected_components(first, f"{self.folder}/star-components"), "star-classes")
-        placed = self._stored(sets.drop("prefix", "copies").join(found.withColumnRenamed("node", "rep"), "rep", "left")
+        placed = self._stored(members.join(found.withColumnRenamed("node", "rep"), "rep", "left")
                               .withColumn("component", F.coalesce("component", "rep")), "placed")
-        whole = placed.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        masks = groups.select("head", *[f"{x}{i}" for x in ("all", "any") for i in ranges]).join(whole, "head")
-        sides = self._stored(met.select("gram", "head", "n", "pos").join(masks, "head"), "sides")
+        whole = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        masks = groups.select("group", *[f"{x}{i}" for x in ("all", "any") for i in ranges]).join(whole, "group")
+        sides = self._stored(met.where("met > 2 or heaviest > 1").select("gram", "group", "n", "pos").join(masks, "group"), "sides")
         sure = lambda i: F.expr(f"bit_count((a.all{i} & ~b.any{i}) | (b.all{i} & ~a.any{i}))")
         behind = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
         meeting = (sides.alias("a").join(sides.alias("b"), F.col("a.gram") == F.col("b.gram")).where(
-            (F.col("a.head") < F.col("b.head")) & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low")))
+            (F.col("a.group") < F.col("b.group")) & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low")))
             & self._near(F.col("a.n"), F.col("b.n"), sum(sure(i) for i in ranges))
             & (behind * (100 + self.percent) >= self.percent * (F.col("a.n") + F.col("b.n"))))
-            .select(F.col("a.head").alias("x"), F.col("b.head").alias("y")).distinct())
-        own = whole.where("low <> high").select(F.col("head").alias("x"), F.col("head").alias("y"))
+            .select(F.col("a.group").alias("x"), F.col("b.group").alias("y")).distinct())
+        own = whole.where("low <> high").select(F.col("group").alias("x"), F.col("group").alias("y"))
         a, b = placed.alias("a"), placed.alias("b")
         differing = sum(F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in ranges)
-        pairs = (meeting.union(own).join(a, F.col("x") == F.col("a.head")).join(b, (F.col("y") == F.col("b.head")) & (F.col("a.component") != F.col("b.component"))
-                 & self._near(F.col("a.n"), F.col("b.n"), differing))
+        pairs = (meeting.union(own).join(a, F.col("x") == F.col("a.group"))
+                 .join(b, (F.col("y") == F.col("b.group")) & (F.col("a.component") != F.col("b.component"))
+                       & self._near(F.col("a.n"), F.col("b.n"), differing))
                  .select(F.greatest("a.rep", "b.rep").alias("a"), F.least("a.rep", "b.rep").alias("b")))
         return first.union(self.verified(pairs, "other-links"))
 
