@@ -31,6 +31,8 @@ from parity.plans.tables import read_table, work_dir
 RARITY_RANGES = 1 << 16
 #: 64-bit words of the parity sketch.
 SKETCH = 4
+#: Sets from this size on fill the sketch too well to tell them apart; pairs of them are also held against one of so many words.
+LONG_SET, LONG_SKETCH = 500, 32
 #: Document keys are sent to every task up to this number; more are shuffled.
 MAX_SENT_KEYS = 1_000_000
 
@@ -91,21 +93,25 @@ class _Join:
         ordered, percent = self._ordered(), self.percent
 
         def each(sets: Iterator[np.ndarray]) -> dict[str, pa.Array]:
-            n, same, bits, head, prefix = [], [], [], [], []
+            n, same, bits, wide, head, prefix = [], [], [], [], [], []
+            parity = lambda grams, words: np.packbits((np.bincount(grams & (64 * words - 1), minlength=64 * words) & 1).astype(np.uint8)).view(np.int64)
             for runs in sets:
                 grams = ordered(runs)
                 first = grams[:len(grams) * (100 - percent) // 100 + 1]
                 n.append(len(grams))
                 same.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
                 head.append(hashlib.blake2b(first.tobytes() + len(grams).to_bytes(8, "big"), digest_size=16).digest())
-                odd = np.bincount(grams & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bits.append(parity(grams, SKETCH))
+                wide.append(parity(grams, LONG_SKETCH) if len(grams) >= LONG_SET else None)
                 prefix.append(first)
             return {"n": pa.array(n, pa.int64()), "same": pa.array(same, pa.binary()), "head": pa.array(head, pa.binary()),
-                    "bits": pa.array(bits, pa.list_(pa.int64())), "prefix": pa.array(prefix, pa.list_(pa.int64()))}
+                    "bits": pa.array(bits, pa.list_(pa.int64())),
+                    "wide": pa.array(wide, pa.list_(pa.int64())), "prefix": pa.array(prefix, pa.list_(pa.int64()))}
 
-        return self._stored(_map_texts(self.docs, "n bigint, same binary, head binary, bits array<bigint>, prefix array<bigint>",
+        profiles = self._stored(_map_texts(self.docs, "n bigint, same binary, head binary, bits array<bigint>, wide array<bigint>, prefix array<bigint>",
                                        each, self.width), "profiles")
+        self.long = profiles.where("wide is not null").dropDuplicates(["doc"])
+        return profiles
 
     def _near(self, n: Column, m: Column, differing: Column) -> Column:
         """Sizes and a lower bound of the differing n-grams allow the similarity."""
@@ -114,7 +120,11 @@ class _Join:
 
     def verified(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (``a``, ``b``) of documents whose whole sets are similar enough."""
-        pairs = self._stored(pairs.distinct(), f"{name}-pairs")
+        of = lambda side: self.long.select(F.col("doc").alias(side), F.col("n").alias(f"{side}_n"), F.col("wide").alias(f"{side}_wide"))
+        differing = F.aggregate(F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda all_, x: all_ + x)
+        pairs = pairs.distinct().join(of("a"), "a", "left").join(of("b"), "b", "left").where(
+            F.coalesce(self._near(F.col("a_n"), F.col("b_n"), differing), F.lit(True))).select("a", "b")
+        pairs = self._stored(pairs, f"{name}-pairs")
         wanted = self._stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), f"{name}-wanted")
         wanted = F.broadcast(wanted) if wanted.count() <= MAX_SENT_KEYS else wanted
         ordered = self._ordered()
@@ -189,9 +199,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     of ``width`` words is at least ``percent`` / 100; the component is the
     smallest key reachable over links. Words are runs of anything but ASCII
     white space, with A-Z lowered. Shorter texts are one run; null texts and
-    those without words have none and are linked with nothing. Rows with the
-    same key count as one document with any of their texts. Rows without a
-    key are returned without a component. N-grams are compared by 63 bits of
+    those without words have none and are linked with nothing. Repeated rows
+    are each returned; of rows that share a key but not their text, one text
+    counts. Rows without a key are returned without a component unless their
+    text equals another's. N-grams are compared by 63 bits of
     their hashes.
     """
     named = docs.select(docs[key].alias("doc"), docs[text].cast("string").alias("text"))
