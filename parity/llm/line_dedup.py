@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm.words import let, words
+from parity.llm.words import let, unused, words
 from parity.plans.tables import read_table, work_dir
 
 #: Word counts are kept for this many hash ranges, whatever the size of the vocabulary.
@@ -155,13 +155,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     folder = work_dir(docs.sparkSession, "line-dedup")
     lines = _Lines(docs.select(key, text), key, text, percent, min_words, folder)
     cut = lines._stored(lines.removed().distinct().groupBy("doc").agg(F.collect_list("line").alias("cut")), "removed")
-    cut = _sent(cut.select(F.col("doc").alias("cut doc"), F.col("cut").alias("cut lines")))
+    cut_key, cut_lines = unused("cut doc", docs.columns), unused("cut lines", docs.columns)
+    cut = _sent(cut.toDF(cut_key, cut_lines))
     rows = docs.drop(removed)
     kept = let(F.split(F.col(text), "\n"), lambda parts: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("cut lines")), lambda i: F.get(parts, i)))
-    joined = rows.join(cut, F.col(key) == F.col("cut doc"), "left")
-    return joined.select(*[F.when(F.col("cut lines").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c)
-                           for c in rows.columns], F.coalesce(F.size("cut lines"), F.lit(0)).alias(removed))
+        F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(cut_lines)), lambda i: F.get(parts, i)))
+    joined = rows.join(cut, F.col(key) == F.col(cut_key), "left")
+    return joined.select(*[F.when(F.col(cut_lines).isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c)
+                           for c in rows.columns], F.coalesce(F.size(cut_lines), F.lit(0)).alias(removed))
 
 
 def deduplicated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.llm.html_pages import INLINE, TEXT_BLOCKS, Page, read_page
+from parity.llm.words import unused
 from parity.plans.tables import read_table, work_dir
 
 #: Elements that never hold main text.
@@ -70,7 +71,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([dict(zip(("host", "path", "presentation", "content", "n"), r, strict=True)) for r in rows],
                                              schema=pa.schema([(c, pa.string()) for c in ("host", "path", "presentation", "content")] + [("n", pa.int64())]))
 
-    seen = (pages.select(host_of(F.col("url")), "html").mapInArrow(run, "host string, path string, presentation string, content string, n bigint")
+    seen = (pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(run, "host string, path string, presentation string, content string, n bigint")
             .select("host", "path", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("form")),
                                                       F.struct(F.lit(1).alias("kind"), F.col("content").alias("form")))).alias("f"))
             .groupBy("host", "path", "f.kind", "f.form").count())
@@ -115,10 +116,11 @@ def extract_main_text(pages: DataFrame, into: str = "text") -> DataFrame:
     spark, folder = pages.sparkSession, work_dir(pages.sparkSession, "style-tree")
     weak = style_tree(pages).where((F.col("pages") >= LEAST_PAGES) & (F.greatest("presentation", "content") < LEAST_IMPORTANCE))
     weak.groupBy("host").agg(F.collect_list("path").alias("cut paths")).write.parquet(folder)
-    cut = spark.read.parquet(folder).withColumnRenamed("host", "cut host")
+    site, paths = unused("cut host", pages.columns), unused("cut paths", pages.columns)
+    cut = spark.read.parquet(folder).toDF(site, paths)
     cut = F.broadcast(cut) if cut.count() <= MAX_SENT_HOSTS else cut
     keep = [c for c in pages.columns if c not in ("html", into)]
-    joined = pages.join(cut, host_of(pages["url"]) == F.col("cut host"), "left").select(*[pages[c] for c in keep], "cut paths", pages["html"])
+    joined = pages.join(cut, host_of(pages["url"]) == F.col(site), "left").select(*[pages[c] for c in keep], paths, pages["html"])
     schema = pages.select(*[pages[c] for c in keep], F.lit("").alias(into)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

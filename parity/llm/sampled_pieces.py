@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from parity.llm.pieces import SPACE, PieceVocabulary, default_model_path, vocabulary
 from parity.llm.token_counts import slices
+from parity.llm.words import unused
 from parity.plans.tables import read_table
 
 #: Lattice edges one worker remembers before it starts afresh.
@@ -236,7 +237,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: s
     UTF-8 bytes. An input column named like ``into`` is replaced.
     """
     keep = [c for c in docs.columns if c not in (text, into)]
-    narrow = docs.select(*[docs[c] for c in keep], docs[key].cast("string").alias("row key"),
+    narrow = docs.select(*[docs[c] for c in keep], docs[key].cast("string").alias(unused("row key", docs.columns)),
                          docs[text].cast("string").alias(into))
     schema = docs.select(*[docs[c] for c in keep], F.lit(None).cast("array<int>").alias(into)).schema
 

@@ -21,6 +21,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.when(other, F.split(text, BLANK_RUN)).otherwise(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")), "")
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """A column name like ``name`` that none of ``columns`` has, in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` names it."""
     return F.transform(F.array(value), body)[0]
