@@ -59,9 +59,9 @@ def run_suite_command(spark: SparkSession, args: argparse.Namespace) -> bool:
     run = suite_plan.run_suite(spark, suite, DatasetLocator(roots), cells, evidence=args.evidence)
     if args.results:
         suite_plan.write_results(run.checks, args.results, args.run_id)
-    run.verdicts.orderBy("row_no").show(truncate=False)
+    run.verdicts.orderBy("row_no").show(run.verdicts.count(), truncate=False)
     if run.evidence is not None:
-        run.evidence.orderBy("case_name", "rank").show(200, truncate=False)
+        run.evidence.orderBy("case_name", "rank").show(run.evidence.count(), truncate=False)
     summary = suite_plan.suite_summary(run.verdicts)
     summary.show()
     return bool(summary.select(F.col("ok")).collect()[0][0])

@@ -5,14 +5,15 @@ are bound) and ``table1`` (the source). Each side is registered under a
 unique temporary view and the user's text is wrapped as the body of a query
 whose common table expressions give those names::
 
-    WITH `table` AS (SELECT * FROM <view>) SELECT * FROM (
+    WITH `table` AS (SELECT * FROM <view>) SELECT q.* FROM (
     <user sql>
-    )
+    ) AS q
 
 The text stays on its own lines, so a trailing ``-- comment`` cannot swallow
 the closing parenthesis, a nested ``WITH`` keeps working, and anything that is
 not a single query (``DROP TABLE ...``, two statements) fails to parse instead
-of running. Braces are never interpreted, unlike ``spark.sql(text, **frames)``.
+of running. ``q`` is a name the text can't know, so text that closes the bracket
+and opens another doesn't resolve. Braces are never interpreted, unlike ``spark.sql(text, **frames)``.
 The views are dropped as soon as the query is analyzed, so nothing stays
 bound for later queries. Suite SQL is trusted input; this is not a sandbox.
 """
@@ -59,7 +60,7 @@ def bind_sql(spark: SparkSession, sql: str, **sides: DataFrame) -> DataFrame:
             frame.createOrReplaceTempView(view)
             views[name] = view
         ctes = ", ".join(f"`{name}` AS (SELECT * FROM `{view}`)" for name, view in views.items())
-        wrapped = f"WITH {ctes} SELECT * FROM (\n{text}\n)"
+        wrapped = f"WITH {ctes} SELECT q_{token}.* FROM (\n{text}\n) AS q_{token}"
         return unique_columns(spark.sql(wrapped))
     finally:
         for view in views.values():

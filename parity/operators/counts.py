@@ -34,7 +34,8 @@ def row_count_check(source: DataFrame, target: DataFrame, name: str = "pair") ->
 
 def duplicate_groups(df: DataFrame, keys: list[str] | None = None, sql: str | None = None,
                      spark: SparkSession | None = None) -> DataFrame:
-    """Groups of rows sharing ``keys`` (NULL is a value) with their size ``n >= 2``.
+    """Groups of rows sharing ``keys`` (NULL is a value) with their size ``n >= 2``
+    (``n_rows`` if a key is named ``n``).
 
     With ``sql`` instead of keys, the user's duplicate-finding query is run
     with ``table`` bound to ``df`` and its rows are returned as they are.
@@ -42,9 +43,9 @@ def duplicate_groups(df: DataFrame, keys: list[str] | None = None, sql: str | No
     if sql is not None:
         return bind_sql(spark or df.sparkSession, sql, table=df)
     keys = keys if keys is not None else df.columns
-    return (df.groupBy(*[q(k) for k in keys])
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1))
+    taken = {k.lower() for k in keys}
+    size = next(name for name in ("n", "n_rows", *(f"n_rows_{i}" for i in range(len(keys)))) if name not in taken)
+    return df.groupBy(*[q(k) for k in keys]).agg(F.count(F.lit(1)).alias(size)).where(F.col(size) > 1)
 
 
 def duplicate_count_check(source: DataFrame, target: DataFrame, name: str = "pair",
@@ -67,6 +68,8 @@ def _count_value(result: DataFrame) -> int | None:
     reaches the driver.
     """
     cols = result.columns
+    if "count(1)_2" in cols:  # repeated names are numbered when the query is bound
+        raise ValueError("count query returns several columns count(1)")
     if "count(1)" in cols:
         col = "count(1)"
     elif len(cols) == 1:
@@ -87,7 +90,7 @@ def _error_detail(exc: Exception) -> str:
             code = cls()
         except Exception:
             code = None
-    return f"{type(exc).__name__}{': ' + code if code else ''}: {str(exc).splitlines()[0][:300]}"
+    return f"{type(exc).__name__}{': ' + code if code else ''}: {' '.join(str(exc).split())}"
 
 
 def sql_count_check(source: DataFrame, target: DataFrame, sql: str, name: str = "pair") -> DataFrame:
@@ -126,5 +129,5 @@ def sql_cardinality_check(source: DataFrame, target: DataFrame, sql: str,
 
 
 def error_detail(exc: Exception) -> str:
-    """Short, stable text for an exception: its class, error code and first line."""
+    """One line of text for an exception: its class, error code and message on one line."""
     return _error_detail(exc)

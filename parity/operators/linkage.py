@@ -40,7 +40,7 @@ def chance_agreement(records: DataFrame, fields: list[str]) -> dict[str, float]:
     """``u`` per field: probability that two random records share the value."""
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), q(f).cast("string").alias("v")) for f in fields])
     counts = records.select(F.inline(pairs)).groupBy("field", "v").agg(F.count(F.lit(1)).alias("c"))
-    stats = counts.groupBy("field").agg((F.sum(F.col("c") * F.col("c")) / F.pow(F.sum("c"), 2)).alias("u"))
+    stats = counts.groupBy("field").agg((F.sum(F.col("c").cast("double") * F.col("c")) / F.pow(F.sum("c"), 2)).alias("u"))
     # One row per field.
     got = {r["field"]: r["u"] for r in stats.collect()}
     return {f: got.get(f, 0.0) for f in fields}

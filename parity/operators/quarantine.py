@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from parity.functions.text import amount_is_valid, date_is_valid, int32_is_valid
+from parity.workspace import read_stored
 
 # Integer ranges of the integral base types.
 INTEGRAL_RANGES = {
@@ -91,7 +92,5 @@ def quarantine(df: DataFrame, contract_rows: list[tuple[str, str, str]], out_pat
     # A new folder: the write fails rather than replace anything already at out_path.
     flagged.withColumn("verdict", verdict).write.mode("error").partitionBy("verdict").parquet(out_path)
     spark = df.sparkSession
-    try:
-        return spark.read.parquet(f"{out_path.rstrip('/')}/verdict=quarantine")
-    except Exception:
-        return spark.createDataFrame([], flagged.schema)
+    bad = read_stored(spark, f"{out_path.rstrip('/')}/verdict=quarantine", flagged.schema)
+    return spark.createDataFrame([], flagged.schema) if bad is None else bad

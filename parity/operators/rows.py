@@ -115,6 +115,13 @@ def _is_string(t: DataType) -> bool:
     return isinstance(t, StringType)
 
 
+def _whole_as_text(c: Column) -> Column:
+    """A number as text, whole ones that fit a bigint without decimals."""
+    number = c.cast("double")
+    whole = (number == F.floor(number)) & (F.abs(number) < 9.2e18)
+    return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
+
+
 def align_by_position(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Make two frames comparable position by position.
 
@@ -139,6 +146,10 @@ def align_by_position(source: DataFrame, target: DataFrame) -> tuple[DataFrame,
         elif _is_string(tt) and not _is_string(st):
             sc = sc.cast("string")
             notes.append(f"{i}:{sf.name}: source {st.simpleString()} compared as text")
+        elif {st.typeName(), tt.typeName()} in ({"long", "double"}, {"long", "float"}):
+            # widening to double would round large integers, so both are compared as exact text
+            sc, tc = _whole_as_text(sc), _whole_as_text(tc)
+            notes.append(f"{i}:{sf.name}: {st.simpleString()} and {tt.simpleString()} compared by value")
         elif isinstance(st, NumericType) and isinstance(tt, NumericType):
             notes.append(f"{i}:{sf.name}: {st.simpleString()} and {tt.simpleString()} compared by value")
         else:

@@ -30,7 +30,7 @@ from parity.plans.pairs import full_reconcile
 from parity.plans.tables import checkpoint_root, read_table, work_dir
 from parity.streaming.reconcile import current_state as state_of
 from parity.streaming.reconcile import upsert_batch
-from parity.workspace import state_dir
+from parity.workspace import read_stored, state_dir
 
 SOURCE, TARGET = "policy_src", "policy_tgt"
 
@@ -204,11 +204,13 @@ def keyed_comparison(spark: SparkSession, tables_dir: str, start: datetime | Non
     """Per key of the normalized pair: outcome, changed columns and both
     sides' latest rows. With ``start``/``end`` only rows whose ``updated_at``
     lies in ``[start, end)`` take part (an incremental run)."""
-    s, t = normalized_pair(spark, tables_dir)
-    s = s.where(F.col("pol_number").isNotNull())
+    s, t = load(spark, tables_dir)
     if start is not None:
-        s = s.where((F.col("updated_at") >= F.lit(start)) & (F.col("updated_at") < F.lit(end)))
-        t = t.where((F.col("updated_at") >= F.lit(start)) & (F.col("updated_at") < F.lit(end)))
+        # On the stored columns, so the scan skips other rows; without a zone, so the session's doesn't move the window.
+        first, last = (F.lit(bound.isoformat(" ")).cast("timestamp_ntz") for bound in (start, end))
+        s, t = (side.where((F.col("updated_at") >= first) & (F.col("updated_at") < last)) for side in (s, t))
+    s, t = normalize(s, True), normalize(t, False)
+    s = s.where(F.col("pol_number").isNotNull())
     return keyed.keyed_comparison(s, t, KEY, COMPARED_COLUMNS, "updated_at")
 
 
@@ -269,12 +271,14 @@ def incremental_window_reconcile(spark: SparkSession, tables_dir: str,
                                  state_path: str | None = None) -> DataFrame:
     """Keys per outcome among policy lines changed within ``window``.
 
-    The reconciled window is appended to ``state_path`` (by default a stable
-    folder under the checkpoint directory) so the next run can start where
-    this one ended (see :func:`next_window_start`).
+    Once the comparison is done, its window is appended to ``state_path`` (by
+    default a stable folder under the checkpoint directory), so that
+    :func:`reconcile_since_last` starts where this run ended; a run that fails
+    leaves no mark.
     """
     start, end = window
-    counts = keyed.outcome_counts(keyed_comparison(spark, tables_dir, start, end))
+    checkpoint_root(spark)
+    counts = keyed.outcome_counts(keyed_comparison(spark, tables_dir, start, end)).checkpoint()
     state_path = state_path or state_dir(spark, "incremental-window")
     mark = spark.createDataFrame([(start, end)], "window_start timestamp_ntz, window_end timestamp_ntz")
     mark.withColumn("reconciled_at", F.current_timestamp()).write.mode("append").parquet(state_path)
@@ -283,11 +287,15 @@ def incremental_window_reconcile(spark: SparkSession, tables_dir: str,
 
 def next_window_start(spark: SparkSession, state_path: str) -> datetime | None:
     """End of the last reconciled window stored at ``state_path`` (None if none)."""
-    try:
-        row = spark.read.parquet(state_path).agg(F.max("window_end")).collect()[0]
-    except Exception:
-        return None
-    return row[0]
+    marks = read_stored(spark, state_path, "window_end timestamp_ntz")
+    return None if marks is None else marks.agg(F.max("window_end")).collect()[0][0]
+
+
+def reconcile_since_last(spark: SparkSession, tables_dir: str, end: datetime, state_path: str,
+                         first_start: datetime = datetime(1970, 1, 1)) -> DataFrame:
+    """Reconcile the lines changed since the last reconciled window, up to ``end`` (from ``first_start`` on the first run)."""
+    start = next_window_start(spark, state_path) or first_start
+    return incremental_window_reconcile(spark, tables_dir, (start, end), state_path)
 
 
 # --------------------------------------------------------- row differences
@@ -375,16 +383,18 @@ def latest_version_order() -> list[Column]:
     return [epoch - F.col("updated_at"), epoch - F.col("extracted_at")]
 
 
-def latest_version_per_key(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+def latest_version_per_key(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                           batch_id: int | None = None) -> DataFrame:
     """The current row of each source policy line (trimmed number, line).
 
     The extract is upserted by key into the current-state table at
     ``table_path`` (a fresh folder by default) and the table's current state
-    is returned.
+    is returned. Earlier extracts in the table are kept; repeating a
+    ``batch_id`` replaces that extract only.
     """
     s = read_table(spark, tables_dir, SOURCE)
     table_path = table_path or work_dir(spark, "current-state")
-    upsert_batch(s, current_state, table_path, 0)
+    upsert_batch(s, current_state, table_path, batch_id)
     return state_of(spark, table_path, current_state)
 
 
@@ -557,10 +567,11 @@ def policy_surplus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Fields compared when linking unmatched lines, and the blocking passes that
 # propose candidates (each an equi-join on these fields).
-LINK_FIELDS = KEY + COMPARED_COLUMNS
-LINK_BLOCKS = [["line_no", "agent_code", "coverage_code"],
-               ["line_no", "holder_name", "effective_date"],
-               ["pol_number", "coverage_code", "premium"]]
+# The time of the last change keeps blocks small however many lines a policy or agent has.
+LINK_FIELDS = KEY + COMPARED_COLUMNS + ["updated_at"]
+LINK_BLOCKS = [["line_no", "agent_code", "updated_at"],
+               ["coverage_code", "premium", "updated_at"],
+               ["line_no", "holder_name", "effective_date", "coverage_code"]]
 
 
 def record_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -573,8 +584,8 @@ def record_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields that disagree, whether the pair is linked (probability >= 0.5),
     and how many source rows carry that line.
     """
-    s, t = normalized_pair(spark, tables_dir)
-    s = s.where(F.col("pol_number").isNotNull())
+    every_s, t = normalized_pair(spark, tables_dir)
+    s = every_s.where(F.col("pol_number").isNotNull())
     # The comparison feeds four actions; materialize it once in the checkpoint folder.
     checkpoint_root(spark)
     cmp = keyed.keyed_comparison(s, t, KEY, COMPARED_COLUMNS, "updated_at").checkpoint()
@@ -582,9 +593,10 @@ def record_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.col("s_row")[c].alias("s_" + c) for c in COMPARED_COLUMNS],
         *[F.col("t_row")[c].alias("t_" + c) for c in COMPARED_COLUMNS])
     m = linkage.agreement_rates(matched, COMPARED_COLUMNS)
-    m.update({k: linkage.KEY_FIELD_AGREEMENT for k in KEY})
+    m.update({k: linkage.KEY_FIELD_AGREEMENT for k in [*KEY, "updated_at"]})
     u = linkage.chance_agreement(t, LINK_FIELDS)
-    s_only = s.join(cmp.where(F.col("outcome") == "missing").select(*KEY), KEY, "left_semi")
+    s_only = s.join(cmp.where(F.col("outcome") == "missing").select(*KEY), KEY, "left_semi").union(
+        every_s.where(F.col("pol_number").isNull()))
     t_only = t.join(cmp.where(F.col("outcome") == "extra").select(*KEY), KEY, "left_semi")
     ns, nt = s_only.select(*KEY).distinct().count(), t_only.select(*KEY).distinct().count()
     prior_odds = min(ns, nt) / max(ns * nt - min(ns, nt), 1)

@@ -18,6 +18,7 @@ and optional SQL, run as one validation job.
 
 from __future__ import annotations
 
+import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from parity.functions.sqlbind import bind_sql, sql_compare_rows
 from parity.operators import counts, rows, schemas
 from parity.results import ERROR, FAIL, PASS, RESULT_COLUMNS, RESULT_SCHEMA, SKIPPED, union_all, zero_verdict
 from parity.sources.files import FORMATS, DatasetLocator
+from parity.workspace import read_stored
 
 # The actions a case may name.
 ACTIONS = ["RowCount", "ResultCount", "DupCount", "ColCount", "Schema", "SchemaDF", "CompareTable"]
@@ -196,12 +198,17 @@ def case_evidence(spark: SparkSession, case, locator, cells: DataFrame, status:
 
 
 def _evidence_rows(spark: SparkSession, case, locator, cells: DataFrame, status: str) -> list[tuple]:
+    """Preview rows of one case; a preview that fails is a row that says why."""
     try:
         preview = case_evidence(spark, case, locator, cells, status)
-    except Exception:
-        return []
-    if preview is None:
-        return []
+        if preview is None:
+            return []
+        return _preview_rows(case, preview)
+    except Exception as exc:
+        return [(case["case_name"], 1, json.dumps({"error": counts.error_detail(exc)}))]
+
+
+def _preview_rows(case, preview: DataFrame) -> list[tuple]:
     cols = [c for c in preview.columns if c != "rank"]
     as_json = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]))
     return [(case["case_name"], r[0], r[1]) for r in preview.select("rank", as_json).collect()]
@@ -334,9 +341,8 @@ def write_results(results: DataFrame, path: str, run_id: str, partition_cols: li
 
 def read_results(spark: SparkSession, path: str, schema: str, run_id: str | None = None) -> DataFrame:
     """Stored rows (of one run, when given); an absent table reads as empty."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception:
+    df = read_stored(spark, path, schema)
+    if df is None:
         return spark.createDataFrame([], schema)
     return df if run_id is None else df.where(F.col("run_id") == run_id)
 

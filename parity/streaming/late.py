@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
+from parity.workspace import read_stored
+
 DELAY = timedelta(hours=24)
 
 
@@ -65,12 +67,8 @@ def stream_late_rows(source_stream: DataFrame, out_path: str, state_path: str, c
     spark: SparkSession = source_stream.sparkSession
 
     def divert(batch: DataFrame, batch_id: int) -> None:
-        carry = None
-        try:
-            row = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id).agg(F.max("m")).collect()[0]
-            carry = row[0]
-        except Exception:
-            carry = None
+        seen = read_stored(spark, state_path, batch.select(F.col(event).alias("m"), F.lit(0).alias("batch_id")).schema)
+        carry = None if seen is None else seen.where(F.col("batch_id") < batch_id).agg(F.max("m")).collect()[0][0]
         late = late_rows(batch, event, arrival, delay, carry).withColumn("batch_id", F.lit(batch_id))
         (late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
