@@ -263,7 +263,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces", i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(model_path)
         for batch in batches:
-            texts = [decoder.decode(None if ids is None else np.asarray(ids.values)) for ids in batch.column(at)]
+            texts = [decoder.decode(np.asarray(ids.values) if ids.is_valid else None) for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*keep, into])
 
     return narrow.mapInArrow(run, schema)
