@@ -43,14 +43,18 @@ class RuleCost:
         return self.rejected / max(self.seconds, 1e-9)
 
 
-def measure_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000, seed: int = 0) -> list[RuleCost]:
-    """Seconds and rejected share of each rule on a random sample of about ``sample_rows`` rows.
+def draw_sample(docs: DataFrame, sample_rows: int = 2000, seed: int = 0) -> DataFrame:
+    """A random sample of about so many rows."""
+    return docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed)
+
+
+def measure_rules(sample: DataFrame, rules: list[Rule]) -> list[RuleCost]:
+    """Seconds and rejected share of each rule on a sample.
 
     The best of two timed runs counts, which leaves out compilation. An empty
     table gives shares of 0.
     """
-    rows = docs.count()
-    sample = docs.sample(min(1.0, sample_rows / max(rows, 1)), seed).persist()
+    sample = sample.persist()
     try:
         size = sample.count()
         costs = []
@@ -66,9 +70,9 @@ def measure_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000, s
         sample.unpersist()
 
 
-def cascade(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> Column:
-    """Whether a row of ``docs`` passes all rules, evaluated in the measured order."""
-    costs = sorted(measure_rules(docs, rules, sample_rows), key=lambda c: -c.gain)
+def cascade(sample: DataFrame, rules: list[Rule]) -> Column:
+    """Whether a row passes all rules, evaluated in the order measured on ``sample``."""
+    costs = sorted(measure_rules(sample, rules), key=lambda c: -c.gain)
     verdict = F.lit(True)
     for cost in reversed(costs):
         verdict = F.when(cost.rule.rejects, F.lit(False)).otherwise(verdict)
@@ -117,15 +121,14 @@ def keep_quality_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     measures = text_measures(docs[text])
     rules = [Rule("base", base_failure(measures)), *prose_rules(docs[text], measures)]
-    return docs.where(cascade(docs, rules))
+    return docs.where(cascade(draw_sample(docs), rules))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures of every document, whether it fails the base limits, and whether it is kept."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    measured = docs.select("*", *[c.alias(name) for name, c in text_measures(docs["text"]).items()])
-    measures = {name: measured[name] for name in measured.columns[2:]}
-    rules = prose_rules(measured["text"], measures)
+    with_measures = lambda frame: frame.select("*", *[c.alias(name) for name, c in text_measures(F.col("text")).items()])
+    measures = {name: F.col(name) for name in text_measures(F.col("text"))}
     failed = base_failure(measures)
-    return measured.select("doc_id", *measures.values(), failed.alias("base_failed"),
-                           (~failed & cascade(measured, rules)).alias("kept"))
+    passes = cascade(with_measures(draw_sample(docs)), prose_rules(F.col("text"), measures))
+    return with_measures(docs).select("doc_id", *measures, failed.alias("base_failed"), (~failed & passes).alias("kept"))
