@@ -15,10 +15,12 @@ look at every line they meet.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm.words import let, unused, words
+from parity.llm.words import let, spaced, unused, words
 from parity.plans.tables import read_table, work_dir
 
 #: Word counts are kept for this many hash ranges, whatever the size of the vocabulary.
@@ -28,14 +30,12 @@ MAX_SENT_ROWS = 500_000
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:
-    """For each hash range, its place when ordered by how often its words occur in all documents."""
+    """For each hash range, how often its words occur in all documents: four classes to every doubling."""
     counts = (docs.select(F.explode(words(F.col(text))).alias("word"))
               .groupBy(F.shiftrightunsigned(F.xxhash64("word"), 48).cast("int").alias("range")).count())
     found = {r["range"]: r["count"] for r in counts.collect()}  # at most RARITY_RANGES rows
-    place = [0] * RARITY_RANGES
-    for i, r in enumerate(sorted(range(RARITY_RANGES), key=lambda r: (found.get(r, 0), r))):
-        place[r] = i
-    return F.split(F.lit(",".join(map(str, place))), ",").cast("array<bigint>")
+    classes = (int(4 * math.log2(found.get(r, 0) + 1)) for r in range(RARITY_RANGES))
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
 
 
 def _tokens(tokens: Column, rarity: Column) -> Column:
@@ -83,14 +83,15 @@ class _Lines:
                 & (behind * (100 + self.percent) >= self.percent * (n + m)))
 
     def sketches(self) -> DataFrame:
-        """For each line of enough words: identity of its word set, size, parity bits and prefix."""
+        """For each line of enough words: hash, size and parity bits of its word set, which identify it, and its prefix."""
         def sketch(t: Column) -> Column:
             n = F.size(t)
-            return F.struct(F.xxhash64(t).alias("same"), F.xxhash64(F.lit(1), t).alias("also"), n.alias("n"), _parity(t).alias("bits"),
+            return F.struct(F.xxhash64(t).alias("same"), n.alias("n"), _parity(t).alias("bits"),
                             F.slice(t, 1, F.floor(n * (100 - self.percent) / 100).cast("int") + 1).alias("prefix"))
         lines = self.docs.where(F.col(self.key).isNotNull()).select(
-            F.col(self.key).alias("doc"), F.posexplode(F.split(self.text, "\n")).alias("line", "text"))
-        stored = self._stored(lines.select("doc", "line", let(_tokens(words(F.col("text")), self.rarity), sketch).alias("s"))
+            F.col(self.key).alias("doc"), F.posexplode(F.split(spaced(F.col(self.text)), "\n")).alias("line", "text"))
+        tokens = _tokens(F.array_remove(F.split("text", " "), ""), self.rarity)
+        stored = self._stored(lines.select("doc", "line", let(tokens, sketch).alias("s"))
                               .select("doc", "line", "s.*"), "sketches")
         return stored.where(F.col("n") >= self.min_words)  # after storing: a filter before it would split every line twice
 
@@ -120,8 +121,8 @@ class _Lines:
     def removed(self) -> DataFrame:
         """Every line (``doc``, ``line``) that repeats an earlier one."""
         sketches = self.sketches()
-        identity = ["same", "also", "n"]
-        sets = self._stored(sketches.groupBy(*identity).agg(F.min(F.struct("doc", "line", "bits", "prefix")).alias("first"))
+        identity = ["same", "bits", "n"]
+        sets = self._stored(sketches.groupBy(*identity).agg(F.min(F.struct("doc", "line", "prefix")).alias("first"))
                             .select(*identity, "first.*"), "word-sets")
         firsts = sets.select(*identity, F.col("doc").alias("first_doc"), F.col("line").alias("first_line"))
         copies = sketches.select(*identity, "doc", "line").join(firsts, identity).where(_later("first_", "")).select("doc", "line")

@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
+def _has_other_blanks(text: Column) -> Column:
+    """Whether a text holds white space besides spaces and line feeds."""
+    return F.contains(text, F.lit("\t")) | F.contains(text, F.lit("\x0b")) | F.contains(text, F.lit("\f")) | F.contains(text, F.lit("\r"))
+
+
+def spaced(text: Column) -> Column:
+    """The text with a space for each white-space character but line feeds, so that its lines can be split at spaces."""
+    return F.when(_has_other_blanks(text), F.regexp_replace(text, r"[\x09\x0B-\x0D]", " ")).otherwise(text)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for null or blank texts.
 
@@ -17,8 +27,7 @@ def words(text: Column) -> Column:
     texts whose only white space is spaces and line feeds take that way.
     """
     text = F.coalesce(text, F.lit(""))
-    other = F.contains(text, F.lit("\t")) | F.contains(text, F.lit("\x0b")) | F.contains(text, F.lit("\f")) | F.contains(text, F.lit("\r"))
-    return F.array_remove(F.when(other, F.split(text, BLANK_RUN)).otherwise(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")), "")
+    return F.array_remove(F.when(_has_other_blanks(text), F.split(text, BLANK_RUN)).otherwise(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")), "")
 
 
 def unused(name: str, columns: list[str]) -> str:
