@@ -1,11 +1,13 @@
 """Proposing which source column corresponds to which target column.
 
-Each column's set of values (as text: trimmed, lower-cased, dates written
-``M/d/yyyy`` rewritten as ISO dates) is summarized by a MinHash signature:
-the minimum of ``k`` salted 64-bit hashes over its non-NULL values. All
-signatures of a table come from one aggregate pass; only the signatures
-(columns x k numbers) reach the driver, where the share of agreeing
-positions estimates the Jaccard similarity of every column pair.
+Columns are compared by how often each value occurs in them (as text: trimmed,
+lower-cased, dates and times cut to ISO dates). Columns that share one small
+set of answers, such as yes and no, may also share its proportions. So a second
+comparison counts each value together with that of an anchor: a column matched
+by the first one that splits the rows into many groups.
+
+Rows are folded to counts per column and value before the tables meet; only one
+number for each pair of columns reaches the driver.
 """
 
 from __future__ import annotations
@@ -16,42 +18,87 @@ from pyspark.sql import functions as F
 from parity.functions.text import parse_us_date
 
 
-def _canonical(c: Column) -> Column:
-    text = F.lower(F.trim(c.cast("string")))
-    iso = F.date_format(parse_us_date(F.trim(c.cast("string"))), "yyyy-MM-dd")
-    return F.coalesce(iso, text)
+#: An anchor has at most so many values, which keeps the counts far smaller than the table.
+MAX_ANCHOR_VALUES = 1000
+
+
+def _canonical(name: str) -> Column:
+    text = F.trim(F.col(f"`{name}`").cast("string"))
+    day = F.regexp_extract(text, r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9:.]+)?$", 1)
+    return F.when(day != "", F.coalesce(F.date_format(parse_us_date(day), "yyyy-MM-dd"), day)).otherwise(F.lower(text))
+
+
+def value_shares(df: DataFrame, anchor: str | None = None) -> DataFrame:
+    """``column_name, v, with, share``: the part of all rows in which a column holds a value, beside each value of ``anchor``.
+
+    NULL is no value of a column, but one of the anchor (written as empty text).
+    """
+    beside = F.lit("") if anchor is None else F.coalesce(_canonical(anchor), F.lit(""))
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _canonical(c).alias("v")) for c in df.columns])
+    counts = df.select(beside.alias("with"), F.inline(entries)).where(F.col("v").isNotNull()).groupBy("column_name", "v", "with").count()
+    return counts.select("column_name", "v", "with", (F.col("count") / F.lit(df.count())).alias("share"))
+
+
+def filled_shares(df: DataFrame) -> dict[str, float]:
+    """The part of all rows in which each column holds a value."""
+    filled = df.agg(F.count(F.lit(1)), *[F.count(f"`{c}`") for c in df.columns]).collect()[0]
+    return {c: n / max(filled[0], 1) for c, n in zip(df.columns, filled[1:])}
+
+
+def column_similarities(source: DataFrame, target: DataFrame, anchor: tuple[str, str] | tuple[None, None] = (None, None)
+                        ) -> dict[tuple[str, str], float]:
+    """Weighted Jaccard similarity (0 to 1) of the value shares, for column pairs that share a value."""
+    s, t = value_shares(source, anchor[0]), value_shares(target, anchor[1])
+    filled_s, filled_t = filled_shares(source), filled_shares(target)
+    shared = (s.select("v", "with", F.col("column_name").alias("s"), F.col("share").alias("s_share"))
+              .join(t.select("v", "with", F.col("column_name").alias("t"), F.col("share").alias("t_share")), ["v", "with"])
+              .groupBy("s", "t").agg(F.sum(F.least("s_share", "t_share")).alias("shared")))
+    return {(r["s"], r["t"]): r["shared"] / (filled_s[r["s"]] + filled_t[r["t"]] - r["shared"]) for r in shared.collect()}
+
+
+def _same_name(pair: tuple[str, str]) -> bool:
+    return pair[0].lower() == pair[1].lower()
+
 
+def _matched(similar: dict[tuple[str, str], float]) -> dict[str, str]:
+    """Partners, the most similar pairs first; each column is given once."""
+    partner: dict[str, str] = {}
+    for s, t in sorted(similar, key=lambda pair: (-round(similar[pair], 9), not _same_name(pair), pair)):
+        if s not in partner and t not in partner.values():
+            partner[s] = t
+    return partner
 
-def signatures(df: DataFrame, k: int = 32) -> dict[str, list[int]]:
-    """MinHash signature of every column: distinct (column, value) pairs are
-    formed first (one shuffle of deduplicated values), then each column keeps
-    the minimum of ``k`` salted hashes."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _canonical(F.col(f"`{c}`")).alias("v"))
-                      for c in df.columns])
-    values = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    sig = values.groupBy("column_name").agg(*[F.min(F.xxhash64(F.lit(i), "v")).alias(f"m{i}") for i in range(k)])
-    # Bounded: one row of k numbers per column.
-    got = {r["column_name"]: [r[f"m{i}"] for i in range(k)] for r in sig.collect()}
-    return {c: got.get(c, [None] * k) for c in df.columns}
 
+def _anchor(source: DataFrame, partner: dict[str, str]) -> tuple[str, str] | None:
+    """The matched pair with the most values, up to ``MAX_ANCHOR_VALUES``."""
+    if not partner:
+        return None
+    values = source.agg(*[F.approx_count_distinct(_canonical(c)) for c in partner]).collect()[0]
+    found = [(n, c) for n, c in zip(values, partner) if n <= MAX_ANCHOR_VALUES]
+    return (max(found)[1], partner[max(found)[1]]) if found else None
 
-def _similarity(a: list, b: list) -> float:
-    pairs = [(x, y) for x, y in zip(a, b) if x is not None and y is not None]
-    return sum(1 for x, y in pairs if x == y) / len(a) if pairs else 0.0
 
+def column_mapping(spark: SparkSession, source: DataFrame, target: DataFrame, dataset: str, threshold: float = 0.5) -> DataFrame:
+    """Per source column, the target column whose values are distributed most alike.
 
-def column_mapping(spark: SparkSession, source: DataFrame, target: DataFrame, dataset: str,
-                   k: int = 32, threshold: float = 0.5) -> DataFrame:
-    """Per source column, the target column whose values it shares most.
+    The most similar pairs are matched first, and each target column is given
+    once; equal similarities go to columns of the same name. A source column
+    that shares no value with a free target column has a NULL target and
+    similarity 0.
 
     Columns: ``dataset, source_column, target_column, similarity, same_name,
     proposed`` (similarity at least ``threshold``).
     """
-    s_sig, t_sig = signatures(source, k), signatures(target, k)
+    similar = column_similarities(source, target)
+    partner = _matched(similar)
+    anchor = _anchor(source, {s: t for s, t in partner.items() if similar[s, t] >= threshold})
+    if anchor:
+        together = column_similarities(source, target, anchor)
+        partner = _matched({pair: together.get(pair, 0.0) for pair in similar})
     rows = []
-    for sc, a in s_sig.items():
-        scored = sorted(((_similarity(a, b), tc) for tc, b in t_sig.items()), key=lambda x: (-x[0], x[1]))
-        best, tc = scored[0] if scored else (0.0, None)
-        rows.append((dataset, sc, tc, float(best), tc is not None and sc.lower() == tc.lower(), best >= threshold))
+    for s in source.columns:
+        t = partner.get(s)
+        similarity = float(similar[s, t]) if t is not None else 0.0
+        rows.append((dataset, s, t, similarity, t is not None and _same_name((s, t)), t is not None and similarity >= threshold))
     return spark.createDataFrame(rows, "dataset string, source_column string, target_column string, "
                                        "similarity double, same_name boolean, proposed boolean")
