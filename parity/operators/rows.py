@@ -56,8 +56,24 @@ def signed_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     return stacked.groupBy(*[q(c) for c in cols]).agg(F.sum(_SIGN).alias(_SURPLUS))
 
 
+def _whole_as_text(c: Column) -> Column:
+    """A number as text, whole ones that fit a bigint without decimals."""
+    number = c.cast("double")
+    whole = (number == F.floor(number)) & (number >= -2.0**63) & (number < 2.0**63)
+    return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
+
+
+def _need_exact_text(a: DataType, b: DataType) -> bool:
+    """Whether widening the two types to double would round large whole numbers."""
+    return {a.typeName(), b.typeName()} in ({"long", "double"}, {"long", "float"})
+
+
 def bag_difference_size(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row ``n``: the number of rows of ``source`` minus ``target`` as bags."""
+    """One row ``n``: the number of rows of ``source`` minus ``target`` as bags; bigint and double compare by value."""
+    target = target.toDF(*source.columns)
+    exact = {s.name for s, t in zip(source.schema, target.schema) if _need_exact_text(s.dataType, t.dataType)}
+    if exact:
+        source, target = (df.select(*[_whole_as_text(q(c)).alias(c) if c in exact else q(c) for c in df.columns]) for df in (source, target))
     counts = signed_counts(source, target)
     return counts.agg(F.coalesce(F.sum(F.greatest(F.col(_SURPLUS), F.lit(0))), F.lit(0))
                       .cast("bigint").alias("n"))
@@ -115,13 +131,6 @@ def _is_string(t: DataType) -> bool:
     return isinstance(t, StringType)
 
 
-def _whole_as_text(c: Column) -> Column:
-    """A number as text, whole ones that fit a bigint without decimals."""
-    number = c.cast("double")
-    whole = (number == F.floor(number)) & (F.abs(number) < 9.2e18)
-    return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
-
-
 def align_by_position(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Make two frames comparable position by position.
 
@@ -146,7 +155,7 @@ def align_by_position(source: DataFrame, target: DataFrame) -> tuple[DataFrame,
         elif _is_string(tt) and not _is_string(st):
             sc = sc.cast("string")
             notes.append(f"{i}:{sf.name}: source {st.simpleString()} compared as text")
-        elif {st.typeName(), tt.typeName()} in ({"long", "double"}, {"long", "float"}):
+        elif _need_exact_text(st, tt):
             # widening to double would round large integers, so both are compared as exact text
             sc, tc = _whole_as_text(sc), _whole_as_text(tc)
             notes.append(f"{i}:{sf.name}: {st.simpleString()} and {tt.simpleString()} compared by value")
