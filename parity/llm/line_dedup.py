@@ -137,16 +137,15 @@ class _Lines:
         return copies.union(settled).union(near)
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90, min_words: int = 4,
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90, min_words: int = 1,
                           removed: str = "n_removed") -> DataFrame:
     """All rows with the repeated lines cut from ``text``, and how many were cut.
 
     Lines are ordered by document key and line number. A line goes if the
     Jaccard similarity of its distinct words with those of any earlier line,
     removed or not, is at least ``percent`` / 100. Lines of fewer than
-    ``min_words`` distinct words (blank ones too) always stay: they are headings,
-    separators and replies rather than passages. Words are compared by 63 bits
-    of their hashes.
+    ``min_words`` distinct words always stay; by default these are the blank
+    ones, which separate passages. Words are compared by 63 bits of their hashes.
 
     Null texts stay null. Documents without a key take no part and keep all
     lines. Rows with the same key count as one document: neither is later than

@@ -92,7 +92,7 @@ def test_sampled_pieces_decode_to_the_text_and_repeat(docs, texts):
     assert again != {r["doc_id"]: r["pieces"] for r in encode_pieces(docs, default_model_path(), seed=5).collect()}
 
 
-def lines_left(texts, percent=90, least=4):
+def lines_left(texts, percent=90, least=1):
     """Compares every line with all earlier ones."""
     earlier, out = [], {}
     for i, text in sorted(texts.items()):
@@ -115,6 +115,12 @@ def test_repeated_lines(docs, texts):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == lines_left(texts)
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "All rights reserved.\n\nHello"), (2, "New words here\n\nAll rights reserved."), (3, "Hello\nHello there")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "New words here\n", 3: "Hello there"}
+
+
 def test_repeated_rows_keep_their_lines(spark):
     line = "one line of several different words"
     rows = [(1, line), (1, line), (2, line), (None, line)]
