@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from parity.plans.tables import read_table
 
 #: Lattice edges one worker remembers before it starts afresh.
 REMEMBERED_EDGES = 6_000_000
+#: Piece ids decoded in one step, which bounds its memory.
+IDS_AT_ONCE = 1_000_000
 #: Below this mass the last positions of a long run are scaled up; only their ratios matter.
 TINY = 1e-150
 
@@ -203,12 +206,18 @@ class PieceDecoder:
     """Piece ids back to text."""
 
     def __init__(self, vocab: PieceVocabulary):
-        self.raw = [p.replace(SPACE, " ").encode() for p in vocab.pieces]
+        raw = [p.replace(SPACE, " ").encode() for p in vocab.pieces]
         for b, i in enumerate(vocab.byte_ids):
-            self.raw[i] = bytes([b])
+            raw[i] = bytes([b])
+        self.raw = pa.array(raw, pa.large_binary())
 
-    def decode(self, ids: np.ndarray | None) -> str | None:
-        return None if ids is None else b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.ListArray, ends: np.ndarray) -> list[str | None]:
+        """The text of each list of ids; ``ends`` holds where each list ends among all ids."""
+        _, offsets, spelled = self.raw.take(ids.flatten()).buffers()
+        cuts = np.frombuffer(offsets, np.int64)[np.r_[0, ends]].tolist() if ends[-1] else [0] * (len(ids) + 1)
+        spelled = memoryview(spelled or b"")
+        return [str(spelled[a:b], "utf-8", "replace")[1:] if there else None
+                for a, b, there in zip(cuts[:-1], cuts[1:], ids.is_valid().to_pylist(), strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -263,13 +272,19 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces", i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(model_path)
         for batch in batches:
-            texts = [decoder.decode(np.asarray(ids.values) if ids.is_valid else None) for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*keep, into])
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_numpy(), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(ends // IDS_AT_ONCE)) + 1).tolist(), len(ends)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if a < b:
+                    part = batch.slice(a, b - a)
+                    texts = decoder.decode(part.column(at), ends[a:b] - (ends[a - 1] if a else 0))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*keep, into])
 
     return narrow.mapInArrow(run, schema)
 
 
 def sampled_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampled pieces of every document, for training with varied segmentations."""
+    """Sampled pieces of every document, for training with varied segmentations, and the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return encode_pieces(docs, default_model_path()).withColumn("n_pieces", F.size("pieces"))
+    encoded = encode_pieces(docs, default_model_path())
+    return decode_pieces(encoded, default_model_path()).withColumn("n_pieces", F.size("pieces"))

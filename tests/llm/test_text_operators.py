@@ -17,7 +17,7 @@ from parity.llm.mixing import mix_documents
 from parity.llm.ngram_join import drop_near_duplicates, similar_documents
 from parity.llm.pieces import SPACE, default_model_path
 from parity.llm.quality_rules import keep_quality_documents, text_measures
-from parity.llm.sampled_pieces import decode_pieces, encode_pieces
+from parity.llm.sampled_pieces import decode_pieces, encode_pieces, sampled_document_pieces
 from parity.llm.token_counts import count_tokens
 from pyspark.sql import functions as F
 from tests.conftest import tables_dir
@@ -92,6 +92,18 @@ def test_sampled_pieces_decode_to_the_text_and_repeat(docs, texts):
     assert again != {r["doc_id"]: r["pieces"] for r in encode_pieces(docs, default_model_path(), seed=5).collect()}
 
 
+def test_document_pieces_come_with_their_decoded_text(spark):
+    documents = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "documents.parquet"))
+    got = sampled_document_pieces(spark, tables_dir("sf0.01")).select("doc_id", "text")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, documents.select("doc_id", "text").collect()))
+
+
+def test_very_long_texts_decode(spark):
+    rows = [(1, "long words é 漢字 \n" * 200_000), (2, None), (3, ""), (4, "a" * 500_000), (5, "short")]
+    encoded = encode_pieces(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), default_model_path())
+    assert {r["doc_id"]: r["text"] for r in decode_pieces(encoded, default_model_path()).collect()} == dict(rows)
+
+
 def lines_left(texts, percent=90, least=1):
     """Compares every line with all earlier ones."""
     earlier, out = [], {}
