@@ -16,6 +16,7 @@ from parity.llm.ngram_join import drop_near_duplicates
 from parity.llm.pieces import default_model_path
 from parity.llm.quality_rules import keep_quality_documents
 from parity.llm.sampled_pieces import encode_pieces
+from parity.llm.words import WORD
 from parity.plans.tables import read_table, work_dir
 
 
@@ -25,8 +26,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without lines that repeat earlier ones, and their new lengths; documents left without any line go."""
-    cut = remove_repeated_lines(docs, removed="lines cut").where((F.col("lines cut") == 0) | (F.col("text") != ""))
+    """Texts without lines that repeat earlier ones, and their new lengths; documents left without any word go."""
+    cut = remove_repeated_lines(docs, removed="lines cut").where((F.col("lines cut") == 0) | F.col("text").rlike(WORD))
     length = F.when(F.col("lines cut") == 0, F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.withColumn("n_chars", length).select(*docs.columns)
 

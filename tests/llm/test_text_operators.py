@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from corpus_pipeline import line_dedup
 from parity.llm.line_crf import fit_on, score_documents
 from parity.llm.line_dedup import remove_repeated_lines
 from parity.llm.mixing import mix_documents
@@ -133,6 +134,14 @@ def test_short_lines_repeat_too(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "New words here\n", 3: "Hello there"}
 
 
+def test_copies_leave_the_corpus_whole(spark):
+    """Neither short lines nor blank ones keep a copy."""
+    text = "A heading\n\nSome longer line of several words\n\n \nThe end"
+    rows = [(1, text, len(text)), (2, text, len(text)), (3, text + "\nNew", len(text) + 4)]
+    got = line_dedup(spark, spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint"), "").collect()
+    assert {r["doc_id"]: (r["text"].split(), r["n_chars"]) for r in got} == {1: (text.split(), len(text)), 3: (["New"], 7)}
+
+
 def test_repeated_rows_keep_their_lines(spark):
     line = "one line of several different words"
     rows = [(1, line), (1, line), (2, line), (None, line)]
