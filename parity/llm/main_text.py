@@ -4,6 +4,7 @@ Pages of a host share a layout. Merging their elements by path and style shows
 for every branch how much its presentation and its content vary from page to
 page: menus and notices look and read the same everywhere, so their entropy is
 low, while articles differ. Branches of low importance are cut from each page.
+Equal pages of a host count once, so that mirrored articles don't pass for menus.
 
 Two things no statistic can tell are taken from the markup: what is unique on
 every page yet no article (adverts, say) goes by its element or name, and where
@@ -40,6 +41,8 @@ LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.2
 #: Hosts whose cut branches are sent to every task; more are joined by shuffling.
 MAX_SENT_HOSTS = 100_000
+#: The same for pages that a host has more than once, of which only a hash and a count are sent.
+MAX_SENT_COPIES = 500_000
 
 
 def host_of(url: Column) -> Column:
@@ -62,20 +65,31 @@ def _branches(page: Page) -> Iterator[tuple[str, str, str]]:
             yield element.path, code(dict.fromkeys(children[i])), code(content[i])
 
 
+def _weighed(pages: DataFrame) -> DataFrame:
+    """``host``, ``html`` and ``weight`` of every page; the weights of equal pages of a host add up to 1."""
+    spark, folder = pages.sparkSession, work_dir(pages.sparkSession, "page-copies")
+    pages = pages.select(host_of(F.col("url")).alias("host"), "html")
+    code = F.xxhash64("host", "html")
+    pages.groupBy(code.alias("code")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1).write.parquet(folder)
+    copies = spark.read.parquet(folder)
+    copies = F.broadcast(copies) if copies.count() <= MAX_SENT_COPIES else copies
+    return pages.join(copies, code == F.col("code"), "left").select("host", "html", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
-    """For every ``host`` and ``path``: its ``pages``, and the entropy of ``presentation`` and ``content`` from 0 to 1."""
+    """For every ``host`` and ``path``: its distinct ``pages``, and the entropy of ``presentation`` and ``content`` from 0 to 1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(host.as_py(), *branch, 1) for host, html in zip(*batch.columns, strict=True)
+            rows = [(host.as_py(), *branch, weight.as_py()) for host, html, weight in zip(*batch.columns, strict=True)
                     for branch in _branches(read_page(html.as_py() or ""))]
-            yield pa.RecordBatch.from_pylist([dict(zip(("host", "path", "presentation", "content", "n"), r, strict=True)) for r in rows],
-                                             schema=pa.schema([(c, pa.string()) for c in ("host", "path", "presentation", "content")] + [("n", pa.int64())]))
+            yield pa.RecordBatch.from_pylist([dict(zip(("host", "path", "presentation", "content", "weight"), r, strict=True)) for r in rows],
+                                             schema=pa.schema([(c, pa.string()) for c in ("host", "path", "presentation", "content")] + [("weight", pa.float64())]))
 
-    seen = (pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(run, "host string, path string, presentation string, content string, n bigint")
-            .select("host", "path", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("form")),
+    seen = (_weighed(pages).mapInArrow(run, "host string, path string, presentation string, content string, weight double")
+            .select("host", "path", "weight", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("form")),
                                                       F.struct(F.lit(1).alias("kind"), F.col("content").alias("form")))).alias("f"))
-            .groupBy("host", "path", "f.kind", "f.form").count())
-    total, n = F.sum("count"), F.col("count").cast("double")
+            .groupBy("host", "path", "f.kind", "f.form").agg(F.round(F.sum("weight")).alias("count")))
+    total, n = F.sum("count"), F.col("count")
     entropy = (F.log(total) - F.sum(n * F.log(n)) / total) / F.greatest(F.log(total), F.lit(1e-9))
     kinds = seen.groupBy("host", "path", "kind").agg(total.alias("pages"), entropy.alias("entropy"))
     return kinds.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max(F.when(F.col("kind") == 0, F.col("entropy"))).alias("presentation"),
@@ -87,16 +101,19 @@ def _words(names: str) -> set[str]:
 
 
 def page_text(page: Page, cut: frozenset[str] | set[str]) -> str:
-    """The main text of a page, without the branches whose paths are in ``cut``."""
+    """The main text of a page: its marked article, or else what is left without the branches whose paths are in ``cut``."""
     inside, dropped = [False] * len(page.elements), [False] * len(page.elements)
     for i, element in enumerate(page.elements[1:], 1):
         inside[i] = inside[element.parent] or element.tag in ARTICLE_TAGS
         names = _words(element.names)
         own = element.tag in ARTICLE_TAGS or element.tag in ("html", "body")
         dropped[i] = (dropped[element.parent] or element.tag in NOISE_TAGS or not own and (
-            bool(names & NOISE_NAMES) or not inside[i] and (element.tag == "header" or bool(names & HEADER_NAMES))
-            or element.tag not in TEXT_BLOCKS and element.tag not in INLINE and element.path in cut))
+            bool(names & NOISE_NAMES) or not inside[i] and (element.tag == "header" or bool(names & HEADER_NAMES))))
     marked = any(a and not b for a, b in zip(inside, dropped, strict=True))
+    if not marked:
+        for i, element in enumerate(page.elements[1:], 1):
+            dropped[i] = dropped[i] or dropped[element.parent] or (
+                element.tag not in TEXT_BLOCKS and element.tag not in INLINE and element.tag not in ("html", "body") and element.path in cut)
     blocks: dict[int, list[str]] = {}
     for owner, block, text in page.texts:
         if not dropped[owner] and (inside[owner] or not marked):

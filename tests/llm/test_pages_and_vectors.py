@@ -28,6 +28,15 @@ def test_main_text(spark):
     assert all(texts[10 + i] == f"Text {i} of page" for i in range(12))  # the box is the same on every page of the site
 
 
+def test_mirrored_articles_stay(spark):
+    """Two articles on 40 pages each: marked on pages that differ beside them, and unmarked on equal pages."""
+    marked = "<div id=wrap><article><div><p>Text {0}</p><ul><li>Item {0}</li></ul></div></article></div><p>Page {1}</p>"
+    rows = [(i, f"http://a.example/{i}", marked.format(i % 2, i)) for i in range(40)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<div id=content><p>Text {i % 2}</p></div>") for i in range(40)]
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert texts == {i: f"Text {i % 2} Item {i % 2}" for i in range(40)} | {100 + i: f"Text {i % 2}" for i in range(40)}
+
+
 def test_archive_round_trip(spark):
     """Long payloads come back whole from their segments; repeated ones are stored once."""
     long = "".join(f"line {i} é\r\n\r\nWARC/1.1\r\n" for i in range(9000))
