@@ -7,6 +7,7 @@ and only the verdict row reaches the caller.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,15 +83,22 @@ def _count_value(result: DataFrame) -> int | None:
     return rows[0][0]
 
 
-def _error_detail(exc: Exception) -> str:
-    cls = getattr(exc, "getErrorClass", None)
-    code = None
-    if callable(cls):
-        try:
-            code = cls()
-        except Exception:
-            code = None
-    return f"{type(exc).__name__}{': ' + code if code else ''}: {' '.join(str(exc).split())}"
+#: Parameters of Spark's error conditions that name the row or setting at fault; which bad row a run meets first varies.
+ROW_PARAMETERS = ("expression", "value", "indexValue", "arraySize", "ansiConfig", "config")
+
+
+def error_detail(exc: Exception) -> str:
+    """One line of text for an exception, the same on every run of the same failing case.
+
+    Spark's errors are told by their condition and its parameters. Their full
+    messages also hold plans, names of temporary views and values of whichever row
+    failed first.
+    """
+    condition = exc.getCondition() if isinstance(exc, PySparkException) else None
+    if condition is None:
+        return f"{type(exc).__name__}: {' '.join(str(exc).split())}"
+    told = {k: " ".join(v.split()) for k, v in (exc.getMessageParameters() or {}).items() if k not in ROW_PARAMETERS}
+    return f"{type(exc).__name__}: {condition}" + "".join(f", {k} {v}" for k, v in sorted(told.items()))
 
 
 def sql_count_check(source: DataFrame, target: DataFrame, sql: str, name: str = "pair") -> DataFrame:
@@ -105,7 +113,7 @@ def sql_count_check(source: DataFrame, target: DataFrame, sql: str, name: str =
         s_val = _count_value(bind_sql(spark, sql, table=source))
         t_val = _count_value(bind_sql(spark, sql, table=target))
     except Exception as exc:
-        return fixed_verdict(spark, name, "sql_count", ERROR, detail=_error_detail(exc))
+        return fixed_verdict(spark, name, "sql_count", ERROR, detail=error_detail(exc))
     pair = spark.createDataFrame([(s_val, t_val)], "s bigint, t bigint")
     return count_verdict(pair, name, "sql_count")
 
@@ -123,11 +131,6 @@ def sql_cardinality_check(source: DataFrame, target: DataFrame, sql: str,
         t = row_count(bind_sql(spark, sql, table=target))
         row = paired_values(s, t).collect()[0]
     except Exception as exc:
-        return fixed_verdict(spark, name, "result_count", ERROR, detail=_error_detail(exc))
+        return fixed_verdict(spark, name, "result_count", ERROR, detail=error_detail(exc))
     pair = spark.createDataFrame([(row["s"], row["t"])], "s bigint, t bigint")
     return count_verdict(pair, name, "result_count")
-
-
-def error_detail(exc: Exception) -> str:
-    """One line of text for an exception: its class, error code and message on one line."""
-    return _error_detail(exc)
