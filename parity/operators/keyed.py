@@ -33,9 +33,11 @@ def _descending(df: DataFrame, version: str) -> Column | None:
     return None
 
 
-def reduce_latest(df: DataFrame, keys: list[str], compared: list[str], version: str) -> DataFrame:
+def reduce_latest(df: DataFrame, keys: list[str], compared: list[str], version: str,
+                  facts: dict[str, Column] | None = None) -> DataFrame:
     """One row per key: ``keys, row`` (struct of compared columns of the
-    latest version) and ``ambiguous`` (the latest rows disagree).
+    latest version) and ``ambiguous`` (the latest rows disagree), then ``facts``,
+    further aggregates over all rows of the key.
 
     One aggregation: ``max(struct(version, row))`` is the largest row of the
     latest version and ``min(struct(-version, row))`` the smallest; they
@@ -43,33 +45,36 @@ def reduce_latest(df: DataFrame, keys: list[str], compared: list[str], version:
     aggregates, so a hot key is folded map-side, and the result stays
     partitioned by key for the join that follows.
     """
+    facts = [value.alias(name) for name, value in (facts or {}).items()]
     row = F.struct(*[q(c) for c in compared])
     desc = _descending(df, version)
     if desc is None:
+        if facts:
+            raise ValueError(f"cannot add aggregates for versions of type {df.schema[version].dataType.simpleString()}")
         per_version = df.groupBy(*[q(k) for k in keys], q(version)).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
         latest = per_version.groupBy(*[q(k) for k in keys]).agg(F.max_by(F.struct("lo", "hi"), q(version)).alias("r"))
         return latest.select(*[q(k) for k in keys], F.col("r.lo").alias("row"),
                              (~F.col("r.lo").eqNullSafe(F.col("r.hi"))).alias("ambiguous"))
     best = df.groupBy(*[q(k) for k in keys]).agg(F.max(F.struct(q(version).alias("v"), row.alias("r"))).alias("hi"),
-                                 F.min(F.struct(desc.alias("v"), row.alias("r"))).alias("lo"))
+                                 F.min(F.struct(desc.alias("v"), row.alias("r"))).alias("lo"), *facts)
     return best.select(*[q(k) for k in keys], F.col("lo.r").alias("row"),
-                       (~F.col("lo.r").eqNullSafe(F.col("hi.r"))).alias("ambiguous"))
+                       (~F.col("lo.r").eqNullSafe(F.col("hi.r"))).alias("ambiguous"), *best.columns[len(keys) + 2:])
 
 
 def keyed_comparison(source: DataFrame, target: DataFrame, keys: list[str], compared: list[str],
-                     version: str) -> DataFrame:
+                     version: str, facts: dict[str, Column] | None = None) -> DataFrame:
     """Classify each key on either side.
 
     Output: ``keys, outcome, changed_columns, s_row, t_row`` where the rows
     are the reduced structs of each side (NULL when the side lacks the key).
     Outcome is ``ambiguous`` when either side's latest rows disagree, else
     ``missing`` (source only), ``extra`` (target only), ``changed`` or
-    ``same``; NULL equals NULL.
+    ``same``; NULL equals NULL. Each of ``facts``, aggregates over a side's
+    rows of the key, comes out as ``s_<name>`` and ``t_<name>``.
     """
-    s = reduce_latest(source, keys, compared, version).withColumnRenamed("row", "s_row") \
-        .withColumnRenamed("ambiguous", "s_amb")
-    t = reduce_latest(target, keys, compared, version).withColumnRenamed("row", "t_row") \
-        .withColumnRenamed("ambiguous", "t_amb")
+    names = {"row": "row", "ambiguous": "amb", **{name: name for name in facts or {}}}
+    s, t = (reduce_latest(side, keys, compared, version, facts).withColumnsRenamed({old: prefix + new for old, new in names.items()})
+            for side, prefix in ((source, "s_"), (target, "t_")))
     joined = s.join(t, keys, "full_outer")
     both = F.col("s_row").isNotNull() & F.col("t_row").isNotNull()
     diffs = [F.when(~F.col("s_row")[c].eqNullSafe(F.col("t_row")[c]), F.lit(c)) for c in sorted(compared)]
@@ -84,7 +89,7 @@ def keyed_comparison(source: DataFrame, target: DataFrame, keys: list[str], comp
     return joined.select(
         *keys, outcome.alias("outcome"),
         F.when(both & ~amb & (F.size(changed) > 0), changed).otherwise(empty).alias("changed_columns"),
-        "s_row", "t_row",
+        "s_row", "t_row", *[side + name for name in facts or {} for side in ("s_", "t_")],
     )
 
 

@@ -48,8 +48,8 @@ def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, SOURCE), read_table(spark, tables_dir, TARGET)
 
 
-def normalize(df: DataFrame, is_source: bool) -> DataFrame:
-    """Project a side to the compared columns in comparable form.
+def normalized_columns(is_source: bool) -> list[Column]:
+    """The compared columns of a side in comparable form.
 
     Strings are trimmed and in NFC; the line of business is also lower-cased
     with blank as NULL. The source's premium and effective date are parsed
@@ -57,7 +57,7 @@ def normalize(df: DataFrame, is_source: bool) -> DataFrame:
     """
     premium = parse_amount("premium") if is_source else F.col("premium").cast("decimal(12,2)")
     effective = parse_us_date("effective_date") if is_source else F.col("effective_date").cast("date")
-    return df.select(
+    return [
         clean_text("pol_number").alias("pol_number"),
         F.col("line_no").cast("bigint").alias("line_no"),
         F.nullif(F.lower(clean_text("line_of_business")), F.lit("")).alias("line_of_business"),
@@ -70,7 +70,12 @@ def normalize(df: DataFrame, is_source: bool) -> DataFrame:
         clean_text("agent_code").alias("agent_code"),
         F.col("updated_at"),
         clean_text("remarks").alias("remarks"),
-    )
+    ]
+
+
+def normalize(df: DataFrame, is_source: bool) -> DataFrame:
+    """Project a side to the columns of :func:`normalized_columns`."""
+    return df.select(*normalized_columns(is_source))
 
 
 def normalized_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -578,3 +578,106 @@ SELECT coalesce(a.dataset, b.dataset), coalesce(a.sn, b.tn),
        a.sdt, b.tdt
 FROM s_left a FULL OUTER JOIN t_left b ON a.dataset = b.dataset AND lower(a.sn) = lower(b.tn)
 """
+
+_REJECTED = r"""(line_no NOT BETWEEN -2147483648 AND 2147483647
+           OR (premium IS NOT NULL AND NOT regexp_full_match(trim(replace(premium, ',', '')), '[+-]?[0-9]{1,10}(\.[0-9]{1,2})?'))
+           OR (effective_date IS NOT NULL AND NOT coalesce(regexp_full_match(effective_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+               AND try_strptime(effective_date, '%m/%d/%Y') IS NOT NULL, false)))"""
+
+TARGET_REPAIR_SQL = "WITH " + _KEYED + f""",
+raw AS (
+  SELECT nfc_normalize(trim(pol_number)) AS p, CAST(line_no AS BIGINT) AS l, updated_at AS u, {_REJECTED} AS rejected FROM policy_src
+), newest AS (
+  SELECT p, l, max(u) AS u, arg_max(rejected, (u, rejected)) AS rejected FROM raw WHERE p IS NOT NULL GROUP BY p, l
+), t_newest AS (
+  SELECT pol_number AS p, line_no AS l, max(updated_at) AS u FROM nt GROUP BY ALL
+), decided AS (
+  SELECT c.pol_number, c.line_no, n.u AS updated_at,
+         CASE WHEN c.outcome = 'ambiguous' THEN 'review'
+              WHEN c.outcome IN ('missing', 'changed') AND n.rejected THEN 'review'
+              WHEN c.outcome = 'extra' AND EXISTS (SELECT 1 FROM raw r WHERE r.p IS NULL AND r.l = t.l AND r.u = t.u) THEN 'review'
+              WHEN c.outcome = 'missing' THEN 'insert' WHEN c.outcome = 'changed' THEN 'update' ELSE 'delete' END AS change
+  FROM classified c LEFT JOIN newest n ON n.p = c.pol_number AND n.l = c.line_no
+       LEFT JOIN t_newest t ON t.p = c.pol_number AND t.l = c.line_no
+  WHERE c.outcome <> 'same'
+)
+SELECT d.pol_number, d.line_no, d.change,
+       array_to_string(list_transform(string_split(s.line_of_business, ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS line_of_business,
+       s.coverage_code, s.holder_name, s.state, s.premium, s.effective_date, s.status, s.agent_code,
+       CASE WHEN s.pol_number IS NOT NULL THEN d.updated_at END AS updated_at, s.remarks
+FROM decided d LEFT JOIN s_red s ON s.pol_number = d.pol_number AND s.line_no = d.line_no AND d.change IN ('insert', 'update')
+"""
+
+PREMIUM_BRIDGE_SQL = f"""
+WITH s AS (
+  SELECT trim(pol_number) AS p, line_no AS l, updated_at AS u, {_PREMIUM} AS v FROM policy_src
+), t AS (
+  SELECT trim(pol_number) AS p, CAST(line_no AS BIGINT) AS l, updated_at AS u, premium AS v FROM policy_tgt
+), sr AS (
+  SELECT *, row_number() OVER (PARTITION BY p, l ORDER BY u DESC, v IS NULL, v DESC) AS n FROM s WHERE p IS NOT NULL
+), tr AS (
+  SELECT *, row_number() OVER (PARTITION BY p, l ORDER BY u DESC, v IS NULL, v DESC) AS n FROM t
+), j AS (
+  SELECT s.p IS NOT NULL AS in_s, t.n IS NOT NULL AS in_t, s.v AS sv, t.v AS tv
+  FROM (SELECT * FROM sr WHERE n = 1) s FULL OUTER JOIN (SELECT * FROM tr WHERE n = 1) t ON s.p = t.p AND s.l = t.l
+), steps AS (
+  SELECT 'source_total' AS step, count(*) AS items, sum(v) AS amount FROM s
+  UNION ALL SELECT 'no_policy_number', count(*), -sum(v) FROM s WHERE p IS NULL
+  UNION ALL SELECT 'source_repeats', count(*), -sum(v) FROM sr WHERE n > 1
+  UNION ALL SELECT 'missing', count(*), -sum(sv) FROM j WHERE in_s AND NOT in_t
+  UNION ALL SELECT 'source_blank', count(*), sum(tv) FROM j WHERE in_s AND in_t AND sv IS NULL AND tv IS NOT NULL
+  UNION ALL SELECT 'target_blank', count(*), -sum(sv) FROM j WHERE in_s AND in_t AND tv IS NULL AND sv IS NOT NULL
+  UNION ALL SELECT 'changed', count(*), sum(tv - sv) FROM j WHERE in_s AND in_t AND sv <> tv
+  UNION ALL SELECT 'extra', count(*), sum(tv) FROM j WHERE in_t AND NOT in_s
+  UNION ALL SELECT 'target_repeats', count(*), sum(v) FROM tr WHERE n > 1
+  UNION ALL SELECT 'target_total', count(*), sum(v) FROM t
+)
+SELECT step, items, CAST(coalesce(amount, 0) AS DECIMAL(22,2)) AS amount FROM steps
+"""
+
+RECONCILE_HISTORY_SQL = """
+WITH r AS (
+  SELECT DISTINCT case_name, check_name, run_at, run_id, status FROM check_history
+), v AS (
+  SELECT *, status <> 'PASS' AS failed,
+         lag(status) OVER (PARTITION BY case_name, check_name ORDER BY run_at, run_id) AS before
+  FROM r WHERE status IN ('PASS', 'FAIL', 'ERROR')
+), f AS (
+  SELECT case_name, check_name, count(*) AS failed_runs, count_if(before IS NULL OR before = 'PASS') AS breaks,
+         min((run_at, run_id)) AS first_failure, max((run_at, run_id)) AS last_failure
+  FROM v WHERE failed GROUP BY ALL
+), x AS (
+  SELECT v.case_name, v.check_name, min((v.run_at, v.run_id)) AS fix
+  FROM v JOIN f USING (case_name, check_name) WHERE NOT v.failed AND (v.run_at, v.run_id) > f.last_failure GROUP BY ALL
+), n AS (
+  SELECT case_name, check_name, count(*) AS runs FROM r GROUP BY ALL
+)
+SELECT case_name, check_name, runs, coalesce(failed_runs, 0) AS failed_runs, coalesce(breaks, 0) AS breaks,
+       first_failure[2] AS first_failed_run, first_failure[1] AS first_failed_at, fix[2] AS fixed_run, fix[1] AS fixed_at,
+       CASE WHEN f.case_name IS NULL THEN 'clean' WHEN fix IS NOT NULL THEN 'fixed' ELSE 'failing' END AS state
+FROM n LEFT JOIN f USING (case_name, check_name) LEFT JOIN x USING (case_name, check_name)
+"""
+
+
+def _column_draft(table: str, ordinal: int, column: str, kind: str) -> str:
+    name = f'"{column}"'
+    if kind != "text":
+        return f"""SELECT '{table}' AS dataset, {ordinal} AS ordinal, '{column}' AS column_name, '{kind}' AS declared_type,
+  count_if({name} IS NULL) = 0 AS required, CAST(NULL AS BIGINT) AS max_length FROM {table}"""
+    return rf"""
+SELECT '{table}' AS dataset, {ordinal} AS ordinal, '{column}' AS column_name,
+       CASE WHEN count(v) = 0 THEN 'string'
+            WHEN bool_and(v IS NULL OR (regexp_full_match(n, '-?(0|[1-9][0-9]*)') AND TRY_CAST(n AS BIGINT) IS NOT NULL)) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(n, '-?(0|[1-9][0-9]*)(\.[0-9]+)?')) AND max(w) + max(s) <= 38 THEN 'decimal(' || (max(w) + max(s)) || ',' || max(s) || ')'
+            WHEN bool_and(v IS NULL OR (regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND try_strptime(v, '%m/%d/%Y') IS NOT NULL)) THEN 'date'
+            WHEN bool_and(v IS NULL OR (regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}') AND try_strptime(v, '%m/%d/%Y %H:%M') IS NOT NULL)) THEN 'timestamp'
+            ELSE 'string' END AS declared_type,
+       count(*) = count(v) AS required, max(CASE WHEN v IS NOT NULL THEN length({name}) END) AS max_length
+FROM (SELECT *, length(split_part(replace(n, '-', ''), '.', 1)) AS w, length(split_part(n, '.', 2)) AS s
+      FROM (SELECT {name}, v, replace(v, ',', '') AS n
+            FROM (SELECT {name}, CASE WHEN trim({name}) NOT IN ('', 'NA') THEN trim({name}) END AS v FROM {table})))"""
+
+
+CONTRACT_DRAFT_SQL = " UNION ALL ".join(
+    _column_draft(table, i, c, {"int": "bigint", "ts": "timestamp_ntz"}.get(kind, kind))
+    for table, layout in (("policy_src", _POLICY_SRC), ("survey_src", _SURVEY)) for i, (c, kind) in enumerate(layout, 1))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parity.operators import schemas
-from parity.plans.tables import read_table
+from parity.operators.drafts import contract_rows, draft_contract
+from parity.plans.tables import read_table, work_dir
 from parity.sources.xmltext import policy_elements
 
 
@@ -53,3 +56,18 @@ def contract_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schemas.contract_table(read_table(spark, tables_dir, "contract_cells"))
 
 
+
+
+def contract_draft(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Drafts contracts for the policy and survey extracts, which come as text, from their values.
+
+    The draft is written to ``path`` (by default a new folder) as contract
+    sheets, one for each table, that :func:`parity.operators.schemas.contract_table` reads.
+    """
+    path, extracts = path or work_dir(spark, "contract-draft"), ["policy_src", "survey_src"]
+    drafts = [draft_contract(read_table(spark, tables_dir, name), name) for name in extracts]
+    draft = reduce(DataFrame.unionByName, drafts)
+    draft.write.parquet(f"{path}/draft")
+    draft = spark.read.parquet(f"{path}/draft")
+    contract_rows(draft).write.parquet(f"{path}/contract_cells")
+    return draft

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = ["policy_src", "policy_tgt", "policy_xml", "survey_src", "survey_tgt", "suite_cases", "contract_cells",
-          "orders", "customer"]
+          "orders", "customer", "check_history", "line_changes", "line_history"]
 
 
 @pytest.fixture(scope="session")

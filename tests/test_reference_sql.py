@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from parity.plans import checks, policy, reference_sql as ref, schema, survey
+from parity.plans import bridge, checks, history, policy, reference_sql as ref, repair, schema, survey
 from parity.plans.tables import read_table
 from parity.streaming import late, reconcile
 from tests.conftest import assert_matches_sql, duck_for, tables_dir
@@ -64,6 +64,10 @@ CASES = [
     (checks.null_profile, ref.NULL_PROFILE_SQL),
     (schema.schema_equality_check, ref.SCHEMA_EQUALITY_CHECK_SQL),
     (schema.schema_drift_report, ref.SCHEMA_DRIFT_REPORT_SQL),
+    (repair.target_repair, ref.TARGET_REPAIR_SQL),
+    (bridge.premium_bridge, ref.PREMIUM_BRIDGE_SQL),
+    (history.reconcile_history, ref.RECONCILE_HISTORY_SQL),
+    (schema.contract_draft, ref.CONTRACT_DRAFT_SQL),
     (late_rows, ref.LATE_ROWS_SQL),
     (missing_keys, ref.MISSING_KEYS_SQL),
 ]
