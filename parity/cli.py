@@ -2,6 +2,7 @@
 
     python -m parity suite --tables /data/tables --results /data/results --run-id 2026-06-01
     python -m parity suite --tables /data/tables --workbook suite.xlsx --contracts contracts.xlsx ...
+    python -m parity files --workbook /inbox/suite.xlsx --results /data/results --run-id 2026-06-01
 
 The suite comes from a table (``<tables>/suite_cases.parquet``) or from a
 workbook (sheet ``Sheet1``, header in row 1, run flag in the first column);
@@ -10,6 +11,9 @@ sheet per contract. Case paths name datasets: Parquet tables under
 ``--tables``, CSV folders under ``--csv-root`` and XML folders under
 ``--xml-root``. Check rows are stored partitioned by run; the process exits
 with status 0 when no case failed or errored, else 1.
+
+With ``files`` the cases name real files, and Schema cases their own contract
+workbook; verdicts are stored together with their evidence.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from parity.plans import suite as suite_plan
+from parity.plans.delivery import run_files
 from parity.plans.tables import read_table
 from parity.sources.files import DatasetLocator
 from parity.sources.workbooks import workbook_scan
@@ -38,6 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--results", help="results table folder (partitioned by run)")
     run.add_argument("--run-id", default="latest", help="run identifier for the stored results")
     run.add_argument("--evidence", action="store_true", help="also print bounded evidence previews")
+    files = sub.add_parser("files", help="run a suite whose cases name real files")
+    files.add_argument("--workbook", required=True, help="suite workbook (.xlsx)")
+    files.add_argument("--results", required=True, help="results table folder (partitioned by run)")
+    files.add_argument("--run-id", default="latest", help="run identifier for the stored results")
     return parser
 
 
@@ -67,11 +76,18 @@ def run_suite_command(spark: SparkSession, args: argparse.Namespace) -> bool:
     return bool(summary.select(F.col("ok")).collect()[0][0])
 
 
+def run_files_command(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run the delivered suite described by ``args``; returns the suite verdict."""
+    stored = run_files(spark, args.workbook, args.results, args.run_id)
+    stored.drop("preview").orderBy("row_no").show(stored.count(), truncate=False)
+    return suite_plan.suite_summary(stored).first()["ok"]
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse ``argv``, run the command and return the process exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("parity").getOrCreate()
-    ok = run_suite_command(spark, args)
+    ok = run_suite_command(spark, args) if args.command == "suite" else run_files_command(spark, args)
     return 0 if ok else 1
 
 

@@ -3,7 +3,7 @@
 A *catalog* has one row per top-level column of every dataset pair:
 ``dataset, side, ordinal, column_name, data_type, base_type, nullable``
 (plus ``type_name``, the base type in Spark's long naming: ``integer``,
-``long``, ``decimal``...). It is built from the frames' schemas alone, so no
+``long``, ``decimal``..., and the field's ``metadata`` as JSON). It is built from the frames' schemas alone, so no
 data row is read. All checks then run as one Spark query over every dataset
 at once instead of one driver-side comparison per pair.
 
@@ -13,6 +13,8 @@ A *contract* has one row per declared column of a sheet:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +23,7 @@ from parity.results import FAIL, PASS
 
 CATALOG_SCHEMA = (
     "dataset string, side string, ordinal bigint, column_name string, data_type string, "
-    "base_type string, nullable boolean, type_name string"
+    "base_type string, nullable boolean, type_name string, metadata string"
 )
 CATALOG_COLUMNS = ["dataset", "side", "ordinal", "column_name", "data_type", "base_type", "nullable"]
 
@@ -42,7 +44,7 @@ def schema_rows(dataset: str, side: str, schema: StructType) -> list[tuple]:
         data_type = field.dataType.simpleString()
         base = _base(data_type)
         rows.append((dataset, side, i, field.name, data_type, base, field.nullable,
-                     LONG_TYPE_NAMES.get(base, base)))
+                     LONG_TYPE_NAMES.get(base, base), json.dumps(field.metadata, sort_keys=True)))
     return rows
 
 
@@ -96,7 +98,7 @@ def column_count_check(catalog: DataFrame) -> DataFrame:
 
 def schema_equality_check(catalog: DataFrame) -> DataFrame:
     """Strict schema equality per dataset: same fields, order, exact names,
-    full types and nullability.
+    full types and nullability, and metadata if the catalog is a full one.
 
     ``diff_count`` counts positions, up to the longer list, that differ in any
     of these; a position present on one side only differs.
@@ -105,12 +107,13 @@ def schema_equality_check(catalog: DataFrame) -> DataFrame:
     t = _side(catalog, "target", "t_")
     joined = s.join(t, (F.col("s_dataset") == F.col("t_dataset")) & (F.col("s_ordinal") == F.col("t_ordinal")),
                     "full_outer")
+    same_metadata = F.col("s_metadata").eqNullSafe(F.col("t_metadata")) if "metadata" in catalog.columns else F.lit(True)
     joined = joined.select(
         F.coalesce("s_dataset", "t_dataset").alias("dataset"),
         F.col("s_ordinal"), F.col("t_ordinal"),
         (F.col("s_column_name").eqNullSafe(F.col("t_column_name"))
          & F.col("s_data_type").eqNullSafe(F.col("t_data_type"))
-         & F.col("s_nullable").eqNullSafe(F.col("t_nullable"))
+         & F.col("s_nullable").eqNullSafe(F.col("t_nullable")) & same_metadata
          & F.col("s_ordinal").isNotNull() & F.col("t_ordinal").isNotNull()).alias("same"),
         F.coalesce(F.col("s_ordinal"), F.col("t_ordinal")).alias("ordinal"),
     )

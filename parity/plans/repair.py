@@ -40,7 +40,7 @@ def change_set(source: DataFrame, target: DataFrame) -> DataFrame:
     has the line but a source row without policy number has its line number
     and time of change.
     """
-    declared = [(name, data_type, type_name) for _, _, _, name, data_type, _, _, type_name in schema_rows("", "", target.schema)]
+    declared = [(name, data_type, type_name) for _, _, _, name, data_type, _, _, type_name, _ in schema_rows("", "", target.schema)]
     s = flag_rows(source, declared).select(*normalized_columns(True), (F.size("bad_columns") > 0).alias("rejected"))
     t = target.select(*normalized_columns(False), F.lit(False).alias("rejected"))
     compared = keyed.keyed_comparison(s.where(F.col("pol_number").isNotNull()), t, KEY, COMPARED_COLUMNS, "updated_at",

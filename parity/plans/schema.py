@@ -37,7 +37,7 @@ def column_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_equality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict schema equality of the policy and survey pairs and of policy_tgt with itself."""
     pairs = _pairs(spark, tables_dir, dict(PAIRS, policy_self=("policy_tgt", "policy_tgt")))
-    return schemas.schema_equality_check(schemas.schema_catalog(spark, pairs))
+    return schemas.schema_equality_check(schemas.schema_catalog(spark, pairs, full=True))
 
 
 def column_name_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

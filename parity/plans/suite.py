@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -119,16 +120,20 @@ def schema_contract_verdict(spark: SparkSession, case_name: str, target: DataFra
     return width.unionByName(types)
 
 
-def _pair_catalog(spark: SparkSession, name: str, s: DataFrame, t: DataFrame) -> DataFrame:
-    return schemas.schema_catalog(spark, {name: (s, t)})
+def _pair_catalog(spark: SparkSession, name: str, s: DataFrame, t: DataFrame, full: bool = False) -> DataFrame:
+    return schemas.schema_catalog(spark, {name: (s, t)}, full)
 
 
-def case_checks(spark: SparkSession, case, locator, cells: DataFrame) -> DataFrame:
-    """The (lazy) check rows of one runnable case."""
+def case_checks(spark: SparkSession, case, locator, cells: DataFrame | Callable) -> DataFrame:
+    """The (lazy) check rows of one runnable case.
+
+    ``cells`` holds the contract sheets of all cases, or is a function that
+    reads those of one.
+    """
     name, action, sql = case["case_name"], case["action"], case["sql"]
     if action == "Schema":
         target = locator.load(spark, case["target_format"], case["target_path"])
-        return schema_contract_verdict(spark, name, target, cells)
+        return schema_contract_verdict(spark, name, target, cells(case) if callable(cells) else cells)
     s = locator.load(spark, case["source_format"], case["source_path"])
     t = locator.load(spark, case["target_format"], case["target_path"])
     if action == "RowCount":
@@ -142,7 +147,7 @@ def case_checks(spark: SparkSession, case, locator, cells: DataFrame) -> DataFra
     if action == "ColCount":
         return schemas.column_count_check(_pair_catalog(spark, name, s, t))
     if action == "SchemaDF":
-        return schemas.schema_equality_check(_pair_catalog(spark, name, s, t))
+        return schemas.schema_equality_check(_pair_catalog(spark, name, s, t, full=True))
     if action == "CompareTable":
         if sql:
             found = counts.row_count(sql_compare_rows(spark, s, t, sql)).select(F.col("v").alias("n"))
@@ -164,7 +169,7 @@ def _preview(df: DataFrame, rows_: int, width: int | None) -> DataFrame:
 def case_evidence(spark: SparkSession, case, locator, cells: DataFrame, status: str) -> DataFrame | None:
     """A bounded, deterministic preview supporting a runnable case's verdict.
 
-    Count checks show the source on a pass and the target (under the
+    Row counts show rows of the source on a pass and of the target (under the
     source's names) on a failure; duplicate and result-count checks show the
     query's rows; schema checks show the offending columns; row comparisons
     show the first rows of the difference.
@@ -180,8 +185,7 @@ def case_evidence(spark: SparkSession, case, locator, cells: DataFrame, status:
     t = locator.load(spark, case["target_format"], case["target_path"])
     if action == "RowCount":
         side = s if status == PASS else t.toDF(*s.columns) if len(t.columns) == len(s.columns) else t
-        shown = bind_sql(spark, sql, table=side) if sql else side
-        return _preview(shown, COUNT_PREVIEW_ROWS, PREVIEW_WIDTH)
+        return _preview(side, COUNT_PREVIEW_ROWS, PREVIEW_WIDTH)
     if action in ("ResultCount", "DupCount"):
         return _preview(bind_sql(spark, sql, table=s), DIFF_PREVIEW_ROWS, None) if sql else None
     if action == "ColCount":
@@ -197,7 +201,7 @@ def case_evidence(spark: SparkSession, case, locator, cells: DataFrame, status:
     return None
 
 
-def _evidence_rows(spark: SparkSession, case, locator, cells: DataFrame, status: str) -> list[tuple]:
+def evidence_rows(spark: SparkSession, case, locator, cells: DataFrame, status: str) -> list[tuple]:
     """Preview rows of one case; a preview that fails is a row that says why."""
     try:
         preview = case_evidence(spark, case, locator, cells, status)
@@ -307,7 +311,7 @@ def run_suite(spark: SparkSession, suite: DataFrame, locator: DatasetLocator, ce
     if evidence:
         decided = [(case, verdict[3]) for case, (verdict, _) in zip(cases, done) if verdict[3] in (PASS, FAIL)]
         with ThreadPoolExecutor(max_workers=CONCURRENT_CASES) as pool:
-            found = list(pool.map(lambda cv: _evidence_rows(spark, cv[0], sides, cells, cv[1]), decided))
+            found = list(pool.map(lambda cv: evidence_rows(spark, cv[0], sides, cells, cv[1]), decided))
         shown = spark.createDataFrame([row for rows_ in found for row in rows_], EVIDENCE_SCHEMA)
     return SuiteRun(spark.createDataFrame(checks, RESULT_SCHEMA), spark.createDataFrame(verdicts, VERDICT_SCHEMA),
                     shown)

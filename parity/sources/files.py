@@ -85,3 +85,10 @@ class DatasetLocator:
         if name is None or not str(name).strip():
             raise ValueError("no path given")
         return load_side(spark, fmt, self.path(fmt, name))
+
+
+class PathLocator:
+    """Takes the paths that cases give as they are: each names the files to read."""
+
+    def load(self, spark: SparkSession, fmt: str | None, path: str | None) -> DataFrame:
+        return load_side(spark, fmt, path)
