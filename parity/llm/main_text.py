@@ -14,7 +14,6 @@ however many pages carry the same article.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm.html_pages import INLINE, TEXT_BLOCKS, Page, read_page
+from parity.llm.html_pages import INLINE, TEXT_BLOCKS, Page, code, read_page
 from parity.llm.words import unused
 from parity.plans.tables import read_table, work_dir
 
@@ -39,8 +38,8 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 LEAST_PAGES = 8
 #: Branches whose presentation and content both vary less than this (of 1) are cut.
 LEAST_IMPORTANCE = 0.2
-#: Hosts whose cut branches are sent to every task; more are joined by shuffling.
-MAX_SENT_HOSTS = 100_000
+#: Cut branches (8 bytes each) and hosts (under 300) that are sent to every task; more are joined by shuffling.
+MAX_SENT_PATHS, MAX_SENT_HOSTS = 4_000_000, 100_000
 #: The same for pages that a host has more than once, of which only a hash and a count are sent.
 MAX_SENT_COPIES = 500_000
 
@@ -50,30 +49,29 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def _branches(page: Page) -> Iterator[tuple[str, str, str]]:
-    """Path, presentation and content of every container: its children's styles and its whole text."""
-    children: list[list[str]] = [[] for _ in page.elements]
-    content: list[list[str]] = [[] for _ in page.elements]
+def _branches(page: Page) -> Iterator[tuple[int, int, int]]:
+    """Path, presentation and content of every container: its children's styles, and its text with theirs."""
+    styles: list[dict[str, None]] = [{} for _ in page.elements]
+    content: list[list[object]] = [[] for _ in page.elements]
     for owner, _, text in page.texts:
         content[owner].append(text)
     for i in range(len(page.elements) - 1, 0, -1):
-        element = page.elements[i]
-        content[element.parent] += content[i]
-        children[element.parent].append(f"{element.tag}.{element.names}")
+        element, held = page.elements[i], code(*content[i])
+        content[element.parent].append(held)
+        styles[element.parent][f"{element.tag}.{element.names}"] = None
         if element.tag not in INLINE and element.tag not in TEXT_BLOCKS:
-            code = lambda parts: hashlib.blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).hexdigest()
-            yield element.path, code(dict.fromkeys(children[i])), code(content[i])
+            yield element.path, code(*styles[i]), held
 
 
 def _weighed(pages: DataFrame) -> DataFrame:
     """``host``, ``html`` and ``weight`` of every page; the weights of equal pages of a host add up to 1."""
     spark, folder = pages.sparkSession, work_dir(pages.sparkSession, "page-copies")
     pages = pages.select(host_of(F.col("url")).alias("host"), "html")
-    code = F.xxhash64("host", "html")
-    pages.groupBy(code.alias("code")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1).write.parquet(folder)
+    page = F.xxhash64("host", "html")
+    pages.groupBy(page.alias("page")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1).write.parquet(folder)
     copies = spark.read.parquet(folder)
     copies = F.broadcast(copies) if copies.count() <= MAX_SENT_COPIES else copies
-    return pages.join(copies, code == F.col("code"), "left").select("host", "html", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    return pages.join(copies, page == F.col("page"), "left").select("host", "html", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
@@ -83,9 +81,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
             rows = [(host.as_py(), *branch, weight.as_py()) for host, html, weight in zip(*batch.columns, strict=True)
                     for branch in _branches(read_page(html.as_py() or ""))]
             yield pa.RecordBatch.from_pylist([dict(zip(("host", "path", "presentation", "content", "weight"), r, strict=True)) for r in rows],
-                                             schema=pa.schema([(c, pa.string()) for c in ("host", "path", "presentation", "content")] + [("weight", pa.float64())]))
+                                             schema=pa.schema([("host", pa.string())] + [(c, pa.int64()) for c in ("path", "presentation", "content")] + [("weight", pa.float64())]))
 
-    seen = (_weighed(pages).mapInArrow(run, "host string, path string, presentation string, content string, weight double")
+    seen = (_weighed(pages).mapInArrow(run, "host string, path bigint, presentation bigint, content bigint, weight double")
             .select("host", "path", "weight", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("form")),
                                                       F.struct(F.lit(1).alias("kind"), F.col("content").alias("form")))).alias("f"))
             .groupBy("host", "path", "f.kind", "f.form").agg(F.round(F.sum("weight")).alias("count")))
@@ -100,7 +98,7 @@ def _words(names: str) -> set[str]:
     return set(re.split(r"[^a-z]+", names)) if names else set()
 
 
-def page_text(page: Page, cut: frozenset[str] | set[str]) -> str:
+def page_text(page: Page, cut: frozenset[int] | set[int]) -> str:
     """The main text of a page: its marked article, or else what is left without the branches whose paths are in ``cut``."""
     inside, dropped = [False] * len(page.elements), [False] * len(page.elements)
     for i, element in enumerate(page.elements[1:], 1):
@@ -135,7 +133,8 @@ def extract_main_text(pages: DataFrame, into: str = "text") -> DataFrame:
     weak.groupBy("host").agg(F.collect_list("path").alias("cut paths")).write.parquet(folder)
     site, paths = unused("cut host", pages.columns), unused("cut paths", pages.columns)
     cut = spark.read.parquet(folder).toDF(site, paths)
-    cut = F.broadcast(cut) if cut.count() <= MAX_SENT_HOSTS else cut
+    hosts, branches = cut.agg(F.count("*"), F.coalesce(F.sum(F.size(paths)), F.lit(0))).first()
+    cut = F.broadcast(cut) if hosts <= MAX_SENT_HOSTS and branches <= MAX_SENT_PATHS else cut
     keep = [c for c in pages.columns if c not in ("html", into)]
     joined = pages.join(cut, host_of(pages["url"]) == F.col(site), "left").select(*[pages[c] for c in keep], paths, pages["html"])
     schema = pages.select(*[pages[c] for c in keep], F.lit("").alias(into)).schema

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from parity.llm.main_text import extract_main_text
+from parity.llm.html_pages import read_page
+from parity.llm.main_text import _branches, extract_main_text, page_text, style_tree
 from parity.llm.vector_tree import nearest_vectors
 from parity.llm.warc import chunked, read_archive, read_records, unchunked, write_archive
 from parity.workspace import work_dir
@@ -81,3 +84,40 @@ def test_few_or_no_vectors(spark):
     asked = nearest_vectors(frame, frame["vec_id"] == 0)
     assert [tuple(r) for r in asked.collect()] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
     assert nearest_vectors(frame.limit(0), frame["vec_id"] == 0).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<!", "<div>x", "</p></x>", '<a "x>" ', "<script", "< ", "<b><hr>"])
+def test_broken_pages_are_read_in_proportion_to_their_length(part):
+    """Tags without an end, open quotes and deep nesting: eight times the page may take some eight times as long, not 64 times."""
+    def seconds(n):
+        page, times = "<p><div>" + part * n, []
+        for _ in range(3):
+            began = time.perf_counter()
+            read = read_page(page)
+            page_text(read, {path for path, _, _ in _branches(read)})
+            times.append(time.perf_counter() - began)
+        return min(times)
+    assert seconds(40_000) < 24 * seconds(5_000) + 0.05
+
+
+def test_style_tree_equals_a_walk_over_all_pages(spark):
+    """Entropies of every branch from nested dictionaries, on pages without telling names."""
+    random = np.random.default_rng(2)
+    box = "<div class=x1><ul><li>Home<li>News</ul></div>"
+    pages = [(f"http://{h}.example/{i}", f"{box}<div class=x2>" + "".join(f"<p>{random.integers(9999)}</p>" if random.random() < 0.7 else "<table><tr><td>7</td></tr></table>" for _ in range(3)) +
+              f"</div><section><div>{i % 2}</div></section>") for h in "ab" for i in range(12)]
+    seen: dict = {}
+    for url, html in dict.fromkeys(pages):
+        for path, presentation, content in _branches(read_page(html)):
+            for counts, form in zip(seen.setdefault((url[7], path), (Counter(), Counter())), (presentation, content), strict=True):
+                counts[form] += 1
+    def entropy(counts):
+        shares = np.array(list(counts.values())) / sum(counts.values())
+        return float(-(shares * np.log(shares)).sum() / np.log(sum(counts.values())))
+    frame = spark.createDataFrame(pages + pages[:3], "url string, html string")
+    got = {(r["host"][0], r["path"]): (r["pages"], r["presentation"], r["content"]) for r in style_tree(frame).collect()}
+    assert got.keys() == seen.keys()
+    for key, (presentation, content) in seen.items():
+        assert got[key] == pytest.approx((12, entropy(presentation), entropy(content)))
+    texts = {r["url"]: r["text"] for r in extract_main_text(frame).collect()}
+    assert all("Home" not in t and t for t in texts.values())
