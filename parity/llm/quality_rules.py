@@ -51,21 +51,23 @@ def draw_sample(docs: DataFrame, sample_rows: int = 2000, seed: int = 0) -> Data
 def measure_rules(sample: DataFrame, rules: list[Rule]) -> list[RuleCost]:
     """Seconds and rejected share of each rule on a sample.
 
-    The best of two timed runs counts, which leaves out compilation. An empty
+    The best of two timed runs counts, which leaves out compilation, less the
+    time of a rule that reads nothing, which is that of starting a job. An empty
     table gives shares of 0.
     """
     sample = sample.persist()
     try:
         size = sample.count()
         costs = []
-        for rule in rules:
+        for rule in [Rule("none", F.lit(False)), *rules]:
             seconds, rejected = [], 0
             for _ in range(2):
                 began = time.perf_counter()
                 rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
                 seconds.append(time.perf_counter() - began)
             costs.append(RuleCost(rule, min(seconds), rejected / max(size, 1)))
-        return costs
+        start = costs[0].seconds
+        return [RuleCost(c.rule, max(c.seconds - start, 1e-3), c.rejected) for c in costs[1:]]
     finally:
         sample.unpersist()
 
