@@ -681,3 +681,92 @@ FROM (SELECT *, length(split_part(replace(n, '-', ''), '.', 1)) AS w, length(spl
 CONTRACT_DRAFT_SQL = " UNION ALL ".join(
     _column_draft(table, i, c, {"int": "bigint", "ts": "timestamp_ntz"}.get(kind, kind))
     for table, layout in (("policy_src", _POLICY_SRC), ("survey_src", _SURVEY)) for i, (c, kind) in enumerate(layout, 1))
+
+# The log's states (v is NULL once a line has ended) and the periods they make.
+_TOLD = """
+st AS (
+  SELECT line_id, changed_at, CASE WHEN op <> 'D' THEN {'a': state, 'b': coverage_code, 'c': agent_code, 'd': status, 'e': premium} END AS v
+  FROM line_changes QUALIFY row_number() OVER (PARTITION BY line_id, changed_at ORDER BY change_id DESC) = 1
+), steps AS (
+  SELECT *, lag(v) OVER (PARTITION BY line_id ORDER BY changed_at) AS before,
+         lead(changed_at) OVER (PARTITION BY line_id ORDER BY changed_at) AS next FROM st
+), told AS (
+  SELECT * FROM (SELECT line_id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY line_id ORDER BY changed_at) AS valid_to, v
+                 FROM steps WHERE v IS DISTINCT FROM before) WHERE v IS NOT NULL
+), held AS (
+  SELECT *, {'a': state, 'b': coverage_code, 'c': agent_code, 'd': status, 'e': premium} AS v FROM line_history
+)"""
+
+HISTORY_REPAIR_SQL = "WITH " + _TOLD + """,
+matched AS (
+  SELECT t.line_id, t.valid_from, t.valid_to, t.v, min(h.history_id) AS history_id
+  FROM told t LEFT JOIN held h ON h.line_id = t.line_id AND h.valid_from = t.valid_from AND h.valid_to IS NOT DISTINCT FROM t.valid_to AND h.v = t.v
+  GROUP BY ALL
+)
+SELECT CASE WHEN history_id IS NULL THEN 'insert' ELSE 'keep' END AS change, history_id, line_id, valid_from, valid_to,
+       v.a AS state, v.b AS coverage_code, v.c AS agent_code, v.d AS status, v.e AS premium FROM matched
+UNION ALL
+SELECT 'delete', history_id, line_id, valid_from, valid_to, state, coverage_code, agent_code, status, premium
+FROM line_history WHERE history_id NOT IN (SELECT history_id FROM matched WHERE history_id IS NOT NULL)
+"""
+
+_OUTCOME = _TOLD + """,
+seen AS (
+  SELECT h.history_id, max(s.changed_at) AS last_at, max(CASE WHEN s.v = h.v THEN s.changed_at END) AS match_at, count(s.v) AS valued
+  FROM held h LEFT JOIN steps s ON s.line_id = h.line_id AND s.changed_at <= h.loaded_at GROUP BY h.history_id
+), outcomes AS (
+  SELECT h.*, last_at, match_at, CASE WHEN valued = 0 THEN 'unknown' WHEN match_at = last_at THEN 'current'
+         WHEN match_at IS NOT NULL THEN 'stale' ELSE 'wrong' END AS outcome
+  FROM held h JOIN seen USING (history_id)
+)"""
+
+STALE_LOAD_CHECK_SQL = "WITH " + _OUTCOME + """
+SELECT o.history_id, o.line_id, o.outcome, o.last_at AS source_changed_at, CASE WHEN o.outcome = 'stale' THEN s.next END AS stale_since
+FROM outcomes o LEFT JOIN steps s ON s.line_id = o.line_id AND s.changed_at = o.match_at
+"""
+
+VALIDITY_AUDIT_SQL = "WITH " + _TOLD + """,
+c AS (
+  SELECT line_id, valid_from AS f, coalesce(valid_to, TIMESTAMP '9999-01-01') AS t FROM line_history WHERE valid_to IS NULL OR valid_to > valid_from
+), points AS (
+  SELECT line_id, f AS a FROM c UNION SELECT line_id, t FROM c
+), pieces AS (
+  SELECT * FROM (SELECT line_id, a, lead(a) OVER (PARTITION BY line_id ORDER BY a) AS b FROM points) WHERE b IS NOT NULL
+), counted AS (
+  SELECT p.line_id, p.a, p.b, count(c.f) AS n FROM pieces p LEFT JOIN c ON c.line_id = p.line_id AND c.f <= p.a AND c.t >= p.b GROUP BY ALL
+), kinds AS (
+  SELECT *, CASE WHEN n = 0 THEN 'gap' WHEN n > 1 THEN 'overlap' END AS problem FROM counted
+), islands AS (
+  SELECT *, count_if(new) OVER (PARTITION BY line_id ORDER BY a) AS island
+  FROM (SELECT *, problem IS DISTINCT FROM lag(problem) OVER (PARTITION BY line_id ORDER BY a) AS new FROM kinds)
+), found AS (
+  SELECT line_id, problem, min(a) AS span_from, nullif(max(b), TIMESTAMP '9999-01-01') AS span_to, max(n) AS most_rows
+  FROM islands WHERE problem IS NOT NULL GROUP BY line_id, problem, island
+)
+SELECT line_id, problem, span_from, span_to, most_rows,
+       problem = 'gap' AND NOT EXISTS (SELECT 1 FROM told t WHERE t.line_id = f.line_id AND t.valid_from < f.span_to
+                                       AND (t.valid_to IS NULL OR t.valid_to > f.span_from)) AS expected
+FROM found f
+UNION ALL
+SELECT DISTINCT line_id, 'empty', valid_from, CAST(NULL AS TIMESTAMP), 0, false FROM line_history WHERE valid_to <= valid_from
+"""
+
+_HOTSPOT_COLUMNS = ["agent_code", "coverage_code", "state", "status"]
+
+FAULT_HOTSPOTS_SQL = "WITH " + _OUTCOME + f""",
+g AS (
+  SELECT {", ".join(f"1 - grouping({c}) AS has_{c}" for c in _HOTSPOT_COLUMNS)}, {", ".join(_HOTSPOT_COLUMNS)},
+         count(*) AS rows, count_if(outcome = 'wrong') AS faults
+  FROM outcomes GROUP BY CUBE ({", ".join(_HOTSPOT_COLUMNS)})
+), sized AS (
+  SELECT *, {" + ".join(f"has_{c}" for c in _HOTSPOT_COLUMNS)} AS size FROM g
+), total AS (
+  SELECT rows AS n, faults AS f FROM sized WHERE size = 0
+)
+SELECT array_to_string(list_filter([{", ".join(f"CASE WHEN has_{c} = 1 THEN '{c}' END" for c in _HOTSPOT_COLUMNS)}], lambda x: x IS NOT NULL), ',') AS attributes,
+       {", ".join(_HOTSPOT_COLUMNS)}, rows, faults, faults / rows AS share, (faults / rows) / (f / n) AS lift
+FROM sized s, total
+WHERE size BETWEEN 1 AND 3 AND faults >= 10 AND faults * n >= 3 * f * rows AND NOT EXISTS (
+  SELECT 1 FROM sized p WHERE p.size BETWEEN 1 AND s.size - 1 AND 2 * s.faults * p.rows < 3 * p.faults * s.rows
+  AND {" AND ".join(f"(p.has_{c} = 0 OR (s.has_{c} = 1 AND p.{c} IS NOT DISTINCT FROM s.{c}))" for c in _HOTSPOT_COLUMNS)})
+"""

@@ -68,6 +68,10 @@ CASES = [
     (bridge.premium_bridge, ref.PREMIUM_BRIDGE_SQL),
     (history.reconcile_history, ref.RECONCILE_HISTORY_SQL),
     (schema.contract_draft, ref.CONTRACT_DRAFT_SQL),
+    (history.history_repair, ref.HISTORY_REPAIR_SQL),
+    (history.stale_load_check, ref.STALE_LOAD_CHECK_SQL),
+    (history.validity_audit, ref.VALIDITY_AUDIT_SQL),
+    (history.fault_hotspots, ref.FAULT_HOTSPOTS_SQL),
     (late_rows, ref.LATE_ROWS_SQL),
     (missing_keys, ref.MISSING_KEYS_SQL),
 ]
