@@ -8,7 +8,7 @@ summaries hold all that their union needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parity.results import ERROR, FAIL, PASS
@@ -57,3 +57,26 @@ def check_history(results: DataFrame) -> DataFrame:
         *check, "runs", "failed_runs", "breaks", F.col("first.run_id").alias("first_failed_run"), F.col("first.run_at").alias("first_failed_at"),
         F.col("fix.run_id").alias("fixed_run"), F.col("fix.run_at").alias("fixed_at"), state.alias("state"))
 
+
+
+def volume_alarms(results: DataFrame, runs: int = 14, least_runs: int = 7, percent: int = 10) -> DataFrame:
+    """Compares each case's source row count with the median of up to ``runs`` runs before it.
+
+    One row for each ``case_name`` and ``run_id`` with a stored row count;
+    copies count once. ``expected`` and ``deviation`` are null with fewer than
+    ``least_runs`` runs before. ``alarm`` means more than ``percent`` above or
+    below. Later runs never change a row.
+    """
+    counts = results.where((F.col("check_name") == "row_count") & F.col("source_value").isNotNull()).select("case_name", "run_id", "run_at", "status", "source_value").distinct()
+    # a case has one such row for each run, so its rows in order are few
+    before = Window.partitionBy("case_name").orderBy("run_at", "run_id").rowsBetween(-runs, -1)
+    seen = F.sort_array(F.collect_list("source_value").over(before))
+    middle = counts.withColumn("seen", seen).withColumn("size", F.size("seen")).withColumn(
+        "twice", F.when(F.col("size") >= least_runs, F.expr("seen[(size - 1) div 2] + seen[size div 2]")))
+    # whole numbers, so that exactly ten per cent is no alarm; twice the median avoids halves
+    gap = F.abs(2 * F.col("source_value") - F.col("twice"))
+    expected = F.col("twice") / 2
+    positive = F.col("twice") > 0
+    return middle.select("case_name", "run_id", "run_at", "status", "source_value", expected.alias("expected"),
+                         F.when(positive, (F.col("source_value") - expected) / expected).alias("deviation"),
+                         F.coalesce(positive & (100 * gap > percent * F.col("twice")), F.lit(False)).alias("alarm"))

@@ -6,10 +6,8 @@ independent 64-bit hash families); the hash of a column set is derived from
 its columns' hashes inside one higher-order ``transform`` over a literal
 list of sets, so the generated code stays small however many sets there are.
 
-1. Screening: one pass with a HyperLogLog sketch per set. Partial
-   aggregation folds every task's rows into one small sketch per set before
-   the shuffle. A set whose estimate falls clearly below the row count
-   cannot be a key.
+1. A sample: most sets are no keys, and two rows that agree show it. The sample only
+   rules sets out, so it never loses a key.
 2. Verification, level by level, skipping supersets of keys found: a set is
    a key when no 128-bit set hash occurs twice. Two different value
    tuples share a 128-bit hash with probability about ``n^2 / 2^128``.
@@ -69,7 +67,19 @@ def _agree_sets(spark, per_set: DataFrame, failed: list) -> list[frozenset[int]]
     return out
 
 
-def candidate_keys(df: DataFrame, max_size: int = 3, rsd: float = 0.05, margin: float = 0.3) -> DataFrame:
+def _per_set(hashed: DataFrame, sets: list[tuple[int, ...]], width: int) -> DataFrame:
+    """Each row's 128-bit hash (``a``, ``b``) of every set, beside its column hashes."""
+    return (hashed.select("h1", "h2", F.arrays_zip(_set_hashes("h1", sets, width, "a"), _set_hashes("h2", sets, width, "b")).alias("z"))
+            .select("h1", "h2", F.inline("z")).select("h1", "h2", F.col("0.set_id").alias("set_id"), F.col("0.a").alias("a"), F.col("1.b").alias("b")))
+
+
+def _clashes(per_set: DataFrame) -> list:
+    """One hash on which two rows agree for each set that has one: bounded by the number of sets."""
+    return (per_set.groupBy("set_id", "a", "b").count().where(F.col("count") > 1)
+            .groupBy("set_id").agg(F.min(F.struct("a", "b")).alias("c")).select("set_id", "c.a", "c.b").collect())
+
+
+def candidate_keys(df: DataFrame, max_size: int = 3, sample_rows: int = 20_000) -> DataFrame:
     """Minimal keys with at most ``max_size`` columns: ``columns`` (sorted), ``size``."""
     spark = df.sparkSession
     empty = spark.createDataFrame([], "columns array<string>, size int")
@@ -84,30 +94,20 @@ def candidate_keys(df: DataFrame, max_size: int = 3, rsd: float = 0.05, margin:
     checkpoint_root(df.sparkSession)
     hashed = hashed.checkpoint()
     sets = [tuple(i + 1 for i in s) for k in range(1, max_size + 1) for s in combinations(range(len(cols)), k)]
-
-    screened = hashed.select(F.inline(_set_hashes("h1", sets, max_size, "h")))
-    est = dict(screened.groupBy("set_id").agg(F.approx_count_distinct("h", rsd).alias("e")).collect())
-    # With a 5% relative standard error, a true key estimated below 70% of the
-    # row count would be a six-sigma event.
-    survivors = [s for i, s in enumerate(sets) if est.get(i, 0) >= (1 - margin) * n]
+    # The seed only matters for speed: whatever rows are drawn, they prove what they rule out.
+    seen = {r["set_id"] for r in _clashes(_per_set(hashed.sample(min(1.0, sample_rows / n), seed=1), sets, max_size))}
+    left = [s for i, s in enumerate(sets) if i not in seen]
 
     keys: list[tuple[int, ...]] = []
     agree_sets: list[frozenset[int]] = []
     for size in range(1, max_size + 1):
-        level = [st for st in survivors if len(st) == size
+        level = [st for st in left if len(st) == size
                  and not any(set(k) <= set(st) for k in keys)
                  and not any(set(st) <= a for a in agree_sets)]
         if not level:
             continue
-        per_set = hashed.select("h1", "h2", F.arrays_zip(_set_hashes("h1", level, max_size, "a"),
-                                                         _set_hashes("h2", level, max_size, "b")).alias("z"))
-        per_set = per_set.select("h1", "h2", F.inline("z")).select(
-            "h1", "h2", F.col("0.set_id").alias("set_id"), F.col("0.a").alias("a"), F.col("1.b").alias("b"))
-        clashes = (per_set.groupBy("set_id", "a", "b").count().where(F.col("count") > 1)
-                   .groupBy("set_id").agg(F.min(F.struct("a", "b")).alias("c"))
-                   .select("set_id", "c.a", "c.b"))
-        # One colliding hash per failed set: bounded by the number of candidate sets.
-        failed = clashes.collect()
+        per_set = _per_set(hashed, level, max_size)
+        failed = _clashes(per_set)
         bad = {r["set_id"] for r in failed}
         keys += [st for i, st in enumerate(level) if i not in bad]
         if failed and size < max_size:

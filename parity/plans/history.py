@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.operators.history import check_history
+from parity.operators.history import check_history, volume_alarms
 from parity.operators.timeline import same_values, spans, with_neighbour
 from parity.plans.tables import read_table, work_dir
 
@@ -20,6 +20,11 @@ def reconcile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_history(read_table(spark, tables_dir, "check_history"))
 
 
+def volume_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs in which a source's row count departs from its own past, whether or not the target agreed with it."""
+    return volume_alarms(read_table(spark, tables_dir, "check_history"))
+
+
 def line_states(changes: DataFrame) -> DataFrame:
     """What each change left its line with: ``line_id``, ``changed_at`` and ``state``, a struct of ``alive`` and the five values.
 

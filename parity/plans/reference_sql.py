@@ -770,3 +770,14 @@ WHERE size BETWEEN 1 AND 3 AND faults >= 10 AND faults * n >= 3 * f * rows AND N
   SELECT 1 FROM sized p WHERE p.size BETWEEN 1 AND s.size - 1 AND 2 * s.faults * p.rows < 3 * p.faults * s.rows
   AND {" AND ".join(f"(p.has_{c} = 0 OR (s.has_{c} = 1 AND p.{c} IS NOT DISTINCT FROM s.{c}))" for c in _HOTSPOT_COLUMNS)})
 """
+
+VOLUME_WATCH_SQL = """
+WITH c AS (
+  SELECT DISTINCT case_name, run_id, run_at, status, source_value FROM check_history WHERE check_name = 'row_count' AND source_value IS NOT NULL
+), m AS (
+  SELECT *, CASE WHEN count(*) OVER w >= 7 THEN median(source_value) OVER w END AS expected
+  FROM c WINDOW w AS (PARTITION BY case_name ORDER BY run_at, run_id ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)
+SELECT *, CASE WHEN expected > 0 THEN (source_value - expected) / expected END AS deviation,
+       coalesce(expected > 0 AND 10 * abs(source_value - expected) > expected, false) AS alarm FROM m
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from parity.workspace import read_stored
+from parity.workspace import checkpoint_root, read_stored
 
 DELAY = timedelta(hours=24)
 
@@ -40,7 +40,9 @@ def late_rows(rows: DataFrame, event: str = "updated_at", arrival: str = "extrac
     # period is split over several tasks; ranges are ordered by time.
     ranged = per_arrival.repartitionByRange(n, "__a").withColumn("__p", F.spark_partition_id())
     within = F.max("__m").over(Window.partitionBy("__p").orderBy("__a").rowsBetween(Window.unboundedPreceding, -1))
-    ranged = ranged.withColumn("__within", within)
+    # Used twice below: sampled bounds could differ if the ranges were made again.
+    checkpoint_root(spark)
+    ranged = ranged.withColumn("__within", within).checkpoint()
     # One row per range: a table of at most `parts` rows, prefix-maxed and broadcast.
     ranges = ranged.groupBy("__p").agg(F.min("__a").alias("__lo"), F.max("__m").alias("__pm"))
     earlier = F.max("__pm").over(Window.orderBy("__lo").rowsBetween(Window.unboundedPreceding, -1))

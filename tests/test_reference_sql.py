@@ -72,6 +72,7 @@ CASES = [
     (history.stale_load_check, ref.STALE_LOAD_CHECK_SQL),
     (history.validity_audit, ref.VALIDITY_AUDIT_SQL),
     (history.fault_hotspots, ref.FAULT_HOTSPOTS_SQL),
+    (history.volume_watch, ref.VOLUME_WATCH_SQL),
     (late_rows, ref.LATE_ROWS_SQL),
     (missing_keys, ref.MISSING_KEYS_SQL),
 ]
