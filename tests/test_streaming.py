@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from parity.operators.keyed import latest_per_key
-from parity.streaming import late, reconcile, xml_ingest
+from parity.streaming import late, overdue, reconcile, xml_ingest
 
 SCHEMA = "k string, g string, u timestamp_ntz, e timestamp_ntz"
 T0 = datetime(2026, 1, 1)
@@ -134,3 +134,21 @@ def test_compacted_state_equals_current_state(spark):
     reconcile.compact_state(spark, f"{base}/log", reduce, f"{base}/compact")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/compact").collect())
     assert got == sorted(tuple(r) for r in reduce(df).collect())
+
+
+def test_overdue_deliveries_are_reported_once(spark):
+    """Made-up deliveries on time, late and lost; the query stops after each arrival, and the target lags behind the source."""
+    base, at = tempfile.mkdtemp(prefix="run-", dir="/tmp"), lambda h: T0 + timedelta(hours=h)
+    sent = [[("on time", at(0), at(1)), ("late", at(0), at(1)), ("lost", at(0), at(2)), ("lost", at(0), at(2))], [("on time", at(0), at(30)), ("sent late", at(2), at(31))], [(None, None, at(90))]]
+    arrived = [[("on time", at(0), at(5))], [("late", at(0), at(26)), ("sent late", at(2), at(32))], [("late", at(0), at(80)), (None, None, at(90))]]
+    schema, reports = "k string, u timestamp_ntz, t timestamp_ntz", []
+    for new in zip(sent, arrived, strict=True):
+        streams = []
+        for name, rows in zip("st", new, strict=True):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+            streams.append(spark.readStream.schema(schema).parquet(f"{base}/{name}"))
+        overdue.stream_overdue(*streams, ["k"], "u", "t", "t", f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+        reports.append(spark.read.parquet(f"{base}/alerts").count())
+    got = {r["k"]: (r["due_at"], r["arrived_at"]) for r in overdue.overdue_deliveries(spark, f"{base}/alerts").collect()}
+    assert got == {"late": (at(24), at(26)), "lost": (at(24), None), "sent late": (at(26), at(32))}
+    assert reports[0] == 0 and reports[-1] == 3
