@@ -25,8 +25,8 @@ from parity.plans.tables import read_table, work_dir
 
 #: Word counts are kept for this many hash ranges, whatever the size of the vocabulary.
 RARITY_RANGES = 1 << 16
-#: Frames of at most so many rows (a key and a list of line numbers each) are sent to every task; larger ones are shuffled.
-MAX_SENT_ROWS = 500_000
+#: Frames of at most so many bytes (keys and lists of line numbers) are sent to every task; larger ones are shuffled.
+MAX_SENT_BYTES = 32 << 20
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:
@@ -53,8 +53,10 @@ def _parity(tokens: Column) -> Column:
 
 
 def _sent(frame: DataFrame) -> DataFrame:
-    """A stored frame, marked to be sent to every task if it is small."""
-    return F.broadcast(frame) if frame.count() <= MAX_SENT_ROWS else frame
+    """A stored frame of numbers and lists of numbers, marked to be sent to every task if it is small."""
+    lists = [F.size(f"`{name}`") for name, kind in frame.dtypes if kind.startswith("array")]
+    numbers = frame.agg(F.sum(sum(lists, F.lit(8)))).first()[0]  # a row takes up about as much as eight numbers
+    return F.broadcast(frame) if 8 * (numbers or 0) <= MAX_SENT_BYTES else frame
 
 
 def _later(a: str, b: str) -> Column:
