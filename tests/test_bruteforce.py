@@ -269,3 +269,36 @@ def test_keyed_value_diff_matches_changed_columns(spark, folder):
     assert {(r.pol_number, r.line_no, r.column_name) for r in rows} == changed
     assert len(rows) == len(changed)
     assert all(r.source_value != r.target_value for r in rows)
+
+
+def _cause(name, s, t):
+    """How one value changed, in words."""
+    if name == "status":
+        return f"status:{s or 'NULL'}->{t or 'NULL'}"
+    if s is None or t is None:
+        return f"{name}:{'set' if s is None else 'cleared'}"
+    if name == "premium":
+        return "premium:" + ("cent" if abs(t - s) <= Decimal("0.01") else "unit" if abs(t - s) <= 1 else "large")
+    return f"{name}:{'case' if str(s).lower() == str(t).lower() else 'value'}"
+
+
+def test_mismatch_cause_clusters(spark, folder):
+    """Each changed line compared value by value; causes, their shares and their smallest keys."""
+    latest = []
+    for rows in _normalized(spark, folder):
+        newest = defaultdict(lambda: (datetime.datetime.min, set()))
+        for row in (dict(zip(NORMALIZED, r)) for r in rows):
+            key, values = (row["pol_number"], row["line_no"]), tuple(row[c] for c in policy.COMPARED_COLUMNS)
+            at, held = newest[key]
+            if row["updated_at"] >= at:
+                newest[key] = (row["updated_at"], {values} | (held if row["updated_at"] == at else set()))
+        latest.append({k: v for k, (_, v) in newest.items() if k[0] is not None})
+    causes = defaultdict(list)
+    for key in latest[0].keys() & latest[1].keys():
+        if len(latest[0][key]) == len(latest[1][key]) == 1 and latest[0][key] != latest[1][key]:
+            (s,), (t,) = latest[0][key], latest[1][key]
+            changed = sorted((c, a, b) for c, a, b in zip(policy.COMPARED_COLUMNS, s, t) if a != b)
+            causes[", ".join(_cause(*c) for c in changed), tuple(c for c, _, _ in changed)].append(key)
+    total = sum(map(len, causes.values()))
+    got = {(r.cause, tuple(r.changed_columns)): (r["keys"], r.share, (r.example_pol_number, r.example_line_no)) for r in policy.mismatch_cause_clusters(spark, folder).collect()}
+    assert total and got == {c: (len(keys), pytest.approx(len(keys) / total), min(keys)) for c, keys in causes.items()}
