@@ -6,6 +6,10 @@ Documents with the same prefix and size behave alike in that filter, so they
 are collapsed into one group: groups are matched through their prefixes, and
 only pairs of groups that pass are expanded and verified on the whole sets.
 
+How frequent an n-gram is, is first judged by the range its hash falls into.
+N-grams that still open many sets are then counted exactly and moved to the end
+of every set, and the pairs of what keeps meeting in one are split into blocks.
+
 Copies with equal sets are folded first. As only the classes of linked
 documents are wanted, every document is first compared with the one that has
 most copies among those it meets. Pairs that are connected by then need no
@@ -29,6 +33,10 @@ from parity.plans.tables import read_table, work_dir
 
 #: N-gram counts are kept for this many hash ranges, whatever the size of the corpus.
 RARITY_RANGES = 1 << 16
+#: N-grams that open more groups than this are moved to the end of all sets: the most frequent ones, in a few turns.
+HOT_GROUPS, MOST_HOT, TURNS = 5_000, 1_000_000, 3
+#: Groups that meet in one n-gram are paired in blocks of about this size.
+BLOCK = 4_096
 #: 64-bit words of the parity sketch.
 SKETCH = 4
 #: Sets from this size on fill the sketch too well to tell them apart; pairs of them are also held against one of so many words.
@@ -51,12 +59,17 @@ def _map_texts(docs: DataFrame, schema: str, each: Callable[[Iterator[np.ndarray
     return docs.select("doc", "text").mapInArrow(run, f"doc {key_type}, {schema}")
 
 
+def _identity(grams: np.ndarray) -> bytes:
+    return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
+
+
 class _Join:
     """The steps of the join; intermediate tables go to ``folder``."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int, folder: str):
         self.docs, self.width, self.percent, self.folder = docs, width, percent, folder
         self.places = self._rarity()
+        self.hot = np.empty(0, np.int64), np.empty(0, np.int64)  # n-grams in ascending order, and how many groups each opened
 
     def _stored(self, frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{self.folder}/{name}")
@@ -88,19 +101,33 @@ class _Join:
         return lambda runs: np.unique(places[(runs >> np.uint64(48)).astype(np.int64)] << np.uint64(47)
                                       | (runs & np.uint64((1 << 47) - 1))).astype(np.int64)
 
+    def _opening(self) -> Callable[[np.ndarray], tuple[np.ndarray, bytes]]:
+        """Gives a set's prefix, hot n-grams last, and a digest of prefix and size."""
+        (hot, opened), percent = self.hot, self.percent
+
+        def opening(grams: np.ndarray) -> tuple[np.ndarray, bytes]:
+            order = grams
+            if len(hot):
+                at = np.minimum(np.searchsorted(hot, grams), len(hot) - 1)
+                order = grams[np.argsort(np.where(hot[at] == grams, opened[at], 0), kind="stable")]
+            first = order[:len(grams) * (100 - percent) // 100 + 1]
+            return first, hashlib.blake2b(first.tobytes() + len(grams).to_bytes(8, "big"), digest_size=16).digest()
+
+        return opening
+
     def profiles(self) -> DataFrame:
         """Size, identity, sketch and prefix of every document's set."""
-        ordered, percent = self._ordered(), self.percent
+        ordered, opening = self._ordered(), self._opening()
 
         def each(sets: Iterator[np.ndarray]) -> dict[str, pa.Array]:
             n, same, bits, wide, head, prefix = [], [], [], [], [], []
             parity = lambda grams, words: np.packbits((np.bincount(grams & (64 * words - 1), minlength=64 * words) & 1).astype(np.uint8)).view(np.int64)
             for runs in sets:
                 grams = ordered(runs)
-                first = grams[:len(grams) * (100 - percent) // 100 + 1]
+                first, digest = opening(grams)
                 n.append(len(grams))
-                same.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                head.append(hashlib.blake2b(first.tobytes() + len(grams).to_bytes(8, "big"), digest_size=16).digest())
+                same.append(_identity(grams))
+                head.append(digest)
                 bits.append(parity(grams, SKETCH))
                 wide.append(parity(grams, LONG_SKETCH) if len(grams) >= LONG_SET else None)
                 prefix.append(first)
@@ -135,19 +162,57 @@ class _Join:
         shared = F.size(F.array_intersect("of_a", "of_b"))
         return self._stored(both.where(100 * shared >= self.percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), name)
 
-    def links(self, sets: DataFrame) -> DataFrame:
-        """Links between different sets that connect all similar ones."""
+    def _grouped(self, sets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Groups of sets with the same prefix and size, their members, and where groups meet in an n-gram."""
         ranges = range(SKETCH)
-        sketch = [F.col("bits")[i].alias(f"bits{i}") for i in ranges]
-        sets = sets.select("rep", "n", "head", "copies", "prefix", *sketch)
+        sets = sets.select("rep", "same", "n", "head", "copies", "prefix", *[F.col("bits")[i].alias(f"bits{i}") for i in ranges])
         groups = self._stored(sets.groupBy("head").agg(
             F.min("rep").alias("group"), F.first("n").alias("n"), F.sum("copies").alias("weight"), F.first("prefix").alias("prefix"),
             F.max(F.struct("copies", "rep", *[f"bits{i}" for i in ranges])).alias("lead"),
-            *[f(f"bits{i}").alias(f"{name}{i}") for i in ranges for name, f in (("all", F.bit_and), ("any", F.bit_or))]), "groups")
-        members = self._stored(sets.drop("prefix", "copies").join(groups.select("head", "group"), "head").drop("head"), "members")
+            *[f(f"bits{i}").alias(f"{name}{i}") for i in ranges for name, f in (("all", F.bit_and), ("any", F.bit_or))]), f"groups-{turn}")
+        members = self._stored(sets.drop("prefix", "copies", "same").join(groups.select("head", "group"), "head").drop("head"), f"members-{turn}")
         entries = groups.select("group", "n", "weight", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
         stars = entries.groupBy("gram").agg(F.max_by("group", "weight").alias("star"), F.max("weight").alias("heaviest"), F.count("*").alias("met"))
-        met = self._stored(entries.drop("weight").join(stars.where("met > 1"), "gram"), "met")
+        return groups, members, self._stored(entries.drop("weight").join(stars.where("met > 1"), "gram"), f"met-{turn}")
+
+    def _find_hot(self, met: DataFrame) -> bool:
+        """Adds the n-grams that open too many groups to the hot ones; false if there are no new ones."""
+        found = (met.where(F.col("met") > HOT_GROUPS).groupBy("gram").agg(F.first("met").alias("n"))
+                 .orderBy(F.desc("n"), "gram").limit(MOST_HOT - len(self.hot[0])).toArrow())
+        grams, opened = (found[c].to_numpy() for c in ("gram", "n"))
+        new = ~np.isin(grams, self.hot[0])
+        hot, opened = np.r_[self.hot[0], grams[new]], np.r_[self.hot[1], opened[new]]
+        order = np.argsort(hot)
+        self.hot = hot[order], opened[order]
+        return bool(new.any())
+
+    def _reopened(self, sets: DataFrame, members: DataFrame, met: DataFrame, turn: int) -> DataFrame:
+        """The sets with new prefixes where a hot n-gram was in the old one; the others' don't change."""
+        hot = met.where(F.col("met") > HOT_GROUPS).select("group").distinct()
+        wanted = self._stored(members.join(hot, "group", "left_semi").select(F.col("rep").alias("doc")).distinct(), f"hot-{turn}")
+        wanted = F.broadcast(wanted) if wanted.count() <= MAX_SENT_KEYS else wanted
+        ordered, opening = self._ordered(), self._opening()
+
+        def each(found: Iterator[np.ndarray]) -> dict[str, pa.Array]:
+            grams = [ordered(runs) for runs in found]
+            opened = [opening(g) for g in grams]
+            return {"same": pa.array([_identity(g) for g in grams], pa.binary()), "new_head": pa.array([head for _, head in opened], pa.binary()),
+                    "new_prefix": pa.array([prefix for prefix, _ in opened], pa.list_(pa.int64()))}
+
+        fresh = (_map_texts(self.docs.join(wanted, "doc"), "same binary, new_head binary, new_prefix array<bigint>", each, self.width)
+                 .withColumnRenamed("doc", "rep").dropDuplicates(["rep", "same"]))
+        return self._stored(sets.join(fresh, ["rep", "same"], "left").withColumn("head", F.coalesce("new_head", "head"))
+                            .withColumn("prefix", F.coalesce("new_prefix", "prefix")).drop("new_head", "new_prefix"), f"sets-{turn}")
+
+    def links(self, sets: DataFrame) -> DataFrame:
+        """Links between different sets that connect all similar ones."""
+        ranges = range(SKETCH)
+        groups, members, met = self._grouped(sets, 0)
+        for turn in range(1, TURNS + 1):
+            if not self._find_hot(met):
+                break
+            sets = self._reopened(sets, members, met, turn)
+            groups, members, met = self._grouped(sets, turn)
 
         # every set against the most copied one of its own group, and of the groups it meets
         leads = groups.select(F.col("group").alias("star"), F.col("n").alias("m"), "lead")
@@ -163,11 +228,17 @@ class _Join:
                               .withColumn("component", F.coalesce("component", "rep")), "placed")
         whole = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         masks = groups.select("group", *[f"{x}{i}" for x in ("all", "any") for i in ranges]).join(whole, "group")
-        sides = self._stored(met.where("met > 2 or heaviest > 1").select("gram", "group", "n", "pos").join(masks, "group"), "sides")
+        blocks = F.ceil(F.col("met") / BLOCK).cast("int")
+        dealt = (met.where("met > 2 or heaviest > 1").withColumn("block", F.pmod(F.xxhash64("group"), blocks).cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                 .select("gram", "group", "n", "pos", "block", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")))
+        sides = self._stored(dealt.join(masks, "group"), "sides")
         sure = lambda i: F.expr(f"bit_count((a.all{i} & ~b.any{i}) | (b.all{i} & ~a.any{i}))")
         behind = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-        meeting = (sides.alias("a").join(sides.alias("b"), F.col("a.gram") == F.col("b.gram")).where(
-            (F.col("a.group") < F.col("b.group")) & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low")))
+        same_block = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.row") == F.col("b.row")) & (F.col("a.column") == F.col("b.column"))
+        meeting = (sides.alias("a").join(sides.alias("b"), same_block).where(
+            (F.col("a.group") < F.col("b.group")) & ((F.col("a.row") == F.col("a.column")) | (F.col("a.block") != F.col("b.block")))
+            & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low")))
             & self._near(F.col("a.n"), F.col("b.n"), sum(sure(i) for i in ranges))
             & (behind * (100 + self.percent) >= self.percent * (F.col("a.n") + F.col("b.n"))))
             .select(F.col("a.group").alias("x"), F.col("b.group").alias("y")).distinct())

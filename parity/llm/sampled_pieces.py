@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.llm.pieces import SPACE, PieceVocabulary, default_model_path, vocabulary
@@ -236,17 +236,18 @@ def _row_seeds(keys: pa.Array, seed: int) -> np.ndarray:
                 + np.uint64(seed))
 
 
-def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", into: str = "pieces",
+def encode_pieces(docs: DataFrame, model_path: str, key: str | Column = "doc_id", text: str = "text", into: str = "pieces",
                   seed: int = 0, sharpness: float = 1.0) -> DataFrame:
     """All columns but the text, with the sampled piece ids of each text.
 
-    A null text gives null, an empty one an empty list. Repeated rows get the
-    same pieces, as the draws depend on the key. Characters without a piece
+    A null text gives null, an empty one an empty list. Rows with equal keys
+    and texts get the same pieces, as the draws depend on the key; a key of
+    document and epoch gives each epoch a segmentation of its own. Characters without a piece
     (and the space mark itself, which would decode to a space) become their
     UTF-8 bytes. An input column named like ``into`` is replaced.
     """
     keep = [c for c in docs.columns if c not in (text, into)]
-    narrow = docs.select(*[docs[c] for c in keep], docs[key].cast("string").alias(unused("row key", docs.columns)),
+    narrow = docs.select(*[docs[c] for c in keep], (docs[key] if isinstance(key, str) else key).cast("string").alias(unused("row key", docs.columns)),
                          docs[text].cast("string").alias(into))
     schema = docs.select(*[docs[c] for c in keep], F.lit(None).cast("array<int>").alias(into)).schema
 

@@ -54,6 +54,11 @@ def unchunked(body: bytes) -> bytes:
         at = end + 4 + size
 
 
+def _payload(block: bytes) -> bytes:
+    """The payload of a whole HTTP response."""
+    return unchunked(block[block.index(END) + 4:])
+
+
 def _record(kind: str, block: bytes, **fields: object) -> bytes:
     """A record without the blank lines that end it; fields that are None are left out."""
     head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", **{k.replace("_", "-"): v for k, v in fields.items()},
@@ -61,13 +66,18 @@ def _record(kind: str, block: bytes, **fields: object) -> bytes:
     return "\r\n".join(["WARC/1.1", *(f"{k}: {v}" for k, v in head.items() if v is not None)]).encode() + END + block
 
 
-def records_of(key: str | None, url: str | None, date: str, payload: bytes, digest: str, first: str | None) -> Iterator[bytes]:
+def _address(url: str | None) -> str | None:
+    return None if url is None else quote(url, safe="%/:?#[]@!$&'()*+,;=~")
+
+
+def records_of(key: str | None, url: str | None, date: str, payload: bytes, digest: str, first: str | None,
+               first_url: str | None) -> Iterator[bytes]:
     """The records of one capture: a revisit of the capture ``first``, or a response in one or more segments."""
-    common = {"WARC_Date": date, "WARC_Target_URI": None if url is None else quote(url, safe="%/:?#[]@!$&'()*+,;=~"),
+    common = {"WARC_Date": date, "WARC_Target_URI": _address(url),
               "WARC_Payload_Digest": f"sha256:{digest}", "X_Payload_Length": len(payload), "X_Capture_Key": None if key is None else quote(key)}
     if first is not None:
         yield _record("revisit", b"", WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                      X_Refers_To_Key=quote(first), **common)
+                      WARC_Refers_To_Target_URI=_address(first_url), WARC_Refers_To_Date=date, X_Refers_To_Key=quote(first), **common)
         return
     block, origin = HTTP_HEAD + chunked(payload), f"<urn:uuid:{uuid.uuid4()}>"
     segments = [block[i:i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
@@ -85,26 +95,30 @@ def write_archive(captures: DataFrame, path: str, key: str, url: str, payload: s
 
     Of rows with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest key is the response and the others are revisits of it;
-    rows that share that key are all responses. A null payload counts as
-    empty, a null address is left out, and rows without a key are responses.
+    rows that share that key are all responses. Revisits name the address and
+    date of their response, by which other readers find it. A null payload
+    counts as empty, a null address is left out, and rows without a key are
+    responses.
     """
     spark = captures.sparkSession
     rows = captures.select(captures[key].alias("key"), captures[url].cast("string").alias("url"),
                            F.coalesce(captures[payload].cast("binary"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    repeated = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.min("key").alias("first"), F.count("key").alias("n"))
-                .where("n > 1").select(F.col("digest").alias("repeated"), "first"))
+    repeated = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
+                .agg(F.min(F.when(F.col("key").isNotNull(), F.struct("key", "url"))).alias("first"), F.count("key").alias("n"))
+                .where("n > 1").select(F.col("digest").alias("repeated"), F.col("first.key").alias("first"), F.col("first.url").alias("first_url")))
     store = work_dir(spark, "repeated-payloads")
     repeated.write.parquet(store)
     repeated = spark.read.parquet(store)
     repeated = F.broadcast(repeated) if repeated.count() <= MAX_SENT_PAYLOADS else repeated
     first = F.when(F.col("key") != F.col("first"), F.col("first").cast("string"))
-    rows = rows.join(repeated, F.col("digest") == F.col("repeated"), "left").select(F.col("key").cast("string"), "url", "payload", "digest", first.alias("first"))
+    rows = rows.join(repeated, F.col("digest") == F.col("repeated"), "left").select(F.col("key").cast("string"), "url", "payload", "digest",
+                                                                                           first.alias("first"), "first_url")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 200):
-                records = [r for k, u, p, d, f in zip(*(c.slice(i, 200).to_pylist() for c in batch.columns), strict=True)
-                           for r in records_of(k, u, date, p, d, f)]
+                records = [r for k, u, p, d, f, a in zip(*(c.slice(i, 200).to_pylist() for c in batch.columns), strict=True)
+                           for r in records_of(k, u, date, p, d, f, a)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
 
     # the text writer puts two line ends after each row, which is how WARC ends a record; bytes pass unchanged
@@ -172,19 +186,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     text = lambda c: F.max(c).alias(c)
     joined = (long.groupBy("id").agg(F.max(F.when(F.col("segment") == 1, F.col("type"))).alias("type"), text("url"), text("key"), text("digest"),
                                      text("length"), text("total"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"))
-              .withColumn("block", F.expr("aggregate(parts, cast('' as binary), (all, p) -> concat(all, p.block))"))
-              .withColumn("complete", F.coalesce((F.octet_length("block") == F.col("total")) & (F.element_at("parts", -1)["segment"] == F.size("parts"))
+              .withColumn("blocks", F.col("parts.block"))
+              .withColumn("complete", F.coalesce((F.aggregate("blocks", F.lit(0).cast("bigint"), lambda n, b: n + F.octet_length(b)) == F.col("total")) & (F.element_at("parts", -1)["segment"] == F.size("parts"))
                                                  & (F.col("parts")[0]["segment"] == 1), F.lit(False))))
-    columns = ["type", "url", "key", "refers_to", "digest", "length", "block", "complete"]
-    captures = records.where("segment is null").withColumn("complete", F.lit(True)).select(*columns).union(
+    columns = ["type", "url", "key", "refers_to", "digest", "length", "blocks", "complete"]
+    captures = records.where("segment is null").withColumn("blocks", F.array("block")).withColumn("complete", F.lit(True)).select(*columns).union(
         joined.withColumn("refers_to", F.lit(None).cast("string")).select(*columns))
     schema = ("key string, url string, type string, refers_to string, payload binary, n_bytes bigint, digest string, complete boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds, urls, keys, refers, digests, lengths, blocks, complete = (c.to_pylist() for c in batch.columns)
-            payloads = [unchunked(b[b.index(END) + 4:]) if kind == "response" and ok else None
-                        for kind, b, ok in zip(kinds, blocks, complete, strict=True)]
+            payloads = [_payload(b"".join(parts)) if kind == "response" and ok else None
+                        for kind, parts, ok in zip(kinds, blocks, complete, strict=True)]
             sizes = [n if p is None else len(p) for p, n in zip(payloads, lengths, strict=True)]
             digests = [d if p is None else hashlib.sha256(p).hexdigest() for p, d in zip(payloads, digests, strict=True)]
             arrays = (keys, urls, kinds, refers, payloads, sizes, digests, complete)

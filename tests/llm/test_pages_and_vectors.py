@@ -47,6 +47,9 @@ def test_archive_round_trip(spark):
     path = work_dir(spark, "archive")
     write_archive(spark.createDataFrame(rows, "k bigint, url string, html string"), path, "k", "url", "html")
     assert read_records(spark, path).where("type = 'continuation'").count() > 3
+    files = spark.read.text(path)  # revisits name their response by address and date
+    assert files.where("value = 'WARC-Refers-To-Target-URI: http://a/%20b%0D%0A'").count() == 1
+    assert files.where("value = 'WARC-Refers-To-Date: 1970-01-01T00:00:00Z'").count() == 3
     got = sorted((int(r["key"]), r["type"], r["refers_to"], r["n_bytes"], r["digest"], r["payload"], r["complete"]) for r in read_archive(spark, path).collect())
     first = {5: "1", 7: "6"}
     expected = [(k, "revisit" if k in first else "response", first.get(k), len(p := (html or "").encode()), hashlib.sha256(p).hexdigest(),

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 
 from corpus_pipeline import line_dedup
+from parity.llm import ngram_join
 from parity.llm.line_crf import fit_on, score_documents
 from parity.llm.line_dedup import remove_repeated_lines
 from parity.llm.mixing import mix_documents
@@ -93,6 +94,12 @@ def test_sampled_pieces_decode_to_the_text_and_repeat(docs, texts):
     assert again != {r["doc_id"]: r["pieces"] for r in encode_pieces(docs, default_model_path(), seed=5).collect()}
 
 
+def test_each_epoch_has_its_own_pieces(spark):
+    docs = spark.range(2).select(F.lit(7).alias("doc_id"), F.lit("some words that can be cut in many ways").alias("text"), F.col("id").alias("epoch"))
+    first, second = (r["pieces"] for r in encode_pieces(docs, default_model_path(), F.concat_ws("/", "doc_id", "epoch")).collect())
+    assert first != second
+
+
 def test_document_pieces_come_with_their_decoded_text(spark):
     documents = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "documents.parquet"))
     got = sampled_document_pieces(spark, tables_dir("sf0.01")).select("doc_id", "text")
@@ -171,6 +178,23 @@ def test_similar_documents(docs, texts, width, percent):
     assert got == classes(texts, width, percent)
 
 
+def test_frequent_ngrams_open_many_documents(spark, monkeypatch):
+    """The order starts from frequent n-grams, so that most documents open with the same ones."""
+    rarity = ngram_join._Join._rarity
+    monkeypatch.setattr(ngram_join._Join, "_rarity", lambda join: np.uint64(ngram_join.RARITY_RANGES - 1) - rarity(join))
+    monkeypatch.setattr(ngram_join, "HOT_GROUPS", 8)
+    monkeypatch.setattr(ngram_join, "BLOCK", 3)
+    hot, find = [], ngram_join._Join._find_hot
+    monkeypatch.setattr(ngram_join._Join, "_find_hot", lambda join, met: hot.append(find(join, met)) or hot[-1])
+    notice = "all rights of this text are reserved by its author"
+    texts = [f"{notice} {t}" if t and i % 5 else t for i, t in enumerate(made_up_texts())] + [notice] * 3
+    texts = dict(enumerate(texts))
+    rows = [(i, t, "k", 1) for i, t in texts.items()]
+    got = {r["doc"]: (r["n"], r["component"]) for r in similar_documents(spark.createDataFrame(rows, SCHEMA), width=3, percent=80).collect()}
+    assert got == classes(texts, 3, 80)
+    assert hot[0] and len(hot) > 1
+
+
 def test_one_document_of_each_class_stays(docs, texts):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
