@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which
 is stored and read again as the next stage's ``docs``. All but the last return
-the columns of ``docs``.
+the columns of ``docs``; the mixture adds the epoch.
 """
 
 from __future__ import annotations
@@ -38,13 +38,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in the proportions of the target weights, repeated for each epoch that reads them."""
-    return mixed(docs).select(*docs.columns)
+    """Documents in the proportions of the target weights, repeated for each ``epoch`` that reads them."""
+    return mixed(docs)
 
 
 def sampled_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The piece ids of each text, from a sampled segmentation."""
-    return encode_pieces(docs, default_model_path())
+    """The piece ids of each text, from a segmentation sampled anew for each epoch."""
+    return encode_pieces(docs, default_model_path(), F.concat_ws("/", *[c for c in ("doc_id", "epoch") if c in docs.columns]))
 
 
 STAGES = [
