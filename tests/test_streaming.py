@@ -152,3 +152,13 @@ def test_overdue_deliveries_are_reported_once(spark):
     got = {r["k"]: (r["due_at"], r["arrived_at"]) for r in overdue.overdue_deliveries(spark, f"{base}/alerts").collect()}
     assert got == {"late": (at(24), at(26)), "lost": (at(24), None), "sent late": (at(26), at(32))}
     assert reports[0] == 0 and reports[-1] == 3
+
+
+def test_overdue_deliveries_are_kept_by_a_streaming_aggregation(spark):
+    """A Python call for each delivery would take hours on millions of them."""
+    base, schema = tempfile.mkdtemp(prefix="run-", dir="/tmp"), "k string, u timestamp_ntz, t timestamp_ntz"
+    spark.createDataFrame([("a", T0, T0)], schema).write.parquet(f"{base}/rows")
+    streams = [spark.readStream.schema(schema).parquet(f"{base}/rows") for _ in "st"]
+    query = overdue.stream_overdue(*streams, ["k"], "u", "t", "t", f"{base}/alerts", f"{base}/checkpoint")
+    query.awaitTermination()
+    assert {o["operatorName"] for p in query.recentProgress for o in p["stateOperators"]} == {"stateStoreSave"}
