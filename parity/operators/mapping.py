@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from parity.functions.text import parse_us_date
 
@@ -22,10 +23,33 @@ from parity.functions.text import parse_us_date
 MAX_ANCHOR_VALUES = 1000
 
 
-def _canonical(name: str) -> Column:
-    text = F.trim(F.col(f"`{name}`").cast("string"))
-    day = F.regexp_extract(text, r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9:.]+)?$", 1)
-    return F.when(day != "", F.coalesce(F.date_format(parse_us_date(day), "yyyy-MM-dd"), day)).otherwise(F.lower(text))
+def _canonical(text: Column) -> Column:
+    """Never null for a text, and said so: else Spark would work it out a second time to test that."""
+    time = "([ T][0-9:.]+)?$"
+    day = F.substring_index(F.substring_index(text, " ", 1), "T", 1)
+    return F.coalesce(F.when(~text.rlike("^[0-9]{1,4}[/-]"), F.lower(text))
+                      .when(text.rlike(f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{time}"), F.substring(text, 1, 10))
+                      .when(text.rlike(f"^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{time}"), F.coalesce(parse_us_date(day).cast("string"), day))
+                      .otherwise(F.lower(text)), F.lit(""))
+
+
+def _text(df: DataFrame, name: str) -> Column:
+    value = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, (TimestampType, TimestampNTZType)):
+        value = value.cast("date")
+    return F.trim(value.cast("string"))
+
+
+def column_values(df: DataFrame, columns: list[str], anchor: str | None = None) -> DataFrame:
+    """``column_name, v, with``: each value that a row holds, beside that of ``anchor``.
+
+    Rows are split into values before these take their common form: one short
+    expression for all columns is compiled, one for each of many columns is not.
+    """
+    beside = F.lit("") if anchor is None else F.when(F.col(f"`{anchor}`").isNull(), "").otherwise(_canonical(_text(df, anchor)))
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _text(df, c).alias("text")) for c in columns])
+    values = df.select(beside.alias("with"), F.inline(entries)).where(F.col("text").isNotNull())
+    return values.select("column_name", _canonical(F.col("text")).alias("v"), "with")
 
 
 def value_shares(df: DataFrame, anchor: str | None = None) -> DataFrame:
@@ -33,9 +57,7 @@ def value_shares(df: DataFrame, anchor: str | None = None) -> DataFrame:
 
     NULL is no value of a column, but one of the anchor (written as empty text).
     """
-    beside = F.lit("") if anchor is None else F.coalesce(_canonical(anchor), F.lit(""))
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _canonical(c).alias("v")) for c in df.columns])
-    counts = df.select(beside.alias("with"), F.inline(entries)).where(F.col("v").isNotNull()).groupBy("column_name", "v", "with").count()
+    counts = column_values(df, df.columns, anchor).groupBy("column_name", "v", "with").count()
     return counts.select("column_name", "v", "with", (F.col("count") / F.lit(df.count())).alias("share"))
 
 
@@ -73,8 +95,8 @@ def _anchor(source: DataFrame, partner: dict[str, str]) -> tuple[str, str] | Non
     """The matched pair with the most values, up to ``MAX_ANCHOR_VALUES``."""
     if not partner:
         return None
-    values = source.agg(*[F.approx_count_distinct(_canonical(c)) for c in partner]).collect()[0]
-    found = [(n, c) for n, c in zip(values, partner) if n <= MAX_ANCHOR_VALUES]
+    values = column_values(source, list(partner)).groupBy("column_name").agg(F.approx_count_distinct("v").alias("n")).collect()
+    found = [(r["n"], r["column_name"]) for r in values if r["n"] <= MAX_ANCHOR_VALUES]
     return (max(found)[1], partner[max(found)[1]]) if found else None
 
 

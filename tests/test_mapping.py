@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from parity.operators.mapping import column_mapping
+from parity.operators.mapping import column_mapping, value_shares
 from parity.plans import policy, survey, xml
 from tests.conftest import tables_dir
 
@@ -32,3 +32,17 @@ def test_policy_columns_are_matched(spark):
     """All keep their names but the time at which a row left the source, which the target calls the load time."""
     got = policy.column_mapping_inference(spark, tables_dir("sf0.01")).where("dataset = 'policy'").collect()
     assert [(r["source_column"], r["target_column"]) for r in got if not r["same_name"]] == [("extracted_at", "loaded_at")]
+
+
+def test_values_of_all_columns_take_their_form_in_one_expression(spark):
+    """An expression for each of many columns grows too long to be compiled."""
+    def patterns(width):
+        df = spark.range(3).selectExpr(*[f"concat(id, '/1/2024') AS c{i}" for i in range(width)])
+        return value_shares(df)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+    assert 0 < patterns(12) == patterns(2)
+
+
+def test_dates_and_times_meet_as_days(spark):
+    day = "timestamp_ntz '2024-03-05 07:08:09.5'"
+    df = spark.sql(f"SELECT {day} AS a, ' 3/5/2024 7:08' AS b, '2024-03-05T07:08' AS c, '13/45/2024' AS d, '12-A' AS e, CAST(NULL AS string) AS f")
+    assert {r["column_name"]: r["v"] for r in value_shares(df).collect()} == {**dict.fromkeys("abc", "2024-03-05"), "d": "13/45/2024", "e": "12-a"}
