@@ -121,6 +121,20 @@ def test_xml_ingest_parses_each_file_once(spark):
     assert got == want
 
 
+def test_xml_ingest_lists_many_files_in_few_tasks(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{base}/land")
+    for i in range(60):
+        with open(f"{base}/land/f{i}.xml", "w") as fh:
+            fh.write(f"<R><Policy><PolNumber>{i}</PolNumber></Policy></R>")
+    query = xml_ingest.ingest_xml_files(spark, f"{base}/land", f"{base}/out", f"{base}/ck")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{base}/out").count() == 60
+
+
 def test_compacted_state_equals_current_state(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = _rows()
