@@ -31,7 +31,9 @@ from parity.llm.words import unused
 from parity.plans.tables import read_table
 
 #: Lattice edges one worker remembers before it starts afresh.
-REMEMBERED_EDGES = 6_000_000
+REMEMBERED_EDGES = 3_000_000
+#: Characters encoded, or laid out as new lattices, in one step, which bounds its memory.
+CHARS_AT_ONCE = 500_000
 #: Piece ids decoded in one step, which bounds its memory.
 IDS_AT_ONCE = 1_000_000
 #: Below this mass the last positions of a long run are scaled up; only their ratios matter.
@@ -49,14 +51,17 @@ class PieceTrie:
     """All pieces as a trie in arrays, so that many texts are matched in one step."""
 
     def __init__(self, vocab: PieceVocabulary, sharpness: float):
-        self.points = np.array(sorted({ord(c) for p in vocab.ids for c in p.replace(SPACE, " ")}), np.int64)
-        code = {int(c): i for i, c in enumerate(self.points)}
+        points = sorted({ord(c) for p in vocab.ids for c in p.replace(SPACE, " ")})
+        self.size = len(points)
+        self.code = np.full(0x110000, -1, np.int32)
+        self.code[points] = np.arange(len(points))
+        code = {c: i for i, c in enumerate(points)}
         moves: dict[int, int] = {}
         ends = {}
         for piece, i in vocab.ids.items():
             state = 0
             for c in piece.replace(SPACE, " "):
-                state = moves.setdefault(state * len(self.points) + code[ord(c)], len(moves) + 1)
+                state = moves.setdefault(state * self.size + code[ord(c)], len(moves) + 1)
             ends[state] = i
         self.keys = np.array(sorted(moves), np.int64)
         self.next = np.array([moves[k] for k in self.keys.tolist()], np.int64)
@@ -67,12 +72,11 @@ class PieceTrie:
 
     def matches(self, text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every piece in ``text``; ``room`` holds the characters left in each word."""
-        at = np.minimum(np.searchsorted(self.points, text), len(self.points) - 1)
-        code = np.where(self.points[at] == text, at, -1)
+        code = self.code[text]
         start, state, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
         for n in range(1, self.longest + 1):
             c = code[start + n - 1]
-            key = state * len(self.points) + c
+            key = state * self.size + c
             move = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             on = (self.keys[move] == key) & (c >= 0)
             start, state = start[on], self.next[move[on]]
@@ -157,7 +161,13 @@ class PieceSampler:
         split = [self.pre_tokens.findall(" " + t) if t else [] for t in texts]
         if len(self.upto) > REMEMBERED_EDGES:
             self.forget()
-        new = list(set().union(*split).difference(self.node))
+        new, size = [], 0
+        for word in set().union(*split).difference(self.node):
+            new.append(word)
+            size += len(word)
+            if size >= CHARS_AT_ONCE:
+                self._learn(new)
+                new, size = [], 0
         if new:
             self._learn(new)
         words = [w for part in split for w in part]
@@ -255,7 +265,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str | Column = "doc_id"
         sampler = _sampler(model_path, sharpness)
         for batch in batches:
             seeds = _row_seeds(batch.column(len(keep)), seed)
-            for first, part in slices(batch.column(len(keep) + 1)):
+            for first, part in slices(batch.column(len(keep) + 1), CHARS_AT_ONCE):
                 ids = pa.array(sampler.encode(part, seeds[first:first + len(part)]), pa.list_(pa.int32()))
                 kept = batch.slice(first, len(part)).columns[:len(keep)]
                 yield pa.RecordBatch.from_arrays([*kept, ids], names=[*keep, into])

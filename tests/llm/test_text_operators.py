@@ -17,9 +17,9 @@ from parity.llm.line_crf import fit_on, score_documents
 from parity.llm.line_dedup import remove_repeated_lines
 from parity.llm.mixing import mix_documents
 from parity.llm.ngram_join import drop_near_duplicates, similar_documents
-from parity.llm.pieces import SPACE, default_model_path
+from parity.llm.pieces import SPACE, default_model_path, vocabulary
 from parity.llm.quality_rules import keep_quality_documents, text_measures
-from parity.llm.sampled_pieces import decode_pieces, encode_pieces, sampled_document_pieces
+from parity.llm.sampled_pieces import PieceSampler, decode_pieces, encode_pieces, sampled_document_pieces
 from parity.llm.token_counts import count_tokens
 from pyspark.sql import functions as F
 from tests.conftest import tables_dir
@@ -94,6 +94,15 @@ def test_sampled_pieces_decode_to_the_text_and_repeat(docs, texts):
     assert again != {r["doc_id"]: r["pieces"] for r in encode_pieces(docs, default_model_path(), seed=5).collect()}
 
 
+def test_new_words_are_laid_out_in_bounded_steps(monkeypatch):
+    sizes, learn = [], PieceSampler._learn
+    monkeypatch.setattr(PieceSampler, "_learn", lambda self, words: (sizes.append(sum(map(len, words))), learn(self, words)))
+    text = " ".join(f"word{i}" for i in range(150_000))
+    ids = PieceSampler(vocabulary(default_model_path()), 1.0).encode([text], np.zeros(1, np.uint64))
+    assert len(ids[0]) > 150_000
+    assert sum(sizes) > 1_400_000 and max(sizes) < 600_000
+
+
 def test_each_epoch_has_its_own_pieces(spark):
     docs = spark.range(2).select(F.lit(7).alias("doc_id"), F.lit("some words that can be cut in many ways").alias("text"), F.col("id").alias("epoch"))
     first, second = (r["pieces"] for r in encode_pieces(docs, default_model_path(), F.concat_ws("/", "doc_id", "epoch")).collect())
