@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.functions.columns import q
 from parity.results import FAIL, PASS
 
 
+# Up to so many orphan values are sent to every task, so that the child table stays where it is.
+MAX_SENT_VALUES = 2_000_000
+
+
 @dataclass(frozen=True)
 class Relation:
     """Values of ``child_column`` are expected in the parent's ``parent_column``."""
@@ -74,8 +78,14 @@ def orphan_report(values: DataFrame, relations: list[Relation]) -> DataFrame:
     return out.select("child_table", "child_column", "parent_table", *counts, F.when(F.col("orphan_rows") == 0, PASS).otherwise(FAIL).alias("status"))
 
 
-def _has_value(relation: Relation, parent: DataFrame, values: DataFrame) -> Column:
-    return q(relation.child_column).cast(parent.schema[relation.parent_column].dataType).cast("string") == values["value"]
+def orphan_rows(relation: Relation, child: DataFrame, parent: DataFrame, values: DataFrame, keys: int) -> DataFrame:
+    """The rows of ``child`` that hold one of the relation's ``keys`` orphan ``values``.
+
+    Orphans are few beside their table, so their values go to its rows; only more than
+    :data:`MAX_SENT_VALUES` of them are worth a shuffle of the table.
+    """
+    value = q(relation.child_column).cast(parent.schema[relation.parent_column].dataType).cast("string")
+    return child.join(F.broadcast(values) if keys <= MAX_SENT_VALUES else values, value == values["value"], "left_semi")
 
 
 def audit_relations(spark: SparkSession, loaded: dict[str, DataFrame], source: dict[str, DataFrame], relations: list[Relation], path: str) -> DataFrame:
@@ -90,10 +100,10 @@ def audit_relations(spark: SparkSession, loaded: dict[str, DataFrame], source: d
     values = spark.read.parquet(f"{path}/values")
     orphan_report(values, relations).write.parquet(f"{path}/report")
     report = spark.read.parquet(f"{path}/report")
-    broken = {(r["child_table"], r["child_column"]) for r in report.where("orphan_rows > 0").collect()}
+    broken = {(r["child_table"], r["child_column"], r["parent_table"]): r["orphan_keys"] for r in report.where("orphan_rows > 0").collect()}
     for i, r in enumerate(relations):
-        if (r.child_table, r.child_column) in broken:
-            orphans = values.where((F.col("relation") == i) & F.col("value").isNotNull() & (F.col("parents") == 0) & (F.col("rows") > 0))
-            rows = loaded[r.child_table].join(orphans, _has_value(r, loaded[r.parent_table], orphans), "left_semi")
+        if keys := broken.get((r.child_table, r.child_column, r.parent_table)):
+            orphans = values.where((F.col("relation") == i) & F.col("value").isNotNull() & (F.col("parents") == 0) & (F.col("rows") > 0)).select("value")
+            rows = orphan_rows(r, loaded[r.child_table], loaded[r.parent_table], orphans, keys)
             rows.withColumn("missing_from", F.lit(r.parent_table)).write.parquet(f"{path}/orphans/{r.child_table}.{r.child_column}")
     return report

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parity.operators import counts
 from parity.operators.drafts import contract_rows, draft_contract
 from parity.operators.history import check_history
-from parity.operators.relations import Relation, audit_relations
+from parity.operators.relations import MAX_SENT_VALUES, Relation, audit_relations, orphan_rows
 from parity.operators.schemas import contract_table
 from parity.plans import bridge, policy, repair
 from parity.plans.tables import read_table
@@ -75,6 +75,22 @@ def test_orphans_are_counted_and_stored(spark):
     assert sorted(tuple(r) for r in stored.collect()) == sorted((*c, "parent") for c in orphans)
 
 
+def test_orphan_rows_are_found_where_they_lie(spark):
+    child = spark.createDataFrame([(random.choice([None, *range(12)]), i) for i in range(300)], "up int, line int")
+    path = new_folder()  # stored in files too large for Spark to send them by itself
+    spark.range(8, 12).select(F.col("id").cast("string").alias("value")).write.parquet(path)
+    values, parent = spark.read.parquet(path), spark.createDataFrame([], "id bigint")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, many = (orphan_rows(Relation("child", "up", "parent", "id"), child, parent, values, keys) for keys in (4, MAX_SENT_VALUES + 1))
+        plan = few._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert sorted(few.collect()) == sorted(many.collect()) == sorted(r for r in child.collect() if r["up"] is not None and r["up"] >= 8)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def histories(rows):
     """Each check's runs walked through in order."""
     out = {}
