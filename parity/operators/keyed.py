@@ -18,6 +18,8 @@ from pyspark.sql.window import Window
 from parity.functions.columns import q
 
 OUTCOMES = ["missing", "extra", "changed", "same", "ambiguous"]
+# Up to so many keys are sent to every task to pick their rows.
+MAX_SENT_KEYS = 2_000_000
 
 
 def _descending(df: DataFrame, version: str) -> Column | None:
@@ -93,6 +95,15 @@ def keyed_comparison(source: DataFrame, target: DataFrame, keys: list[str], comp
     )
 
 
+def rows_of_keys(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key is among those ``found``, which are distinct.
+
+    Up to :data:`MAX_SENT_KEYS` found keys go to the rows, which then stay where they are.
+    """
+    found = found.select(*keys)
+    return rows.join(F.broadcast(found) if found.count() <= MAX_SENT_KEYS else found, keys, "left_semi")
+
+
 def attach_scalar(rows: DataFrame, scalar: DataFrame, name: str) -> DataFrame:
     """Attach the single value of a one-row aggregate ``scalar`` as column ``name``.
 

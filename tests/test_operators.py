@@ -218,6 +218,19 @@ def test_latest_per_key_tie_rules(spark):
     assert out == {"a": None, "b": "q"}
 
 
+def test_rows_of_few_keys_are_found_where_they_lie(spark):
+    rows = spark.range(40).select((F.col("id") % 10).alias("k"), F.col("id").alias("v"))
+    found = spark.range(3, 30).select(F.col("id").alias("k")).repartition("k")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = keyed.rows_of_keys(rows, found, ["k"])
+        assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.v for r in got.collect()) == [v for v in range(40) if v % 10 >= 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_candidate_keys_match_brute_force(spark):
     from itertools import combinations
 
