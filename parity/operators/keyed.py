@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 from pyspark.sql.window import Window
 
 from parity.functions.columns import q
+from parity.workspace import stored, work_dir
 
 OUTCOMES = ["missing", "extra", "changed", "same", "ambiguous"]
 # Up to so many keys are sent to every task to pick their rows.
@@ -188,6 +189,34 @@ def matching_pair_counts(source: DataFrame, target: DataFrame, keys: list[str],
     whose values are unequal as stored but equal after ``fold`` (cosmetic) and
     those unequal even then (real). NULL equals NULL.
 
+    A key with one row on each side is compared at once, in one row for all
+    columns. Only the other keys' rows are split by column and counted per value.
+    """
+    def single(df, side):
+        row = F.struct(*[F.col(c).cast("string").alias(c) for c in values])
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{side}_n"), F.max(row).alias(f"{side}_row"))
+
+    def kind(c):
+        s, t = F.col("s_row")[c], F.col("t_row")[c]
+        return F.when(s.eqNullSafe(t), "same").when(fold(s).eqNullSafe(fold(t)), "cosmetic").otherwise("real")
+    one = (F.col("s_n") == 1) & (F.col("t_n") == 1)
+    spark = source.sparkSession
+    compared = stored(single(source, "s").join(single(target, "t"), keys).select(
+        *keys, one.alias("one"), *[F.when(one, kind(c)).alias(f"kind_{i}") for i, c in enumerate(values)]), work_dir(spark, "pairs"))
+    counts = [F.count_if(F.col(f"kind_{i}") == k).alias(f"{k}_{i}") for i in range(len(values)) for k in ("cosmetic", "real")]
+    by_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"cosmetic_{i}").alias("cosmetic_pairs"), F.col(f"real_{i}").alias("real_pairs"))
+                          for i, c in enumerate(values)])
+    singles = compared.agg(*counts).select(F.inline(by_column))
+    repeated = compared.where(~F.col("one"))
+    rest = _repeated_pair_counts(rows_of_keys(source, repeated, keys), rows_of_keys(target, repeated, keys), keys, values, fold)
+    return singles.unionByName(rest).groupBy("column_name").agg(
+        F.sum("cosmetic_pairs").alias("cosmetic_pairs"), F.sum("real_pairs").alias("real_pairs"))
+
+
+def _repeated_pair_counts(source: DataFrame, target: DataFrame, keys: list[str],
+                          values: list[str], fold) -> DataFrame:
+    """:func:`matching_pair_counts` of keys with any number of rows.
+
     Pairs are never materialized: each side is aggregated to counts per
     ``(key, value, folded value)``; pair counts are sums of count products
     over one equi-join of those aggregates on the folded value.

@@ -231,6 +231,23 @@ def test_rows_of_few_keys_are_found_where_they_lie(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_only_rows_of_repeated_keys_are_counted_per_value(spark, monkeypatch):
+    import random
+    random.seed(4)
+    sides = [[(random.choice([None, *range(30)]), random.choice(["a", "A ", "b", None]), random.choice(["x", "X", None])) for _ in range(40)] for _ in range(2)]
+    s, t = (spark.createDataFrame(rows, "k int, u string, v string") for rows in sides)
+    split, per_value = [], keyed._repeated_pair_counts
+    monkeypatch.setattr(keyed, "_repeated_pair_counts", lambda s, t, *rest: split.append((s.count(), t.count())) or per_value(s, t, *rest))
+    got = {tuple(r) for r in keyed.matching_pair_counts(s, t, ["k"], ["u", "v"], lambda c: F.lower(F.trim(c))).collect()}
+    pairs = [(a, b) for a in sides[0] for b in sides[1] if a[0] is not None and a[0] == b[0]]
+    fold = lambda x: x and x.strip().lower()
+    assert got == {(name, sum(a[i] != b[i] and fold(a[i]) == fold(b[i]) for a, b in pairs), sum(fold(a[i]) != fold(b[i]) for a, b in pairs))
+                   for i, name in ((1, "u"), (2, "v"))}
+    keys = [[r[0] for r in rows] for rows in sides]
+    repeated = {k for k in keys[0] if k is not None and k in keys[1] and (keys[0].count(k) > 1 or keys[1].count(k) > 1)}
+    assert split == [tuple(sum(k in repeated for k in side) for side in keys)]
+
+
 def test_candidate_keys_match_brute_force(spark):
     from itertools import combinations
 
