@@ -2,21 +2,26 @@
 
 A set is a key when no two rows agree on all of its columns (NULL is an
 ordinary value). Each column is hashed once per row (NULL-aware, with two
-independent 64-bit hash families); the hash of a column set is derived from
-its columns' hashes inside one higher-order ``transform`` over a literal
-list of sets, so the generated code stays small however many sets there are.
-
-1. A sample: most sets are no keys, and two rows that agree show it. The sample only
-   rules sets out, so it never loses a key.
+independent 64-bit hash families, both depending on the column's position);
+the hash of a column set is the XOR of its columns' hashes. The sets are a
+literal list that each row is combined with, so the generated code stays small
+however many sets there are.
+
+1. Two samples: most sets are no keys, and two rows that agree show it. The first
+   draws rows, and finds the sets that repeat often. The second draws values: for
+   each set left, all rows whose hash falls in a fixed share of all hashes. Rows that
+   agree are drawn together, so it also finds sets that repeat rarely. Samples only
+   rule sets out, so they never lose a key.
 2. Verification, level by level, skipping supersets of keys found: a set is
    a key when no 128-bit set hash occurs twice. Two different value
    tuples share a 128-bit hash with probability about ``n^2 / 2^128``.
-   Each failed set yields two rows that agree on it; every candidate whose
-   columns all agree on such a pair is dropped before the next level.
+   Rows that agree on a set agree on all its subsets. So the rows that repeat a
+   failed set are kept, and its supersets are verified on them alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -25,92 +30,89 @@ from pyspark.sql import functions as F
 from parity.functions.hashing import SECOND_HASH_SALT
 from parity.workspace import checkpoint_root
 
-
-def _column_hashes(cols: list[str], salt: str | None) -> Column:
-    def h(c: str) -> Column:
-        args = [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
-        return F.xxhash64(F.lit(salt), *args) if salt else F.xxhash64(*args)
-    return F.array(*[h(c) for c in cols])
+# Repeated set hashes sent to every task; more are joined by a shuffle.
+BROADCAST_CLASHES = 500_000
 
 
-def _set_hashes(hashes: str, sets: list[tuple[int, ...]], width: int, out: str) -> Column:
-    """``transform`` over a literal list of sets (1-based column positions,
-    0 padding): struct(set id, hash of the set's column hashes).
-
-    Written as one SQL expression, so building it costs a single call
-    however many sets there are.
-    """
-    literal = "array(" + ", ".join(
-        "array(" + ", ".join(str(s[j] if j < len(s) else 0) for j in range(width)) + ")" for s in sets) + ")"
-    parts = ", ".join(f"if(s[{j}] > 0, element_at({hashes}, s[{j}]), 0L)" for j in range(width))
-    return F.expr(f"transform({literal}, (s, i) -> named_struct('set_id', i, '{out}', xxhash64({parts})))")
+def _column_hashes(df: DataFrame) -> DataFrame:
+    """The two hashes of each row's columns, after a zero that stands for no column."""
+    def hashes(salt: str) -> Column:
+        each = (f"xxhash64('{salt}{i}', `{c}`, `{c}` IS NULL)" for i, c in enumerate(df.columns))
+        return F.expr(f"array(0L, {', '.join(each)})")
+    return df.select(hashes("").alias("h1"), hashes(SECOND_HASH_SALT).alias("h2"))
 
 
-def _agree_sets(spark, per_set: DataFrame, failed: list) -> list[frozenset[int]]:
-    """Columns (1-based) on which two rows of each failed set's collision agree.
+def _per_set(hashed: DataFrame, sets: dict[int, tuple[int, ...]], within: dict[int, int] | None = None) -> DataFrame:
+    """Each row's 128-bit hash (``a``, ``b``) of every set, beside its column hashes.
 
-    Every set inside such an agree set has the same two rows agreeing on it,
-    so it cannot be a key: an exact pruning rule. The two rows are the
-    smallest and largest full-row hash vectors among the colliding rows;
-    they differ because the table has no repeated rows.
+    ``sets`` has the sets' column positions by set id. With ``within``, a set
+    is only combined with the rows kept for the failed set named there.
     """
-    hits = F.broadcast(spark.createDataFrame([(r["set_id"], r["a"], r["b"]) for r in failed],
-                                             "set_id int, a bigint, b bigint"))
-    pairs = (per_set.join(hits, ["set_id", "a", "b"], "left_semi")
-             .groupBy("set_id").agg(F.min(F.struct("h1", "h2")).alias("lo"),
-                                    F.max(F.struct("h1", "h2")).alias("hi")))
-    out = []
-    for r in pairs.collect():
-        lo, hi = r["lo"], r["hi"]
-        out.append(frozenset(i + 1 for i in range(len(lo["h1"]))
-                             if lo["h1"][i] == hi["h1"][i] and lo["h2"][i] == hi["h2"][i]))
-    return out
+    width = max(map(len, sets.values()))
+    literal = ", ".join(
+        f"named_struct('id', {i}, 'within', {within[i] if within else -1}, "
+        + ", ".join(f"'c{j}', {s[j] if j < len(s) else 0}" for j in range(width)) + ")" for i, s in sets.items())
+    rows = hashed.select("*", F.explode(F.expr(f"array({literal})")).alias("s"))
+    if within:
+        rows = rows.where("s.within = failed_set")
+    a, b = (reduce(Column.bitwiseXOR, [F.col(h)[F.col(f"s.c{j}")] for j in range(width)]) for h in ("h1", "h2"))
+    return rows.select("h1", "h2", F.col("s.id").alias("set_id"), a.alias("a"), b.alias("b"))
 
 
-def _per_set(hashed: DataFrame, sets: list[tuple[int, ...]], width: int) -> DataFrame:
-    """Each row's 128-bit hash (``a``, ``b``) of every set, beside its column hashes."""
-    return (hashed.select("h1", "h2", F.arrays_zip(_set_hashes("h1", sets, width, "a"), _set_hashes("h2", sets, width, "b")).alias("z"))
-            .select("h1", "h2", F.inline("z")).select("h1", "h2", F.col("0.set_id").alias("set_id"), F.col("0.a").alias("a"), F.col("1.b").alias("b")))
+def _clashes(per_set: DataFrame) -> DataFrame:
+    """The set hashes on which two rows agree."""
+    return per_set.groupBy("set_id", "a", "b").count().where(F.col("count") > 1).select("set_id", "a", "b")
 
 
-def _clashes(per_set: DataFrame) -> list:
-    """One hash on which two rows agree for each set that has one: bounded by the number of sets."""
-    return (per_set.groupBy("set_id", "a", "b").count().where(F.col("count") > 1)
-            .groupBy("set_id").agg(F.min(F.struct("a", "b")).alias("c")).select("set_id", "c.a", "c.b").collect())
+def _not_ruled_out(sets: dict[int, tuple[int, ...]], per_set: DataFrame) -> dict[int, tuple[int, ...]]:
+    """The sets on which no two of the given rows agree, nor on a superset."""
+    seen = [set(sets[r["set_id"]]) for r in _clashes(per_set).select("set_id").distinct().collect()]
+    return {i: s for i, s in sets.items() if not any(set(s) <= k for k in seen)}
 
 
 def candidate_keys(df: DataFrame, max_size: int = 3, sample_rows: int = 20_000) -> DataFrame:
-    """Minimal keys with at most ``max_size`` columns: ``columns`` (sorted), ``size``."""
+    """Minimal keys with at most ``max_size`` columns: ``columns`` (sorted), ``size``.
+
+    ``df`` is read several times, and must give the same rows each time. With
+    repeated rows no set is a key, as those rows agree on every set.
+    """
     spark = df.sparkSession
-    empty = spark.createDataFrame([], "columns array<string>, size int")
     cols = df.columns
     n = df.count()
-    repeated = df.groupBy(*[F.col(f"`{c}`") for c in cols]).count().where(F.col("count") > 1).limit(1).count()
-    if repeated or n == 0:
-        return empty
-    hashed = df.select(_column_hashes(cols, None).alias("h1"), _column_hashes(cols, SECOND_HASH_SALT).alias("h2"))
-    # Every level rescans the hashes: materialize them once (reliably, in the
-    # session's checkpoint folder) instead of re-reading and re-hashing the table.
-    checkpoint_root(df.sparkSession)
-    hashed = hashed.checkpoint()
-    sets = [tuple(i + 1 for i in s) for k in range(1, max_size + 1) for s in combinations(range(len(cols)), k)]
-    # The seed only matters for speed: whatever rows are drawn, they prove what they rule out.
-    seen = {r["set_id"] for r in _clashes(_per_set(hashed.sample(min(1.0, sample_rows / n), seed=1), sets, max_size))}
-    left = [s for i, s in enumerate(sets) if i not in seen]
-
+    hashed = _column_hashes(df)
+    left = dict(enumerate(s for k in range(1, max_size + 1) for s in combinations(range(1, len(cols) + 1), k))) if n else {}
+    # The samples' sizes only matter for speed: whatever is drawn proves what it rules out.
+    if left:
+        left = _not_ruled_out(left, _per_set(_column_hashes(df.sample(min(1.0, sample_rows / n), seed=1)), left))
+    share = n // (5 * sample_rows)
+    if left and share > 1:
+        left = _not_ruled_out(left, _per_set(hashed, left).where(F.pmod("a", F.lit(share)) == 0))
+
+    checkpoint_root(spark)
     keys: list[tuple[int, ...]] = []
-    agree_sets: list[frozenset[int]] = []
+    failed: dict[int, tuple[int, ...]] = {}
+    repeats: DataFrame | None = None  # the rows that repeat a failed set, by that set's id
     for size in range(1, max_size + 1):
-        level = [st for st in left if len(st) == size
-                 and not any(set(k) <= set(st) for k in keys)
-                 and not any(set(st) <= a for a in agree_sets)]
+        left = {i: s for i, s in left.items() if not any(set(k) <= set(s) for k in keys)}
+        level = {i: s for i, s in left.items() if len(s) == size}
         if not level:
             continue
-        per_set = _per_set(hashed, level, max_size)
-        failed = _clashes(per_set)
-        bad = {r["set_id"] for r in failed}
-        keys += [st for i, st in enumerate(level) if i not in bad]
-        if failed and size < max_size:
-            agree_sets += _agree_sets(spark, per_set, failed)
-    rows = [(sorted(cols[i - 1] for i in k), len(k)) for k in keys]
-    return spark.createDataFrame(rows, "columns array<string>, size int") if rows else empty
+        # Sets are numbered by size, so the last failed subset has the most columns.
+        within = {i: max(subsets) for i, s in level.items() if (subsets := [f for f, t in failed.items() if set(t) <= set(s)])}
+        parts = []
+        if whole := {i: s for i, s in level.items() if i not in within}:
+            parts.append(_per_set(hashed, whole))
+        if within:
+            parts.append(_per_set(repeats, {i: level[i] for i in within}, within))
+        per_set = reduce(DataFrame.unionByName, parts)
+        clashes = _clashes(per_set).checkpoint()
+        found = {r["set_id"]: r["count"] for r in clashes.groupBy("set_id").count().collect()}
+        keys += [s for i, s in level.items() if i not in found]
+        if found and size < max_size:
+            hits = F.broadcast(clashes) if sum(found.values()) <= BROADCAST_CLASHES else clashes
+            rows = (per_set.join(hits, ["set_id", "a", "b"], "left_semi")
+                    .select(F.col("set_id").alias("failed_set"), "h1", "h2").checkpoint())
+            repeats = repeats.unionByName(rows) if repeats is not None else rows
+            failed |= {i: level[i] for i in found}
+    found_keys = [(sorted(cols[i - 1] for i in k), len(k)) for k in keys]
+    return spark.createDataFrame(found_keys, "columns array<string>, size int")

@@ -274,6 +274,36 @@ def test_candidate_keys_empty_with_repeated_rows(spark):
     assert candidate_keys(df).count() == 0
 
 
+def test_candidate_keys_that_repeat_rarely_match_brute_force(spark):
+    import random
+    from itertools import combinations
+
+    from parity.operators.keys import candidate_keys
+    rng = random.Random(3)
+    data = [(i // 2 if i < 8 else i, rng.choice([None, *range(200)]), rng.randrange(40), i % 2, rng.randrange(3))
+            for i in range(300)]
+    cols = ["a", "b", "c", "d", "e"]
+    want: list[tuple[int, ...]] = []
+    for k in (1, 2, 3):
+        want += [idx for idx in combinations(range(5), k) if not any(set(w) <= set(idx) for w in want)
+                 and len({tuple(r[i] for i in idx) for r in data}) == len(data)]
+    df = spark.createDataFrame(data, "a int, b int, c int, d int, e int")
+    got = sorted(tuple(r.columns) for r in candidate_keys(df, sample_rows=10).collect())
+    assert want and got == sorted(tuple(cols[i] for i in w) for w in want)
+
+
+def test_candidate_keys_verify_supersets_on_repeating_rows_alone(spark, monkeypatch):
+    from parity.operators import keys
+    n, seen = 3000, []
+    clashes = keys._clashes
+    monkeypatch.setattr(keys, "_clashes", lambda per_set: seen.append(per_set.count()) or clashes(per_set))
+    # Two rows share an id, and differ in all other columns.
+    df = spark.range(n).selectExpr("if(id = 1, 0, id) AS id", *[f"id * {j} % 7 AS x{j}" for j in range(1, 7)])
+    got = sorted(r.columns for r in keys.candidate_keys(df, sample_rows=20).collect())
+    assert got == [["id", f"x{j}"] for j in range(1, 7)]
+    assert sum(seen) < 5 * n
+
+
 def test_odd_column_names_and_values(spark):
     # Names with dots, spaces and names the checks use internally.
     schema = "`a.b` string, `c d` double, n bigint, side string, m map<string,int>"
