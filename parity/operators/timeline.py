Fault hotspots: look further back only for rows that were wrong or stale

Symptom: fault_hotspots wrote and read far more shuffle data than its two tables hold.
Evidence: counting all rows ahead ran the whole comparison twice; each lookup moved every history row with all its columns and two copies of its values, and the last join moved them again.
Fix: totals come from the counts by attribute; rows stay flat, so unused columns are dropped; only rows that the latest change doesn't explain go on to the second lookup and the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 668 s, shuffle 10.32 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 537 MB; at 6 GB of input CPU 4786 -> 2278 s, shuffle 62.18 -> 19.62 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 2.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1242 -> 659 s, shuffle 9.83 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 570 MB.

@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 _DAY, _CARRIED = "__parity_day", "__parity_carried"
 
 
-def with_neighbour(rows: DataFrame, key: str, time: str, value: str, into: str, turn: str | None = None, after: bool = False) -> DataFrame:
+def with_neighbour(rows: DataFrame, key: str | list[str], time: str, value: str, into: str, turn: str | None = None, after: bool = False) -> DataFrame:
     """Adds ``into``: the ``value`` of the nearest earlier row of the key that has one (with ``after``, the nearest later one).
 
-    Rows of one time are ordered by ``turn``. Rows to look something up for
-    have a null ``value``. The rows' own values don't count for themselves.
+    The key may be several columns. Rows of one time are ordered by ``turn``.
+    Rows to look something up for have a null ``value``. The rows' own values don't
+    count for themselves.
     """
+    keys = [key] if isinstance(key, str) else key
     order = [time] if turn is None else [time, turn]
     rows = rows.withColumn(_DAY, F.to_date(time))
     nearest = (F.min_by if after else F.max_by)(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
     directed = lambda names: [F.col(n).desc() if after else F.col(n).asc() for n in names]
-    earlier = Window.partitionBy(key).orderBy(*directed([_DAY])).rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(key, _DAY).agg(nearest.alias(value)).withColumn(value, F.last(value, ignorenulls=True).over(earlier))
+    earlier = Window.partitionBy(*keys).orderBy(*directed([_DAY])).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*keys, _DAY).agg(nearest.alias(value)).withColumn(value, F.last(value, ignorenulls=True).over(earlier))
     carried = days.where(F.col(value).isNotNull()).withColumn(_CARRIED, F.lit(0))
-    before = Window.partitionBy(key, _DAY).orderBy(_CARRIED, *directed(order)).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys, _DAY).orderBy(_CARRIED, *directed(order)).rowsBetween(Window.unboundedPreceding, -1)
     together = rows.withColumn(_CARRIED, F.lit(1)).unionByName(carried, allowMissingColumns=True)
     return together.withColumn(into, F.last(value, ignorenulls=True).over(before)).where(F.col(_CARRIED) == 1).drop(_DAY, _CARRIED)
 

@@ -86,23 +86,25 @@ def load_outcomes(changes: DataFrame, history: DataFrame) -> DataFrame:
     """
     states = line_states(changes)
     followed = with_neighbour(states, "line_id", "changed_at", "changed_at", "next", after=True)
-    change = F.struct("changed_at", "next", "state")
-    log = followed.select("line_id", F.col("changed_at").alias("time"), F.lit(0).alias("turn"), change.alias("change"))
-    values = F.struct(F.lit(True).alias("alive"), *LINE_VALUES)
-    rows = history.select("line_id", F.col("loaded_at").alias("time"), F.lit(1).alias("turn"), F.struct(*history.columns).alias("row"), values.alias("held"))
+    at = [F.col("changed_at").alias("loaded_at"), F.lit(0).alias("__turn")]
+    log = states.select("line_id", *at, F.struct("line_id", "changed_at", "state").alias("__change"))
+    rows = history.withColumn("__turn", F.lit(1))
+    last = with_neighbour(rows.unionByName(log, allowMissingColumns=True), "line_id", "loaded_at", "__change", "__last", "__turn").where("__turn = 1").drop("__change")
+    held = F.struct(F.lit(True).alias("alive"), *LINE_VALUES)
+    current = same_values(held, F.col("__last.state"), ["alive", *LINE_VALUES])
+    # most rows were right when they were loaded, so only the others look further back
+    settled = current & F.col("__last.line_id").isNotNull() & F.col("__last.changed_at").isNotNull()
 
-    last = with_neighbour(log.unionByName(rows, allowMissingColumns=True), "line_id", "time", "change", "last", "turn").where("row is not null")
     # the same look back among changes that left exactly the row's values
-    by_values = lambda frame, held: frame.withColumn("of", F.struct("line_id", held.alias("held")))
-    alike = by_values(log, F.col("change.state")).unionByName(by_values(last.drop("change"), F.col("held")), allowMissingColumns=True)
-    alike = with_neighbour(alike, "of", "time", "change", "match", "turn").where("row is not null")
-    began = states.where("state.alive").groupBy("line_id").agg(F.min("changed_at").alias("began"))
-    known = alike.join(began, "line_id", "left")
-    current = same_values(F.col("held"), F.col("last.state"), ["alive", *LINE_VALUES])
-    outcome = (F.when(F.col("began").isNull() | (F.col("began") > F.col("time")), "unknown").when(current, "current")
-               .when(F.col("match").isNotNull(), "stale").otherwise("wrong"))
-    return known.withColumn("outcome", outcome).select("row.*", "outcome", F.col("last.changed_at").alias("source_changed_at"),
-                                                       F.when(F.col("outcome") == "stale", F.col("match.next")).alias("stale_since"))
+    alike = followed.where("state.alive").select("line_id", *[F.col("state")[c].alias(c) for c in LINE_VALUES], *at, F.struct("next").alias("__change"))
+    alike = last.where(~settled).unionByName(alike, allowMissingColumns=True)
+    alike = with_neighbour(alike, ["line_id", *LINE_VALUES], "loaded_at", "__change", "__match", "__turn").where("__turn = 1")
+    began = states.where("state.alive").groupBy("line_id").agg(F.min("changed_at").alias("__began"))
+    outcome = (F.when(F.col("__began").isNull() | (F.col("__began") > F.col("loaded_at")), "unknown").when(current, "current")
+               .when(F.col("__match").isNotNull(), "stale").otherwise("wrong"))
+    told = lambda frame, outcome, since: frame.select(*history.columns, outcome.alias("outcome"), F.col("__last.changed_at").alias("source_changed_at"), since.alias("stale_since"))
+    return told(last.where(settled), F.lit("current"), F.lit(None)).unionByName(
+        told(alike.join(began, "line_id", "left"), outcome, F.when(outcome == "stale", F.col("__match.next"))))
 
 
 def stale_load_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,24 +142,26 @@ def hotspots(rows: DataFrame, fault: str, attributes: list[str], least_faults: i
     A group needs ``least_faults``, a share of faults ``least_lift`` times
     that of all rows, and half as much again as that of every group given by
     only some of its values. No group has more faults than a simpler one that holds it,
-    so groups with too few are dropped before any are compared.
+    so groups with too few are dropped before any are compared. All figures come from
+    one count of ``rows`` by all attributes.
     """
     sets = [names for size in (1, 2, 3) for names in combinations(sorted(attributes), size)]
     one_of = lambda names: F.struct(F.lit(",".join(names)).alias("attributes"), *[(F.col(a) if a in names else F.lit(None).cast("string")).alias(a) for a in attributes])
-    groups = (rows.groupBy(*attributes).agg(F.count("*").alias("n"), F.count_if(fault).alias("f")).select("n", "f", F.explode(F.array(*[one_of(s) for s in sets])).alias("g"))
+    counts = rows.groupBy(*attributes).agg(F.count("*").alias("n"), F.count_if(fault).alias("f"))
+    everything = counts.agg(F.sum("n").alias("n"), F.sum("f").alias("f"))
+    groups = (counts.select("n", "f", F.explode(F.array(*[one_of(s) for s in sets])).alias("g"))
               .groupBy("g").agg(F.sum("n").alias("rows"), F.sum("f").alias("faults")).where(F.col("faults") >= least_faults))
-    everything = rows.agg(F.count("*").alias("n"), F.count_if(fault).alias("f")).first()
-    exact = lambda c: F.col(c).cast("decimal(19,0)") if isinstance(c, str) else F.lit(c).cast("decimal(19,0)")
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
     simpler = {names: [s for s in sets if len(s) < len(names) and set(s) < set(names)] for names in sets}
     part = lambda names: F.struct(F.lit(",".join(names)).alias("attributes"), *[(F.col("g")[a] if a in names else F.lit(None).cast("string")).alias(a) for a in attributes])
     parts = F.coalesce(*[F.when(F.col("g.attributes") == ",".join(names), F.array(*[part(s) for s in inner])) for names, inner in simpler.items() if inner])
     inner = groups.select(F.col("g").alias("inner"), F.col("rows").alias("inner_rows"), F.col("faults").alias("inner_faults"))
     explained = (groups.select("*", F.explode(parts).alias("inner")).join(inner, "inner")
                  .where(2 * exact("faults") * exact("inner_rows") < 3 * exact("inner_faults") * exact("rows")).select("g").distinct())
-    high = exact("faults") * exact(everything["n"]) >= exact("rows") * exact(least_lift * everything["f"])
+    high = exact("faults") * exact("n") >= exact("rows") * (least_lift * F.col("f")).cast("decimal(19,0)")
     share = F.col("faults") / F.col("rows")
-    return groups.where(high).join(explained, "g", "left_anti").select(
-        "g.*", "rows", "faults", share.alias("share"), (share / F.lit(everything["f"] / max(everything["n"], 1))).alias("lift"))
+    found = groups.crossJoin(F.broadcast(everything)).where(high)
+    return found.join(explained, "g", "left_anti").select("g.*", "rows", "faults", share.alias("share"), (share / (F.col("f") / F.col("n"))).alias("lift"))
 
 
 def fault_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,34 @@ def test_planted_cause_is_found(spark):
     assert found == {("agent", "a", None, None): size([r for r in rows if r[0] == "a"]), ("agent,state", "a", None, None): size([r for r in rows if r[:2] == ("a", None)]),
                      ("status", None, None, "odd"): size([r for r in rows if r[2] == "odd"])}
     assert history.hotspots(frame.limit(0), "fault", ["agent", "state"]).count() == 0
+
+
+def test_hotspots_are_planned_without_a_run(spark):
+    """A total that is counted ahead would compute the rows, and all that leads to them, twice."""
+    context = spark.sparkContext
+    context.setJobGroup("hotspots", "")
+    try:
+        history.hotspots(spark.range(9).selectExpr("string(id) as agent", "'x' as state", "id = 1 as fault"), "fault", ["agent", "state"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("hotspots")
+
+
+def test_load_outcomes_of_odd_rows(spark):
+    """Rows without a line or a time, lines known only by their end, and rows that come twice."""
+    at = lambda day: day and datetime(2024, 1, day)
+    changes = [(1, 1, "I", at(1), "a"), (2, 1, "U", at(3), "b"), (3, None, "I", at(1), "a"), (4, 2, "D", at(1), None), (5, 3, "I", None, "a"), (5, 3, "I", None, "a"), (6, 4, "I", at(1), None)]
+    loaded = [(1, 1, "a", at(2)), (2, 1, "a", at(4)), (2, 1, "a", at(4)), (3, 1, "c", at(4)), (4, 1, "a", None), (5, None, "a", at(2)), (6, 2, None, at(2)), (7, 3, "a", at(2)), (8, 3, "a", None),
+              (9, 4, None, at(2)), (10, 9, "a", at(2))]
+    rest = ["cast(null as string) as coverage_code", "cast(null as string) as agent_code", "'on' as status", "cast(1 as decimal(12,2)) as premium"]
+    changes = spark.createDataFrame(changes, "change_id bigint, line_id bigint, op string, changed_at timestamp_ntz, state string").selectExpr("*", *rest)
+    loaded = spark.createDataFrame(loaded, "history_id bigint, line_id bigint, state string, loaded_at timestamp_ntz").selectExpr("*", *rest, "'unused' as note")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    loaded.write.parquet(f"{path}/loaded")
+    found = history.load_outcomes(changes, spark.read.parquet(f"{path}/loaded"))
+    got = sorted((r["history_id"], r["outcome"], r["source_changed_at"], r["stale_since"]) for r in found.collect())
+    stale = (2, "stale", at(3), at(3))
+    assert got == [(1, "current", at(1), None), stale, stale, (3, "wrong", at(3), None), (4, "wrong", None, None), (5, "unknown", at(1), None), (6, "unknown", at(1), None),
+                   (7, "unknown", None, None), (8, "unknown", None, None), (9, "current", at(1), None), (10, "unknown", None, None)]
+    # columns that nobody asks for aren't moved along
+    assert "note#" not in found.select("state", "outcome")._jdf.queryExecution().executedPlan().toString()
