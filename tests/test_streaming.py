@@ -176,3 +176,22 @@ def test_overdue_deliveries_are_kept_by_a_streaming_aggregation(spark):
     query = overdue.stream_overdue(*streams, ["k"], "u", "t", "t", f"{base}/alerts", f"{base}/checkpoint")
     query.awaitTermination()
     assert {o["operatorName"] for p in query.recentProgress for o in p["stateOperators"]} == {"stateStoreSave"}
+
+
+def test_batches_whose_deliveries_were_all_due_are_not_read_again(spark):
+    """Made-up deliveries, days apart; one batch has none, and one delivery is due long after the others of its batch."""
+    base, at = tempfile.mkdtemp(prefix="run-", dir="/tmp"), lambda d: T0 + timedelta(days=d)
+    schema = "k string, u timestamp_ntz, t timestamp_ntz"
+    for day, sent in enumerate([[("first", at(0))], [("second", at(10)), ("later", at(25))], [(None, None)], [("third", at(30))], [(None, None)]]):
+        streams = []
+        for side in "st":
+            rows = [(k, u, at(10 * day)) for k, u in (sent if side == "s" else [(None, None)])]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/{side}")
+            streams.append(spark.readStream.schema(schema).parquet(f"{base}/{side}"))
+        if day > 1:
+            # made up for the test: no Parquet, so that reading the first batch would fail
+            with open(f"{base}/checkpoint/deliveries/batch_id=0/part-x.parquet", "w") as file:
+                file.write("not Parquet")
+        overdue.stream_overdue(*streams, ["k"], "u", "t", "t", f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    found = sorted((r["batch_id"], r["k"]) for r in spark.read.parquet(f"{base}/alerts").collect())
+    assert found == [(1, "first"), (2, "second"), (3, "later"), (4, "third")]
