@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from parity.functions.sqlbind import bind_sql
 from parity.operators import counts, rows
 from parity.plans import policy, survey
+from parity.plans.tables import read_table
 from tests.conftest import tables_dir
 
 
@@ -48,3 +52,14 @@ def test_checks_run_without_python_udfs(spark):
                 policy.policy_reconcile, survey.survey_reconcile, policy.measure_sum_reconcile):
         plan = _plan(job(spark, folder))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+
+
+def test_a_dataset_compared_with_itself_is_read_once(spark):
+    t = read_table(spark, tables_dir("sf0.001"), "policy_tgt")
+    check = rows.aligned_compare_check(t, read_table(spark, tables_dir("sf0.001"), "policy_tgt"))
+    assert _formatted(check).count("ReadSchema") == 1
+    assert check.select("status", "diff_count").collect() == [("PASS", 0)]
+    # its values are still computed, so that broken ones don't pass
+    broken = t.select(F.raise_error(F.lit("broken")).cast("string").alias("a"))
+    with pytest.raises(Exception, match="broken"):
+        rows.table_compare_check(broken, broken).collect()
